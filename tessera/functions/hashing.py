@@ -36,7 +36,7 @@ def canonical_text(col: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return col
     if isinstance(data_type, (DoubleType, FloatType)):
-        return F.when(~F.isnan(col), F.try_cast(col, "decimal(38,10)").cast("string"))
+        return F.when(~F.isnan(col), col.try_cast("decimal(38,10)").cast("string"))
     if isinstance(data_type, DecimalType):
         return col.cast("string")
     return col.cast("string")
