@@ -531,3 +531,35 @@ def separator_consistency(spark: SparkSession, root: str) -> DataFrame:
         tol.alias("tolerance"),
         F.when(F.col("context") == "log", lf_ok & crlf_ok).otherwise(lf_ok).alias("passed"),
     )
+
+
+# ---------------------------------------------------------------- sinks
+
+
+def write_csv_copy(spark: SparkSession, root: str) -> DataFrame:
+    """Readings written as CSV with a header to a fresh folder, and read back with their schema."""
+    from tessera.session import new_output_dir
+    from tessera.sources.sinks import read_csv, write_csv
+
+    readings = read_table(spark, root, "sensor_readings")
+    folder = os.path.join(new_output_dir(spark, "csv-copy"), "readings")
+    write_csv(readings, folder)
+    return read_csv(spark, folder, readings.schema)
+
+
+# DuckDB statement of the reader chosen per listed file and its delivered line count.
+SCAN_AUTO_SQL = """
+SELECT f.file_id,
+       CASE lower(ext)
+         WHEN 'csv' THEN 'csv' WHEN 'tsv' THEN 'tsv'
+         WHEN 'json' THEN 'json' WHEN 'jsonl' THEN 'json' WHEN 'ndjson' THEN 'json' WHEN 'geojson' THEN 'json'
+         WHEN 'txt' THEN 'text' WHEN 'log' THEN 'text' WHEN 'xml' THEN 'xml'
+         WHEN 'yaml' THEN 'yaml' WHEN 'yml' THEN 'yaml' WHEN 'abc' THEN 'header_records'
+         WHEN 'sqlite' THEN 'sqlite' WHEN 'db' THEN 'sqlite' WHEN 'sqlite3' THEN 'sqlite'
+         WHEN 'parquet' THEN 'parquet' END AS reader,
+       CASE WHEN lower(ext) IN ('csv','tsv','json','jsonl','ndjson','geojson','txt','log','xml','yaml','yml','abc',
+                                'sqlite','db','sqlite3','parquet') THEN 'ok' ELSE 'unknown_format' END AS status,
+       coalesce(c.n, 0) AS line_count
+FROM dataset_files f
+LEFT JOIN (SELECT file_id, count(DISTINCT line_no) AS n FROM raw_records GROUP BY file_id) c USING (file_id)
+"""

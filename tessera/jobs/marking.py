@@ -498,3 +498,41 @@ __all__ = [
     "canonical_text",
     "replace",
 ]
+
+
+# DuckDB statement of the keyed hash over distinct reading ids (tables as views by name).
+KEYED_HASH_SQL = """
+SELECT reading_id,
+       CAST(('0x' || substr(sha256('example' || CAST(reading_id AS VARCHAR) || '0'), 57, 8))::UBIGINT AS BIGINT) AS h
+FROM (SELECT DISTINCT reading_id FROM sensor_readings)
+"""
+
+# DuckDB statement of plan 1's cell selection over the latest version of each reading.
+SELECT_CELLS_SQL = """
+WITH latest AS (
+  SELECT reading_id FROM sensor_readings GROUP BY reading_id
+), d AS (
+  SELECT reading_id, sha256('example' || CAST(reading_id AS VARCHAR) || '0') AS dg FROM latest
+)
+SELECT reading_id,
+       0 AS locator_position,
+       (['traffic_flow', 'public_transport_usage', 'temperature'])[
+         CAST(('0x' || substr(dg, 16, 15))::UBIGINT % 3 AS INTEGER) + 1] AS carrier,
+       CAST(('0x' || substr(dg, 31, 15))::UBIGINT % 24 AS INTEGER) AS bit_pos
+FROM d
+WHERE ('0x' || substr(dg, 1, 15))::UBIGINT % 4 = 0
+"""
+
+# DuckDB statement of gamma per candidate table and locator count.
+ADAPTIVE_DENSITY_SQL = """
+WITH counts AS (
+  SELECT 'sensor_readings' AS table_name, count(*) AS rows FROM sensor_readings
+  UNION ALL SELECT 'census_people', count(*) FROM census_people
+  UNION ALL SELECT 'user_profiles', count(*) FROM user_profiles
+  UNION ALL SELECT 'payments', count(*) FROM payments
+  UNION ALL SELECT 'verify_runs', count(*) FROM verify_runs
+), ms AS (SELECT range AS m FROM range(1, 6))
+SELECT table_name, CAST(m AS INTEGER) AS m, rows,
+       CAST(least(5000, greatest(2, floor(1.0 / (1.0 - pow(1.0 - CASE WHEN rows < 1000 THEN 0.5 ELSE 0.08 END, 1.0 / m))))) AS BIGINT) AS gamma
+FROM counts, ms
+"""

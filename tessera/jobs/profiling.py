@@ -137,3 +137,24 @@ def choose_locators(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "DataFrame", "SparkSession"}]
+
+
+# DuckDB statement of text columns behaving as categories in the readings.
+DETECT_CATEGORIES_SQL = """
+SELECT column_name, distinct_values, distinct_values >= 3 AND distinct_values < 50 AS is_category
+FROM (
+  SELECT 'weather_conditions' AS column_name, count(DISTINCT weather_conditions) AS distinct_values FROM sensor_readings
+  UNION ALL SELECT 'day_of_week', count(DISTINCT day_of_week) FROM sensor_readings
+  UNION ALL SELECT 'event', count(DISTINCT event) FROM sensor_readings
+  UNION ALL SELECT 'note', count(DISTINCT note) FROM sensor_readings
+)
+"""
+
+# DuckDB statement of text lengths added to the user profiles.
+LENGTH_FEATURES_SQL = """
+SELECT id, name, email, age, active, phone, score_pct, signup_at,
+       CAST(coalesce(length(name), 0) AS INTEGER) AS name_len,
+       CAST(coalesce(length(email), 0) AS INTEGER) AS email_len,
+       CAST(coalesce(length(age), 0) AS INTEGER) AS age_len
+FROM user_profiles
+"""

@@ -323,3 +323,17 @@ def write_run_report(spark: SparkSession, root: str) -> DataFrame:
     reports = run_reports(read_table(spark, root, "verify_runs"))
     append_reports(spark, reports, folder)
     return append_reports(spark, reports, folder)
+
+
+# DuckDB statement of the per data set history summary.
+VERIFICATION_HISTORY_SQL = """
+SELECT dataset_name,
+       count(*) AS runs,
+       count(*) FILTER (WHERE lower(trim(status)) IN ('success', 'repaired')) AS successes,
+       count(*) FILTER (WHERE lower(trim(status)) = 'failed') AS failures,
+       (count(*) FILTER (WHERE lower(trim(status)) IN ('success', 'repaired')))::DOUBLE / count(*) AS success_rate,
+       avg(attempts) AS mean_attempts,
+       avg(elapsed_ms) AS mean_elapsed_ms
+FROM verify_runs
+GROUP BY dataset_name
+"""
