@@ -80,4 +80,10 @@ def load_plan(df: DataFrame, plan_id: int) -> MarkPlan:
 
 def save_plan(spark: SparkSession, plan: MarkPlan, path: str) -> None:
     """Write the plan (never the key) as one JSON record."""
-    spark.createDataFrame([plan.to_row()]).coalesce(1).write.mode("overwrite").json(path)
+    row = plan.to_row()
+    schema = (
+        "locators array<string>, carriers array<string>, gamma bigint, signature string, delta double, "
+        "plan_id bigint, table_name string, n_bits int"
+    )
+    values = [(row["locators"], row["carriers"], row["gamma"], row["signature"], row["delta"], row["plan_id"], row["table_name"], row["n_bits"])]
+    spark.createDataFrame(values, schema).coalesce(1).write.mode("overwrite").json(path)

@@ -42,7 +42,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
 
 
-def patch_lines(lines: DataFrame, changes: DataFrame, sep: str = "~") -> DataFrame:
+def _split_fields(line, sep: str, quoted: bool):
+    sep_re = "\\" + sep if sep in "|.^$*+?()[]{}\\~" else sep
+    if quoted:
+        return F.split(line, f'{sep_re}(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    return F.split(line, sep_re, -1)
+
+
+def patch_lines(lines: DataFrame, changes: DataFrame, sep: str = "~", quoted: bool = False) -> DataFrame:
     """Apply cell changes to delimited source lines, keeping the file format.
 
     ``lines`` is ``(file_id, line_no, raw)`` with the header on line 1;
@@ -53,7 +60,7 @@ def patch_lines(lines: DataFrame, changes: DataFrame, sep: str = "~") -> DataFra
     """
     distinct = rec.distinct_lines(lines)
     headers = distinct.filter(F.col("line_no") == 1).select(
-        "file_id", F.split(rec.strip_cr(F.col("raw")), "\\" + sep, -1).alias("names")
+        "file_id", F.transform(_split_fields(rec.strip_cr(F.col("raw")), sep, quoted), lambda n: F.regexp_replace(n, '^"|"$', "")).alias("names")
     )
     keyed = changes.join(headers, "file_id").select(
         "file_id",
@@ -68,7 +75,7 @@ def patch_lines(lines: DataFrame, changes: DataFrame, sep: str = "~") -> DataFra
     joined = distinct.join(per_line, ["file_id", "line_no"], "left")
     body = rec.strip_cr(F.col("raw"))
     cr = F.when(F.col("raw").endswith("\r"), F.lit("\r")).otherwise(F.lit(""))
-    parts = F.split(body, "\\" + sep, -1)
+    parts = _split_fields(body, sep, quoted)
 
     def apply(v, i):
         match = F.filter(F.col("edits"), lambda e: (e["pos"] == i) & (e["old"] == v))
