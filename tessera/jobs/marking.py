@@ -454,7 +454,7 @@ def mark_categorical_carriers(spark: SparkSession, root: str) -> DataFrame:
     """People marked with plan 5: category values swapped for synonyms of their group."""
     plan = reading_plan(spark, root, 5)
     people = read_table(spark, root, "census_people")
-    values = dom.text_values(people.select(*[col_ref(c).alias(c) for c in plan.carriers]), plan.carriers)
+    values = dom.text_values(people, plan.carriers)
     domain = dom.synonym_domain(values, read_table(spark, root, "value_synonyms"))
     marked = embed(people, plan, DEFAULT_KEY, domain)
     return marked.select("person_id", F.col("work.workclass").alias("workclass"), "income")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tessera.operators.common import column_type
+from tessera.operators.common import col_ref, column_type
 
 DOMAIN_SCHEMA = "column_name string, value double, members array<double>, slot int, group_size int"
 
@@ -38,7 +38,7 @@ def carrier_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     cells = df.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
+            F.array(*[F.struct(F.lit(c).alias("column_name"), col_ref(c).cast("double").alias("value")) for c in columns])
         ).alias("cell")
     ).select("cell.*")
     return cells.filter(F.col("value").isNotNull() & ~F.isnan("value")).distinct()
@@ -200,7 +200,7 @@ def text_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct non-null text cells ``(column_name, value)`` of the named columns."""
     cells = df.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+            F.array(*[F.struct(F.lit(c).alias("column_name"), col_ref(c).cast("string").alias("value")) for c in columns])
         ).alias("cell")
     ).select("cell.*")
     return cells.filter(F.col("value").isNotNull()).distinct()

@@ -63,7 +63,7 @@ def perturb_cells(df: DataFrame, percent: float, seed: int, key: Sequence[str])
         values = numbered.join(F.broadcast(firsts), "column_name").select(
             F.col("column_name").alias("__tc"), (F.col("__vi") - F.col("__first")).alias("__j"), F.col("value").alias("__tv")
         )
-        sizes = {r.column_name: r.__d for r in firsts.collect()}
+        sizes = {r["column_name"]: r["__d"] for r in firsts.collect()}
     else:
         sizes = {}
 
