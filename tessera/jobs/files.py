@@ -419,7 +419,7 @@ def sample_record(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
 
 
 def profile_format(spark: SparkSession, root: str) -> DataFrame:
-    """Per file: likely separator with its mean and variance, and shares of nested and tagged lines."""
+    """Per file: likely separator character with its mean and variance, and shares of nested and tagged lines."""
     lines = rec.distinct_lines(_lines(spark, root)).withColumn("line", rec.strip_cr(F.col("raw")))
     lines = lines.filter(F.trim(F.col("line")) != "")
     counts = [F.regexp_count(F.col("line"), F.lit("\\t" if s == "\t" else "\\" + s if s in "|" else s)) for s in rec.SEPARATORS]
@@ -437,7 +437,7 @@ def profile_format(spark: SparkSession, root: str) -> DataFrame:
                 F.col(f"v{i}").alias("var"),
                 (-F.col(f"m{i}")).alias("neg_mean"),
                 F.lit(i).alias("order"),
-                F.lit(rec.SEPARATOR_NAMES[s]).alias("name"),
+                F.lit(s).alias("name"),
                 F.col(f"m{i}").alias("mean"),
             )
             for i, s in enumerate(rec.SEPARATORS)

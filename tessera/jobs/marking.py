@@ -137,12 +137,14 @@ def lookup_group(spark: SparkSession, root: str) -> DataFrame:
     return dom.lookup_group(cells, "traffic_flow", domain)
 
 
-def domain_coverage(spark: SparkSession, root: str, cutoff: str = "2026-04-01 00:00:00") -> DataFrame:
+def domain_coverage(spark: SparkSession, root: str, cutoff: str = "2026-04-01T00:00:00Z") -> DataFrame:
     """How many newly arriving carrier cells a domain saved at ``cutoff`` still covers."""
     plan = reading_plan(spark, root, 1)
     readings = read_table(spark, root, READINGS)
-    before = readings.filter(F.col("ingested_at") < F.to_timestamp(F.lit(cutoff)))
-    after = readings.filter(F.col("ingested_at") >= F.to_timestamp(F.lit(cutoff)))
+    # An ISO text with a zone, so the cut-off does not depend on the session time zone.
+    at = F.lit(cutoff).cast("timestamp")
+    before = readings.filter(F.col("ingested_at") < at)
+    after = readings.filter(F.col("ingested_at") >= at)
     domain = dom.save_domain(
         dom.build_domain(before, plan.carriers, plan.delta),
         os.path.join(new_output_dir(spark, "domain-cutoff"), "domain"),

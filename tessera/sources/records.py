@@ -39,7 +39,6 @@ READERS = {
 LOG_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}),(\d{3}) ([A-Za-z]+) \[([^\]]*)\] (.*)$"
 # Separator candidates for format profiling, in tie-break order.
 SEPARATORS = [",", "\t", "~", "|", ";", ":"]
-SEPARATOR_NAMES = {",": "comma", "\t": "tab", "~": "tilde", "|": "pipe", ";": "semicolon", ":": "colon"}
 
 
 def strip_cr(raw: Column) -> Column:
