@@ -19,7 +19,7 @@ from tessera.functions.hashing import canonical_text, keyed_hash
 from tessera.operators import domains as dom
 from tessera.operators.common import col_ref, column_type, latest_by
 from tessera.operators.detect import decode_signature, detect_votes, detection_accuracy, verify_signature
-from tessera.operators.embed import embed, hit_cells, select_cells
+from tessera.operators.embed import cell_changes, embed, hit_cells, select_cells
 from tessera.operators.tamper import perturb_cells, sample_rows
 from tessera.plans.plan import DEFAULT_KEY, MarkPlan, load_plan, save_plan
 from tessera.session import new_output_dir
@@ -27,6 +27,7 @@ from tessera.sources.tables import read_table
 
 READINGS = "sensor_readings"
 READING_KEY = "reading_id"
+CHANGE_LOG_SCHEMA = "reading_id bigint, column_name string, old_value double, new_value double"
 
 
 def current_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -194,13 +195,14 @@ def mark_readings(spark: SparkSession, root: str, plan_id: int = 1, key: str = D
     plan = reading_plan(spark, root, plan_id)
     folder = new_output_dir(spark, f"mark-plan{plan_id}")
     domain = readings_domain(spark, root, plan, os.path.join(folder, "domain"))
-    original = current_readings(spark, root)
+    # The latest version per reading is written once to the shared folder, so the
+    # marked table and the change log both start from it instead of re-deduplicating.
+    original = current_readings(spark, root).checkpoint(eager=True)
     marked = embed(original, plan, key, domain)
     marked.write.mode("overwrite").parquet(os.path.join(folder, "marked"))
     marked = spark.read.parquet(os.path.join(folder, "marked"))
-    change_log(original, marked, plan.carriers, READING_KEY).write.mode("overwrite").json(
-        os.path.join(folder, "change_log")
-    )
+    changes = cell_changes(embed(original, plan, key, domain, with_writes=True), plan, [READING_KEY])
+    changes.write.mode("overwrite").json(os.path.join(folder, "change_log"))
     save_plan(spark, plan, os.path.join(folder, "plan"))
     return MarkRun(marked, domain, plan, folder, original)
 
@@ -244,9 +246,7 @@ def change_log(original: DataFrame, marked: DataFrame, carriers, key: str) -> Da
 def change_log_readings(spark: SparkSession, root: str) -> DataFrame:
     """Change log of marking the current readings with plan 1, as written next to the marked copy."""
     run = mark_readings(spark, root, 1)
-    return spark.read.schema("reading_id bigint, column_name string, old_value double, new_value double").json(
-        os.path.join(run.folder, "change_log")
-    )
+    return spark.read.schema(CHANGE_LOG_SCHEMA).json(os.path.join(run.folder, "change_log"))
 
 
 def embed_statistics(spark: SparkSession, root: str) -> DataFrame:
@@ -477,7 +477,7 @@ def mark_payments_text_locator(spark: SparkSession, root: str) -> DataFrame:
 def deviation_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per carrier: changed cells and approximate quantiles of their relative deviation."""
     run = mark_readings(spark, root, 1)
-    log = change_log(run.original, run.marked, run.plan.carriers, READING_KEY)
+    log = spark.read.schema(CHANGE_LOG_SCHEMA).json(os.path.join(run.folder, "change_log"))
     dev = F.abs(F.col("new_value") - F.col("old_value")) / (F.abs("old_value") + F.lit(1e-8))
     q = F.percentile_approx(dev, [0.5, 0.9, 0.99], 10000)
     return log.groupBy("column_name").agg(

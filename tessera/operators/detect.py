@@ -78,7 +78,6 @@ def detect_votes(
             F.coalesce("votes1", F.lit(0)).cast("long").alias("votes1"),
             F.coalesce("confirmations", F.lit(0)).cast("long").alias("confirmations"),
         )
-        .orderBy("bit_pos")
     )
 
 
@@ -88,7 +87,7 @@ def decode_signature(votes: DataFrame, plan: MarkPlan) -> DataFrame:
     expected = signature_char(plan.signature, F.col("bit_pos")).cast("int")
     return votes.select(
         "bit_pos", "votes0", "votes1", bit.cast("int").alias("bit"), expected.alias("expected")
-    ).orderBy("bit_pos")
+    )
 
 
 def detection_accuracy(decoded: DataFrame, n_bits: int) -> DataFrame:

@@ -124,8 +124,9 @@ def embed(
     without a write to a given carrier are salted so they do not pile up on
     one join key.
 
-    With ``with_writes`` the result keeps ``__w_<i>`` (the new value, or null
-    when carrier i was not written) for statistics and change logs.
+    With ``with_writes`` the result keeps ``__o<i>`` (the value before) and
+    ``__w<i>`` (the value written, or null when carrier i was not written),
+    from which :func:`cell_changes` derives a change log without a join.
     """
     original_cols = df.columns
     domain_value_type = domain.schema["value"].dataType
@@ -162,10 +163,12 @@ def embed(
     for i, c in enumerate(plan.carriers):
         target_type = column_type(df, c)
         new_value = F.col(f"__w{i}").cast(target_type)
+        if with_writes:
+            marked = marked.withColumn(f"__o{i}", col_ref(c))
         marked = _set_field(marked, c, F.coalesce(new_value, col_ref(c)))
     keep = list(original_cols)
     if with_writes:
-        keep += [f"__w{i}" for i in range(len(plan.carriers))]
+        keep += [x for i in range(len(plan.carriers)) for x in (f"__o{i}", f"__w{i}")]
     return marked.select(*[F.col(f"`{c}`") for c in keep])
 
 
@@ -237,3 +240,29 @@ def hit_cells(df: DataFrame, plan: MarkPlan, key: str, keep: Sequence[str] = ())
         .filter("h.hit")
         .select(*keep, "h.locator_position", "h.x", "h.carrier", "h.bit_pos", "h.value")
     )
+
+
+def cell_changes(marked_with_writes: DataFrame, plan: MarkPlan, key: Sequence[str]) -> DataFrame:
+    """Change log ``(key..., column_name, old_value, new_value)`` from :func:`embed` with writes.
+
+    One row per carrier cell whose written value differs from the old one;
+    values as doubles (numeric carriers) or text.  A narrow projection: no
+    join with the original is needed.
+    """
+    numeric = isinstance(marked_with_writes.schema["__w0"].dataType, NumericType) if plan.carriers else True
+    cast = "double" if numeric else "string"
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"__o{i}").cast(cast).alias("old_value"),
+                F.col(f"__w{i}").cast(cast).alias("new_value"),
+            )
+            for i, c in enumerate(plan.carriers)
+        ]
+    )
+    return (
+        marked_with_writes.select(*[col_ref(k).alias(k) for k in key], F.explode(cells).alias("c"))
+        .filter(F.col("c.new_value").isNotNull() & ~F.col("c.old_value").eqNullSafe(F.col("c.new_value")))
+        .select(*key, "c.column_name", "c.old_value", "c.new_value")
+    )

@@ -49,3 +49,11 @@ def test_mark_with_saved_plan_laws(spark, sf001):
 def test_verify_and_controls(spark, sf001):
     rows = {r.case: r for r in marking.wrong_key_control(spark, sf001).collect()}
     assert not rows["wrong_key"].passed and not rows["unmarked"].passed
+
+
+def test_written_change_log_equals_joined_difference(spark, sf001):
+    written = marking.change_log_readings(spark, sf001)
+    run = marking.mark_readings(spark, sf001, 1)
+    joined = marking.change_log(run.original, run.marked, run.plan.carriers, "reading_id")
+    assert written.exceptAll(joined).count() == 0 and joined.exceptAll(written).count() == 0
+    assert written.count() > 0
