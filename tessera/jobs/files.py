@@ -563,3 +563,46 @@ SELECT f.file_id,
 FROM dataset_files f
 LEFT JOIN (SELECT file_id, count(DISTINCT line_no) AS n FROM raw_records GROUP BY file_id) c USING (file_id)
 """
+
+# DuckDB statement of one preferred file per hosted data set.
+CATALOG_DATASETS_SQL = """
+WITH listed AS (
+  SELECT split_part(path, '/', 2) AS dataset, trim(dataset_name) AS dataset_name, lower(ext) AS format, path, file_id,
+         CASE lower(ext) WHEN 'csv' THEN 1 WHEN 'json' THEN 2 WHEN 'xml' THEN 3 WHEN 'yaml' THEN 4 WHEN 'yml' THEN 4
+           WHEN 'db' THEN 5 WHEN 'sqlite' THEN 5 WHEN 'sqlite3' THEN 5 WHEN 'parquet' THEN 6 WHEN 'txt' THEN 7
+           WHEN 'log' THEN 8 END AS prio
+  FROM dataset_files
+  WHERE NOT list_bool_or(list_transform(string_split(path, '/')[1:-1], lambda s: s LIKE '%.temp'))
+)
+SELECT dataset, arg_min(dataset_name, (prio, path)) AS dataset_name, arg_min(format, (prio, path)) AS format,
+       arg_min(path, (prio, path)) AS path, arg_min(file_id, (prio, path)) AS file_id
+FROM listed WHERE prio IS NOT NULL GROUP BY dataset
+"""
+
+# DuckDB statement of stripped text records of .txt and .log files.
+SCAN_TEXT_LINES_SQL = """
+SELECT DISTINCT r.file_id, r.line_no, regexp_replace(r.raw, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS record
+FROM raw_records r JOIN dataset_files f USING (file_id)
+WHERE lower(f.ext) IN ('txt', 'log')
+"""
+
+# DuckDB statement of parsed log lines (UTC times with milliseconds).
+PARSE_LOG_LINES_SQL = """
+WITH l AS (
+  SELECT DISTINCT r.file_id, r.line_no, regexp_replace(r.raw, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS t
+  FROM raw_records r JOIN dataset_files f USING (file_id) WHERE lower(f.ext) = 'log'
+), m AS (
+  SELECT *, regexp_matches(t, '^(\\d{4})-(\\d{2})-(\\d{2}) (\\d{2}):(\\d{2}):(\\d{2}),(\\d{3}) ([A-Za-z]+) \\[([^\\]]*)\\] (.*)$') AS ok
+  FROM l
+)
+SELECT file_id, line_no,
+       CASE WHEN ok THEN make_timestamp(
+         CAST(substr(t, 1, 4) AS BIGINT), CAST(substr(t, 6, 2) AS BIGINT), CAST(substr(t, 9, 2) AS BIGINT),
+         CAST(substr(t, 12, 2) AS BIGINT), CAST(substr(t, 15, 2) AS BIGINT),
+         CAST(substr(t, 18, 2) AS DOUBLE) + CAST(substr(t, 21, 3) AS DOUBLE) / 1000.0) END AS ts,
+       CASE WHEN ok THEN regexp_extract(t, '^\\S+ \\S+ ([A-Za-z]+) ', 1) END AS level,
+       CASE WHEN ok THEN regexp_extract(t, '^\\S+ \\S+ [A-Za-z]+ \\[([^\\]]*)\\] ', 1) END AS source,
+       CASE WHEN ok THEN regexp_extract(t, '^\\S+ \\S+ [A-Za-z]+ \\[[^\\]]*\\] (.*)$', 1) END AS message,
+       ok AS parsed
+FROM m
+"""

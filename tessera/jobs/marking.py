@@ -538,3 +538,81 @@ SELECT table_name, CAST(m AS INTEGER) AS m, rows,
        CAST(least(5000, greatest(2, floor(1.0 / (1.0 - pow(1.0 - CASE WHEN rows < 1000 THEN 0.5 ELSE 0.08 END, 1.0 / m))))) AS BIGINT) AS gamma
 FROM counts, ms
 """
+
+# DuckDB statement of the single sorted group of each numeric reading column with few, close values.
+DOMAIN_SMALL_RANGE_SQL = """
+WITH cells AS (
+  SELECT unnest([
+    {'c': 'reading_id', 'v': reading_id::DOUBLE}, {'c': 'station_id', 'v': station_id::DOUBLE},
+    {'c': 'public_transport_usage', 'v': public_transport_usage::DOUBLE}, {'c': 'traffic_flow', 'v': traffic_flow::DOUBLE},
+    {'c': 'bike_sharing_usage', 'v': bike_sharing_usage::DOUBLE}, {'c': 'pedestrian_count', 'v': pedestrian_count::DOUBLE},
+    {'c': 'holiday', 'v': holiday::DOUBLE}, {'c': 'temperature', 'v': temperature},
+    {'c': 'humidity', 'v': humidity::DOUBLE}, {'c': 'road_incidents', 'v': road_incidents::DOUBLE},
+    {'c': 'public_transport_delay', 'v': public_transport_delay}, {'c': 'bike_availability', 'v': bike_availability::DOUBLE},
+    {'c': 'pedestrian_incidents', 'v': pedestrian_incidents::DOUBLE}
+  ]) AS x FROM sensor_readings
+), vals AS (
+  SELECT DISTINCT x.c AS column_name, x.v AS value FROM cells WHERE x.v IS NOT NULL AND NOT isnan(x.v)
+)
+SELECT column_name, list_sort(list(value)) AS members
+FROM vals GROUP BY column_name
+HAVING count(*) <= 10 AND max(value) - min(value) <= 10
+"""
+
+# DuckDB statement of the logarithmic band of each distinct plan-1 carrier value (delta 0.01).
+DOMAIN_RELATIVE_BANDS_SQL = """
+WITH cells AS (
+  SELECT unnest([
+    {'c': 'traffic_flow', 'v': traffic_flow::DOUBLE},
+    {'c': 'public_transport_usage', 'v': public_transport_usage::DOUBLE},
+    {'c': 'temperature', 'v': temperature}
+  ]) AS x FROM sensor_readings
+), vals AS (
+  SELECT DISTINCT x.c AS column_name, x.v AS value FROM cells WHERE x.v IS NOT NULL AND NOT isnan(x.v)
+)
+SELECT column_name, value, CAST(sign(value) AS INTEGER) AS sign,
+       CASE WHEN value <> 0 THEN CAST(floor(ln(abs(value)) / ln(1.01)) AS BIGINT) END AS band
+FROM vals
+"""
+
+# DuckDB statement of synonym groups of the category columns.
+DOMAIN_SYNONYMS_SQL = """
+WITH vals AS (
+  SELECT DISTINCT column_name, value FROM (
+    SELECT 'weather_conditions' AS column_name, weather_conditions AS value FROM sensor_readings
+    UNION ALL SELECT 'day_of_week', day_of_week FROM sensor_readings
+    UNION ALL SELECT 'event', event FROM sensor_readings
+    UNION ALL SELECT 'income', income FROM census_people
+    UNION ALL SELECT 'work.workclass', work.workclass FROM census_people
+    UNION ALL SELECT 'status', status FROM payments
+  ) WHERE value IS NOT NULL
+), syn AS (SELECT DISTINCT column_name, value, synonym FROM value_synonyms),
+grouped AS (
+  SELECT v.column_name, v.value,
+         list_sort(list_distinct(list_concat([v.value], coalesce(list(s.synonym) FILTER (WHERE s.synonym IS NOT NULL), [])))) AS members
+  FROM vals v LEFT JOIN syn s ON s.column_name = v.column_name AND s.value = v.value
+  GROUP BY v.column_name, v.value
+)
+SELECT column_name, value, members, CAST(list_position(members, value) - 1 AS INTEGER) AS slot,
+       CAST(len(members) AS INTEGER) AS group_size
+FROM grouped
+"""
+
+# DuckDB statement of plan 2's per-locator hit concentration over the latest readings.
+LOCATOR_HIT_SKEW_SQL = """
+WITH latest AS (
+  SELECT reading_id, arg_max(station_id, ingested_at) AS station_id FROM sensor_readings GROUP BY reading_id
+), cells AS (
+  SELECT 0 AS p, 'reading_id' AS locator, CAST(reading_id AS VARCHAR) AS x FROM latest
+  UNION ALL SELECT 1, 'station_id', CAST(station_id AS VARCHAR) FROM latest WHERE station_id IS NOT NULL
+), per_value AS (
+  SELECT p, locator, x, count(*) AS n,
+         ('0x' || substr(sha256('example' || x || CAST(p AS VARCHAR)), 1, 15))::UBIGINT % 12 = 0 AS hit
+  FROM cells GROUP BY p, locator, x
+)
+SELECT CAST(p AS INTEGER) AS locator_position, locator, count(*) AS distinct_values,
+       count(*) FILTER (WHERE hit) AS hit_values,
+       CAST(coalesce(sum(n) FILTER (WHERE hit), 0) AS BIGINT) AS rows_hit,
+       CAST(coalesce(max(n) FILTER (WHERE hit), 0) AS BIGINT) AS max_rows_per_value
+FROM per_value GROUP BY p, locator
+"""

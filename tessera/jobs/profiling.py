@@ -158,3 +158,62 @@ SELECT id, name, email, age, active, phone, score_pct, signup_at,
        CAST(coalesce(length(age), 0) AS INTEGER) AS age_len
 FROM user_profiles
 """
+
+# DuckDB statement of nulls per reading column (NaN counted) and over all cells.
+NULL_PROFILE_SQL = """
+WITH cells AS (
+  SELECT unnest([
+    {'c': 'reading_id', 'm': reading_id IS NULL},
+    {'c': 'station_id', 'm': station_id IS NULL},
+    {'c': 'observed_at', 'm': observed_at IS NULL},
+    {'c': 'ingested_at', 'm': ingested_at IS NULL},
+    {'c': 'public_transport_usage', 'm': public_transport_usage IS NULL},
+    {'c': 'traffic_flow', 'm': traffic_flow IS NULL},
+    {'c': 'bike_sharing_usage', 'm': bike_sharing_usage IS NULL},
+    {'c': 'pedestrian_count', 'm': pedestrian_count IS NULL},
+    {'c': 'weather_conditions', 'm': weather_conditions IS NULL},
+    {'c': 'day_of_week', 'm': day_of_week IS NULL},
+    {'c': 'holiday', 'm': holiday IS NULL},
+    {'c': 'event', 'm': event IS NULL},
+    {'c': 'temperature', 'm': temperature IS NULL OR isnan(temperature)},
+    {'c': 'humidity', 'm': humidity IS NULL},
+    {'c': 'road_incidents', 'm': road_incidents IS NULL},
+    {'c': 'public_transport_delay', 'm': public_transport_delay IS NULL OR isnan(public_transport_delay)},
+    {'c': 'bike_availability', 'm': bike_availability IS NULL},
+    {'c': 'pedestrian_incidents', 'm': pedestrian_incidents IS NULL},
+    {'c': 'note', 'm': note IS NULL}
+  ]) AS x FROM sensor_readings
+), per AS (
+  SELECT x.c AS column_name, count(*) AS rows, count(*) FILTER (WHERE x.m) AS nulls FROM cells GROUP BY x.c
+)
+SELECT column_name, rows, nulls, nulls::DOUBLE / rows AS null_ratio FROM per
+UNION ALL
+SELECT '__all__', sum(rows)::BIGINT, sum(nulls)::BIGINT, sum(nulls)::DOUBLE / sum(rows) FROM per
+"""
+
+# DuckDB statement of the columns of the readings that may carry a mark.
+ELIGIBLE_COLUMNS_SQL = """
+WITH cats AS (
+  SELECT * FROM (VALUES
+    (8, 'weather_conditions', (SELECT count(DISTINCT weather_conditions) FROM sensor_readings)),
+    (9, 'day_of_week', (SELECT count(DISTINCT day_of_week) FROM sensor_readings)),
+    (11, 'event', (SELECT count(DISTINCT event) FROM sensor_readings)),
+    (18, 'note', (SELECT count(DISTINCT note) FROM sensor_readings))
+  ) t(ord, column_name, n) WHERE n >= 3 AND n < 50
+), nums AS (
+  SELECT * FROM (VALUES (0, 'reading_id'), (1, 'station_id'), (4, 'public_transport_usage'), (5, 'traffic_flow'),
+    (6, 'bike_sharing_usage'), (7, 'pedestrian_count'), (10, 'holiday'), (12, 'temperature'), (13, 'humidity'),
+    (14, 'road_incidents'), (15, 'public_transport_delay'), (16, 'bike_availability'), (17, 'pedestrian_incidents')) t(ord, column_name)
+), both_ AS (
+  SELECT 0 AS grp, ord, column_name, 'category' AS role FROM cats
+  UNION ALL SELECT 1, ord, column_name, 'numeric' FROM nums
+)
+SELECT CAST(row_number() OVER (ORDER BY grp, ord) - 1 AS INTEGER) AS position, column_name, role FROM both_
+"""
+
+# DuckDB statement of dense row numbers of the readings by (ingested_at, reading_id).
+ROW_INDEX_SQL = """
+SELECT row_number() OVER (ORDER BY ingested_at, reading_id) - 1 AS row_id,
+       reading_id, ingested_at, station_id, traffic_flow, temperature
+FROM sensor_readings
+"""

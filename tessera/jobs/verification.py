@@ -337,3 +337,77 @@ SELECT dataset_name,
 FROM verify_runs
 GROUP BY dataset_name
 """
+
+# DuckDB statement of the custom repairs of distinct profiles.
+REPAIR_CUSTOM_SQL = """
+WITH p AS (SELECT DISTINCT ON (id) * FROM user_profiles),
+n AS (
+  SELECT id, lower(trim(email)) AS email, regexp_replace(phone, '[^0-9]', '', 'g') AS phone,
+         CASE WHEN regexp_matches(trim(score_pct), '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$')
+              THEN CAST(trim(score_pct) AS DOUBLE) END AS s
+  FROM p
+)
+SELECT id, email, phone, CASE WHEN s < 0 THEN 0.0 WHEN s > 100 THEN 100.0 ELSE s END AS score_pct FROM n
+"""
+
+# DuckDB statement of rule-type conversion of distinct profiles.
+REPAIR_TYPES_SQL = """
+WITH p AS (SELECT DISTINCT ON (id) * FROM user_profiles),
+n AS (
+  SELECT id, age, active, score_pct,
+    CASE WHEN regexp_matches(trim(age), '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$') THEN CAST(trim(age) AS DOUBLE) END AS a,
+    CASE WHEN regexp_matches(trim(score_pct), '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$') THEN CAST(trim(score_pct) AS DOUBLE) END AS s
+  FROM p
+)
+SELECT id, CAST(trunc(a) AS BIGINT) AS age,
+       CASE WHEN active IS NOT NULL THEN lower(trim(active)) IN ('true', '1', 'yes') END AS active,
+       s AS score_pct,
+       list_filter([CASE WHEN age IS NOT NULL AND a IS NULL THEN 'age' END,
+                    CASE WHEN score_pct IS NOT NULL AND s IS NULL THEN 'score_pct' END], lambda x: x IS NOT NULL) AS type_failed
+FROM n
+"""
+
+# DuckDB statement of converted profile values clipped to bounds given on both sides.
+REPAIR_RANGES_SQL = """
+WITH p AS (SELECT DISTINCT ON (id) * FROM user_profiles),
+n AS (
+  SELECT id,
+    CAST(trunc(CASE WHEN regexp_matches(trim(age), '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$') THEN CAST(trim(age) AS DOUBLE) END) AS BIGINT) AS a,
+    CASE WHEN regexp_matches(trim(score_pct), '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$') THEN CAST(trim(score_pct) AS DOUBLE) END AS s
+  FROM p
+)
+SELECT id, CASE WHEN a < 0 THEN 0 WHEN a > 150 THEN 150 ELSE a END AS age,
+       CASE WHEN s < 0 THEN 0.0 WHEN s > 100 THEN 100.0 ELSE s END AS score_pct
+FROM n
+"""
+
+# DuckDB statement of user_profile rule violations (presence, lenient type, inclusive bounds).
+VALIDATE_ROWS_SQL = """
+WITH p AS (SELECT DISTINCT ON (id) * FROM user_profiles),
+cells AS (
+  SELECT id, unnest([
+    {'f': 'id', 'v': CAST(id AS VARCHAR), 'req': true, 't': 'int', 'lo': 0.0, 'hi': NULL::DOUBLE},
+    {'f': 'name', 'v': name, 'req': true, 't': 'str', 'lo': NULL::DOUBLE, 'hi': NULL::DOUBLE},
+    {'f': 'email', 'v': email, 'req': true, 't': 'str', 'lo': NULL::DOUBLE, 'hi': NULL::DOUBLE},
+    {'f': 'age', 'v': age, 'req': true, 't': 'int', 'lo': 0.0, 'hi': 150.0},
+    {'f': 'active', 'v': active, 'req': true, 't': 'bool', 'lo': NULL::DOUBLE, 'hi': NULL::DOUBLE},
+    {'f': 'phone', 'v': phone, 'req': false, 't': 'str', 'lo': NULL::DOUBLE, 'hi': NULL::DOUBLE},
+    {'f': 'score_pct', 'v': score_pct, 'req': false, 't': 'float', 'lo': 0.0, 'hi': 100.0}
+  ]) AS c FROM p
+), typed AS (
+  SELECT id, c.f AS field, c.v AS value, c.req, c.lo, c.hi,
+    CASE c.t WHEN 'int' THEN regexp_matches(trim(c.v), '^[+-]?\\d+$')
+             WHEN 'float' THEN regexp_matches(trim(c.v), '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$')
+             WHEN 'bool' THEN lower(trim(c.v)) IN ('true', 'false', '1', '0', 'yes', 'no', 'y', 'n')
+             ELSE true END AS ok,
+    c.t
+  FROM cells
+)
+SELECT id, field, 'null' AS code, 'critical' AS severity, value FROM typed WHERE value IS NULL AND req
+UNION ALL
+SELECT id, field, 'type', 'info', value FROM typed WHERE value IS NOT NULL AND NOT ok
+UNION ALL
+SELECT id, field, 'range', 'warning', value FROM typed
+WHERE value IS NOT NULL AND ok AND t IN ('int', 'float')
+  AND ((lo IS NOT NULL AND CAST(trim(value) AS DOUBLE) < lo) OR (hi IS NOT NULL AND CAST(trim(value) AS DOUBLE) > hi))
+"""

@@ -1,5 +1,6 @@
 """Queries over the small test tables, compared with DuckDB statements of the same result."""
 
+import datetime
 import os
 
 import duckdb
@@ -7,7 +8,16 @@ import pytest
 
 from tessera.jobs import files, marking, profiling, verification
 
-TABLES = ["sensor_readings", "census_people", "user_profiles", "payments", "verify_runs", "dataset_files", "raw_records"]
+TABLES = [
+    "sensor_readings",
+    "census_people",
+    "user_profiles",
+    "payments",
+    "verify_runs",
+    "dataset_files",
+    "raw_records",
+    "value_synonyms",
+]
 
 CASES = [
     (marking.keyed_hash_readings, marking.KEYED_HASH_SQL),
@@ -17,19 +27,45 @@ CASES = [
     (profiling.detect_categories, profiling.DETECT_CATEGORIES_SQL),
     (profiling.length_features, profiling.LENGTH_FEATURES_SQL),
     (files.scan_auto_by_extension, files.SCAN_AUTO_SQL),
+    (profiling.null_profile, profiling.NULL_PROFILE_SQL),
+    (profiling.eligible_columns, profiling.ELIGIBLE_COLUMNS_SQL),
+    (profiling.row_index, profiling.ROW_INDEX_SQL),
+    (marking.domain_small_range, marking.DOMAIN_SMALL_RANGE_SQL),
+    (marking.domain_relative_bands, marking.DOMAIN_RELATIVE_BANDS_SQL),
+    (marking.domain_synonyms, marking.DOMAIN_SYNONYMS_SQL),
+    (marking.locator_hit_skew, marking.LOCATOR_HIT_SKEW_SQL),
+    (files.catalog_datasets, files.CATALOG_DATASETS_SQL),
+    (files.scan_text_lines, files.SCAN_TEXT_LINES_SQL),
+    (files.parse_log_lines, files.PARSE_LOG_LINES_SQL),
+    (verification.repair_custom, verification.REPAIR_CUSTOM_SQL),
+    (verification.repair_types, verification.REPAIR_TYPES_SQL),
+    (verification.repair_ranges, verification.REPAIR_RANGES_SQL),
+    (verification.validate_rows, verification.VALIDATE_ROWS_SQL),
 ]
 
 
+def _value(v):
+    if isinstance(v, float):
+        return None if v != v else round(v, 9)
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_value(x) for x in v)
+    return v
+
+
 def _norm(rows):
-    out = []
-    for r in rows:
-        out.append(tuple(round(v, 9) if isinstance(v, float) else v for v in r))
-    return sorted(out, key=repr)
+    return sorted((tuple(_value(v) for v in r) for r in rows), key=repr)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_matches_duckdb(spark, sf001, job, sql):
+def test_matches_duckdb(spark, data_root, folder, job, sql):
+    sf001 = os.path.join(data_root, folder)
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
     expected = con.execute(sql).fetchall()
