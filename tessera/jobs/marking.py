@@ -20,6 +20,7 @@ from tessera.operators import domains as dom
 from tessera.operators.common import col_ref, column_type, latest_by
 from tessera.operators.detect import decode_signature, detect_votes, detection_accuracy, verify_signature
 from tessera.operators.embed import cell_changes, embed, hit_cells, select_cells
+from tessera.operators.embed import embed_statistics as embed_stats
 from tessera.operators.tamper import perturb_cells, sample_rows
 from tessera.plans.plan import DEFAULT_KEY, MarkPlan, load_plan, save_plan
 from tessera.session import new_output_dir
@@ -250,46 +251,10 @@ def change_log_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embed_statistics(spark: SparkSession, root: str) -> DataFrame:
-    """What embedding plan 1 did: hits, skips by cause, writes, changed cells, rows written."""
+    """What embedding plan 1 into the current readings did: hits, skips by cause, writes and changes."""
     plan = reading_plan(spark, root, 1)
     domain = readings_domain(spark, root, plan)
-    original = current_readings(spark, root)
-    hits = hit_cells(original, plan, DEFAULT_KEY, keep=[READING_KEY])
-    groups = domain.select(F.col("column_name").alias("carrier"), "value", "members", "group_size")
-    joined = hits.join(F.broadcast(groups) if False else groups, ["carrier", "value"], "left")
-    # The write decision follows the embedding rule: the last locator on a cell wins.
-    h = keyed_hash(
-        DEFAULT_KEY, F.col("x"), F.lit(plan.signature).substr(F.col("bit_pos") + 1, F.lit(1))
-    )
-    new_value = F.element_at("members", (F.pmod(h, F.col("group_size")) + 1).cast("int"))
-    cells = joined.select(
-        READING_KEY,
-        "carrier",
-        "locator_position",
-        F.col("value").isNull().alias("null_skip"),
-        (F.col("value").isNotNull() & F.col("members").isNull()).alias("no_group_skip"),
-        (F.col("group_size") == 1).alias("singleton_skip"),
-        (F.col("group_size") >= 2).alias("write"),
-        F.when(F.col("group_size") >= 2, new_value).alias("new_value"),
-        "value",
-    )
-    last = cells.groupBy(READING_KEY, "carrier").agg(
-        F.max_by(F.struct("write", "new_value", "value"), "locator_position").alias("w")
-    )
-    final_changed = last.agg(
-        F.count_if(F.col("w.write") & (F.col("w.new_value") != F.col("w.value"))).alias("cells_changed")
-    )
-    counts = cells.agg(
-        F.count("*").alias("hits"),
-        F.count_if("null_skip").alias("null_skips"),
-        F.count_if("no_group_skip").alias("no_group_skips"),
-        F.count_if("singleton_skip").alias("singleton_skips"),
-        F.count_if("write").alias("writes"),
-        F.count_distinct(F.when(F.col("write"), F.col(READING_KEY))).alias("rows_written"),
-    )
-    return counts.crossJoin(final_changed).select(
-        "hits", "null_skips", "no_group_skips", "singleton_skips", "writes", "cells_changed", "rows_written"
-    )
+    return embed_stats(current_readings(spark, root), plan, DEFAULT_KEY, domain, [READING_KEY])
 
 
 # ---------------------------------------------------------------- detection

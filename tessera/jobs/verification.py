@@ -8,11 +8,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.jobs.marking import READING_KEY, current_readings, mark_readings
+from tessera.jobs.marking import READING_KEY, mark_readings
 from tessera.operators import constraints as K
 from tessera.operators import repair as R
 from tessera.operators import rules as V
-from tessera.operators.detect import decode_signature, detect_votes, verify_signature
+from tessera.operators.verify import enforce_constraints as enforce
+from tessera.operators.verify import verify_dataset
 from tessera.plans.plan import DEFAULT_KEY
 from tessera.session import new_output_dir
 from tessera.sources.tables import read_table
@@ -67,48 +68,21 @@ def revert_excess_changes(spark: SparkSession, root: str, tolerance: float = 0.0
     return fixed.select(READING_KEY, *PLAN_CARRIERS)
 
 
-def _structure_ok(df: DataFrame, rules) -> bool:
-    checked = V.with_violations(df, rules, "__v")
-    return checked.filter(F.size("__v") > 0).limit(1).count() == 0
-
-
 def verify_readings(spark: SparkSession, root: str, key: str = DEFAULT_KEY) -> tuple[dict, str]:
-    """Verify the plan-1 marked readings; return the report and its folder.
+    """Verify the plan-1 marked readings against the originals; return the report and its folder.
 
-    Stages: structure (reading rules), repair when needed, local distortion,
-    adaptive global distortion and the signature.  Each stage is one
-    aggregate; the report is written as JSON and the repaired table as Parquet.
+    The report is written as JSON, and the repaired table as Parquet when a
+    repair happened.
     """
     run = mark_readings(spark, root, 1)
     rules = _rules(spark, root, "reading")
     folder = new_output_dir(spark, "verify")
-    marked = run.marked
-    structure = _structure_ok(marked, rules)
-    repaired = False
-    report: dict = {"structure_passed": structure, "repaired": False}
-    if not structure:
-        fields = [r.field for r in rules if r.field in marked.columns]
-        fixed = R.repair_table(marked.select(READING_KEY, *fields), rules, READING_KEY)
-        others = [c for c in marked.columns if c not in fields]
-        marked = marked.select(*others).join(fixed.drop("valid", "rounds"), READING_KEY).select(*run.marked.columns)
-        marked.write.mode("overwrite").parquet(os.path.join(folder, "repaired"))
-        marked = spark.read.parquet(os.path.join(folder, "repaired"))
-        repaired = True
-        report["repaired"] = True
-        if not _structure_ok(marked, rules):
-            report.update(local_passed=None, global_passed=None, signature_passed=None, status="failed")
-            _write_report(spark, report, folder)
-            return report, folder
-    local = K.local_constraints(run.original, marked, [READING_KEY], 0.10)
-    local_ok = local.filter(~F.col("passed")).limit(1).count() == 0
-    glob = K.adaptive_global_constraints(run.original, marked, [READING_KEY], run.plan.gamma, len(run.plan.locators))
-    global_ok = bool(glob.collect()[0].passed)
-    decoded = decode_signature(detect_votes(marked, run.plan, key, run.domain), run.plan)
-    sig_ok = bool(verify_signature(decoded, run.plan.signature, 0.9).collect()[0].passed)
-    all_ok = local_ok and global_ok and sig_ok
-    status = ("repaired" if repaired else "success") if all_ok else "failed"
-    report.update(local_passed=local_ok, global_passed=global_ok, signature_passed=sig_ok, status=status)
-    _write_report(spark, report, folder)
+    verdict, _ = verify_dataset(
+        run.original, run.marked, READING_KEY, rules, run.plan, run.domain, key,
+        repaired_path=os.path.join(folder, "repaired"),
+    )
+    report = verdict.as_row()
+    _write_report(spark, {**report, **verdict.details}, folder)
     return report, folder
 
 
@@ -122,16 +96,7 @@ def verify_dataset_status(spark: SparkSession, root: str) -> DataFrame:
     """Verdict of verifying the marked readings with each stage's pass flag."""
     report, _ = verify_readings(spark, root)
     return spark.createDataFrame(
-        [
-            (
-                report["structure_passed"],
-                report["repaired"],
-                report["local_passed"],
-                report["global_passed"],
-                report["signature_passed"],
-                report["status"],
-            )
-        ],
+        [tuple(report[k] for k in ("structure_passed", "repaired", "local_passed", "global_passed", "signature_passed", "status"))],
         "structure_passed boolean, repaired boolean, local_passed boolean, global_passed boolean, "
         "signature_passed boolean, status string",
     )
@@ -143,38 +108,12 @@ def verify_marked_copy(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.json(os.path.join(folder, "report"))
 
 
-def enforce_constraints(spark: SparkSession, root: str, retries: int = 2, local_tol: float = 0.1) -> DataFrame:
-    """Bring a marked copy within limits: repair, revert local and excess changes, then verify.
-
-    Each attempt records what it did; the loop ends once the signature is checked.
-    """
+def enforce_constraints(spark: SparkSession, root: str, retries: int = 2) -> DataFrame:
+    """Bring the plan-1 marked readings within limits; one row per step taken."""
     run = mark_readings(spark, root, 1)
     rules = _rules(spark, root, "reading")
-    marked = run.marked
-    steps = []
-    folder = new_output_dir(spark, "enforce")
-    for attempt in range(1, retries + 2):
-        if not _structure_ok(marked, rules):
-            fields = [r.field for r in rules if r.field in marked.columns]
-            fixed = R.repair_table(marked.select(READING_KEY, *fields), rules, READING_KEY)
-            others = [c for c in marked.columns if c not in fields]
-            marked = marked.select(*others).join(fixed.drop("valid", "rounds"), READING_KEY).select(*run.marked.columns)
-            marked = marked.checkpoint(eager=True)
-            steps.append((attempt, "repair", None))
-            continue
-        local = K.local_constraints(run.original, marked, [READING_KEY], local_tol)
-        glob = K.adaptive_global_constraints(run.original, marked, [READING_KEY], run.plan.gamma, len(run.plan.locators)).collect()[0]
-        if local.filter(~F.col("passed")).limit(1).count() > 0 or not glob.passed:
-            marked = K.revert_local_violations(run.original, marked, [READING_KEY], local_tol)
-            marked = K.revert_excess_changes(run.original, marked, READING_KEY, float(glob.tolerance))
-            marked = marked.checkpoint(eager=True)
-            steps.append((attempt, "revert", None))
-            continue
-        decoded = decode_signature(detect_votes(marked, run.plan, DEFAULT_KEY, run.domain), run.plan)
-        passed = bool(verify_signature(decoded, run.plan.signature, 0.9).collect()[0].passed)
-        steps.append((attempt, "verify_signature", passed))
-        break
-    marked.write.mode("overwrite").parquet(os.path.join(folder, "enforced"))
+    steps, final = enforce(run.original, run.marked, READING_KEY, rules, run.plan, run.domain, DEFAULT_KEY, retries)
+    final.write.mode("overwrite").parquet(os.path.join(new_output_dir(spark, "enforce"), "enforced"))
     return spark.createDataFrame(steps, "attempt int, action string, signature_passed boolean")
 
 

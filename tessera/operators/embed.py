@@ -266,3 +266,45 @@ def cell_changes(marked_with_writes: DataFrame, plan: MarkPlan, key: Sequence[st
         .filter(F.col("c.new_value").isNotNull() & ~F.col("c.old_value").eqNullSafe(F.col("c.new_value")))
         .select(*key, "c.column_name", "c.old_value", "c.new_value")
     )
+
+
+def embed_statistics(df: DataFrame, plan: MarkPlan, key: str, domain: DataFrame, row_key: Sequence[str]) -> DataFrame:
+    """One row: hits, skips by cause (null, no group, singleton), writes, changed cells, rows written.
+
+    ``hits = null_skips + no_group_skips + singleton_skips + writes``.  A write
+    may leave the value as it was; ``cells_changed`` counts the cells that
+    differ after the last locator on each cell has won.
+    """
+    hits = hit_cells(df, plan, key, keep=row_key)
+    groups = domain.select(F.col("column_name").alias("carrier"), "value", "members", "group_size")
+    joined = hits.join(groups, ["carrier", "value"], "left")
+    h = keyed_hash(key, F.col("x"), signature_char(plan.signature, F.col("bit_pos")))
+    new_value = F.element_at("members", (F.pmod(h, F.col("group_size")) + 1).cast("int"))
+    write = F.coalesce(F.col("group_size") >= 2, F.lit(False))
+    cells = joined.select(
+        *row_key,
+        "carrier",
+        "locator_position",
+        F.col("value").isNull().alias("null_skip"),
+        (F.col("value").isNotNull() & F.col("members").isNull()).alias("no_group_skip"),
+        (F.col("group_size") == 1).alias("singleton_skip"),
+        write.alias("write"),
+        F.when(write, new_value).alias("new_value"),
+        "value",
+    )
+    last = cells.groupBy(*row_key, "carrier").agg(
+        F.max_by(F.struct("write", "new_value", "value"), "locator_position").alias("w")
+    )
+    changed = last.agg(F.count_if(F.col("w.write") & (F.col("w.new_value") != F.col("w.value"))).alias("cells_changed"))
+    row_id = F.struct(*[F.col(k) for k in row_key])
+    counts = cells.agg(
+        F.count("*").alias("hits"),
+        F.count_if("null_skip").alias("null_skips"),
+        F.count_if("no_group_skip").alias("no_group_skips"),
+        F.count_if("singleton_skip").alias("singleton_skips"),
+        F.count_if("write").alias("writes"),
+        F.count_distinct(F.when(F.col("write"), row_id)).alias("rows_written"),
+    )
+    return counts.crossJoin(changed).select(
+        "hits", "null_skips", "no_group_skips", "singleton_skips", "writes", "cells_changed", "rows_written"
+    )
