@@ -8,18 +8,16 @@ shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from tessera.functions.density import gamma_column
-from tessera.functions.hashing import canonical_text, keyed_hash
+from tessera.functions.hashing import keyed_hash
 from tessera.operators import domains as dom
-from tessera.operators.common import col_ref, column_type, latest_by
+from tessera.operators.common import col_ref, latest_by
 from tessera.operators.detect import decode_signature, detect_votes, detection_accuracy, verify_signature
-from tessera.operators.embed import cell_changes, embed, hit_cells, select_cells
+from tessera.operators.embed import cell_changes, embed, select_cells
 from tessera.operators.embed import embed_statistics as embed_stats
 from tessera.operators.tamper import perturb_cells, sample_rows
 from tessera.plans.plan import DEFAULT_KEY, MarkPlan, load_plan, save_plan
@@ -381,10 +379,6 @@ def locator_hit_skew(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- other tables
 
 
-def _mark_table(df: DataFrame, plan: MarkPlan, key: str, domain: DataFrame) -> DataFrame:
-    return embed(df, plan, key, domain)
-
-
 def mark_nested_people(spark: SparkSession, root: str) -> DataFrame:
     """People marked with plan 3: carriers are fields inside structs; structure is unchanged."""
     plan = reading_plan(spark, root, 3)
@@ -457,16 +451,6 @@ def deviation_quantiles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def numeric_carrier(df: DataFrame, name: str) -> bool:
-    return isinstance(column_type(df, name), NumericType)
-
-
-__all__ = [
-    "canonical_text",
-    "replace",
-]
-
-
 # DuckDB statement of the keyed hash over distinct reading ids (tables as views by name).
 KEYED_HASH_SQL = """
 SELECT reading_id,

@@ -136,9 +136,6 @@ def choose_locators(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
     return sel.choose_locators(readings, carriers=carriers, declared=["reading_id"], seed=seed, info_columns=info)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "DataFrame", "SparkSession"}]
-
-
 # DuckDB statement of text columns behaving as categories in the readings.
 DETECT_CATEGORIES_SQL = """
 SELECT column_name, distinct_values, distinct_values >= 3 AND distinct_values < 50 AS is_category
