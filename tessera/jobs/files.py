@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.operators.common import bounded_broadcast
 from tessera.operators.profile import clean_name_expr
 from tessera.sources import records as rec
+from tessera.session import path_exists
 from tessera.sources.tables import read_table
 
 # Format priority when one file is picked per data set (lower is better).
@@ -294,10 +295,11 @@ def scan_sqlite_files(spark: SparkSession, root: str) -> DataFrame:
     """Listed SQLite files found below the data folder, read as JSON records; absent files are reported."""
     files = _files(spark, root).filter(F.lower("ext").isin("sqlite", "db", "sqlite3")).select("file_id", "path")
     listed = files.collect()
-    present = [(r.file_id, os.path.join(root, r.path)) for r in listed if os.path.exists(os.path.join(root, r.path))]
+    found = {r.file_id: path_exists(spark, os.path.join(root, r.path)) for r in listed}
+    present = [(r.file_id, os.path.join(root, r.path)) for r in listed if found[r.file_id]]
     records = scan_sqlite(spark, [p for _, p in present])
     status = spark.createDataFrame(
-        [(r.file_id, r.path, "present" if os.path.exists(os.path.join(root, r.path)) else "missing") for r in listed],
+        [(r.file_id, r.path, "present" if found[r.file_id] else "missing") for r in listed],
         "file_id bigint, path string, status string",
     )
     return status.join(

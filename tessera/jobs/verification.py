@@ -15,7 +15,7 @@ from tessera.operators import rules as V
 from tessera.operators.verify import enforce_constraints as enforce
 from tessera.operators.verify import verify_dataset
 from tessera.plans.plan import DEFAULT_KEY
-from tessera.session import new_output_dir
+from tessera.session import list_names, new_output_dir
 from tessera.sources.tables import read_table
 
 PLAN_CARRIERS = ["public_transport_usage", "traffic_flow", "temperature"]
@@ -247,7 +247,7 @@ def append_reports(spark: SparkSession, reports: DataFrame, folder: str) -> Data
 
     The anti-join against what is already written makes a repeated append a no-op.
     """
-    if os.path.exists(folder.replace("file:", "")) and os.listdir(folder.replace("file:", "")):
+    if any(not n.startswith(("_", ".")) for n in list_names(spark, folder)):
         done = spark.read.schema(REPORT_SCHEMA).json(folder).select("run_id")
         fresh = reports.join(done, "run_id", "left_anti")
     else:

@@ -12,8 +12,14 @@ import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators.common import latest_by
+from tessera.session import is_file, list_names
+
+# Hash buckets of a keyed current table; a micro-batch rewrites only the buckets it touches.
+DEFAULT_BUCKETS = 64
+BUCKET = "__bucket"
 
 
 def stream_table(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -22,7 +28,7 @@ def stream_table(spark: SparkSession, path: str, max_files: int | None = None) -
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(path.replace("file:", "")):
+    if is_file(spark, path):
         # A single delivered file: watch its folder for that file name only.
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
@@ -42,44 +48,51 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
 
 
 class KeyedTable:
-    """A current-state table keyed by ``key``, kept as numbered versions in a folder.
-
-    A batch merges into the newest complete version and writes the next one
-    named by its batch id; a replayed batch rewrites the same version, so the
-    result never depends on replays.  Rows win by the greatest ``order``.
+    """A current-state table keyed by ``key``; the row with the greatest ``order`` wins.
+
+    The table is hash-partitioned into ``buckets`` folders by key.  A batch
+    reads only the buckets its keys fall into, merges, and replaces just those
+    buckets (dynamic partition overwrite), so the cost of a batch follows the
+    batch, not the table.  The merge is idempotent: a batch replayed after a
+    crash, even one that stopped half-way through replacing buckets, yields
+    the same table.
     """
 
-    def __init__(self, folder: str, key: Sequence[str] | str, order: str):
+    def __init__(self, folder: str, key: Sequence[str] | str, order: str, buckets: int = DEFAULT_BUCKETS):
         self.folder = folder
         self.key = [key] if isinstance(key, str) else list(key)
         self.order = order
+        self.buckets = buckets
 
-    def _versions(self) -> list[int]:
-        local = self.folder.replace("file:", "")
-        if not os.path.isdir(local):
-            return []
-        out = []
-        for name in os.listdir(local):
-            if name.startswith("v=") and os.path.exists(os.path.join(local, name, "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+    def _exists(self, spark: SparkSession) -> bool:
+        # Dynamic partition overwrite leaves no marker at the root; a bucket folder shows the table exists.
+        return any(n.startswith(f"{BUCKET}=") for n in list_names(spark, self.folder))
 
     def current(self, spark: SparkSession) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
+        if not self._exists(spark):
             return None
-        return spark.read.parquet(os.path.join(self.folder, f"v={versions[-1]}"))
+        return spark.read.parquet(self.folder).drop(BUCKET)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        latest = latest_by(batch, self.key, self.order)
-        previous = [v for v in self._versions() if v < batch_id]
-        if previous:
-            state = spark.read.parquet(os.path.join(self.folder, f"v={previous[-1]}"))
-            merged = latest_by(state.unionByName(latest.select(*state.columns)), self.key, self.order)
+        columns = batch.columns
+        bucket = F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in self.key]), F.lit(self.buckets)).cast("int")
+        latest = latest_by(batch, self.key, self.order).withColumn(BUCKET, bucket)
+        if self._exists(spark):
+            # One row per touched bucket: bounded by the bucket count.
+            touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]
+            state = spark.read.parquet(self.folder).filter(F.col(BUCKET).isin(touched))
+            both = state.select(*columns, BUCKET).unionByName(latest.select(*columns, BUCKET))
+            merged = latest_by(both, self.key, self.order)
         else:
             merged = latest
-        merged.write.mode("overwrite").parquet(os.path.join(self.folder, f"v={batch_id}"))
+        (
+            merged.select(*columns, BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.folder)
+        )
 
 
 def upsert_stream(
@@ -110,7 +123,7 @@ def upsert_stream(
     result = table.current(spark)
     if result is None:
         return spark.read.parquet(source).limit(0)
-    return result
+    return result.select(*spark.read.parquet(source).columns) if transform is None else result
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
