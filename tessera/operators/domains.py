@@ -14,13 +14,13 @@ never collected; lookups are joins.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tessera.operators.bands import best_runs, cut_bands
 from tessera.operators.common import col_ref, column_type
 
 DOMAIN_SCHEMA = "column_name string, value double, members array<double>, slot int, group_size int"
@@ -74,85 +74,13 @@ def relative_bands(values: DataFrame, delta: float) -> DataFrame:
     return values.withColumn("sign", sign).withColumn("band", band)
 
 
-def best_runs(xs: Sequence[float]) -> list[int]:
-    """Run lengths (2 or 3) cutting sorted values with the least summed spread.
-
-    Among optimal cuts the run-length list read from the smallest value is the
-    lexicographically smallest.  A single value is one run of one.  Linear time:
-    ``cost[i]`` is the least cost of covering ``xs[i:]``.
-    """
-    n = len(xs)
-    if n <= 1:
-        return [n] if n else []
-    inf = math.inf
-    cost = [inf] * (n + 1)
-    cost[n] = 0.0
-    for i in range(n - 2, -1, -1):
-        best = inf
-        if i + 2 <= n:
-            best = xs[i + 1] - xs[i] + cost[i + 2]
-        if i + 3 <= n:
-            best = min(best, xs[i + 2] - xs[i] + cost[i + 3])
-        cost[i] = best
-    eps = 1e-9 * max(1.0, abs(xs[-1] - xs[0]))
-    runs: list[int] = []
-    i = 0
-    while i < n:
-        if i + 2 <= n and xs[i + 1] - xs[i] + cost[i + 2] <= cost[i] + eps:
-            runs.append(2)
-            i += 2
-        else:
-            runs.append(3)
-            i += 3
-    return runs
-
-
-def _cut_band(column: str, values: list[float]) -> list[tuple]:
-    out = []
-    start = 0
-    for length in best_runs(values):
-        members = values[start:start + length]
-        for slot, v in enumerate(members):
-            out.append((column, v, members, slot, length))
-        start += length
-    return out
-
-
-def _cut_sorted_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Cut bands that arrive sorted by (column, sign, band, value).
-
-    A band may straddle two Arrow batches, so the trailing band of each batch
-    is held back and completed by the next one.
-    """
-    pending: tuple | None = None
-    pending_values: list[float] = []
-    for pdf in batches:
-        rows: list[tuple] = []
-        for col, sign, band, value in zip(pdf["column_name"], pdf["sign"], pdf["band"], pdf["value"]):
-            key = (col, sign, None if pd.isna(band) else int(band))
-            if key != pending:
-                if pending is not None:
-                    rows.extend(_cut_band(pending[0], pending_values))
-                pending, pending_values = key, []
-            pending_values.append(float(value))
-        if rows:
-            yield pd.DataFrame(rows, columns=["column_name", "value", "members", "slot", "group_size"])
-    if pending is not None:
-        yield pd.DataFrame(
-            _cut_band(pending[0], pending_values), columns=["column_name", "value", "members", "slot", "group_size"]
-        )
-
-
 def min_spread_groups(bands: DataFrame) -> DataFrame:
-    """Cut each band into runs of two or three neighbours (see :func:`best_runs`).
+    """Cut each band into runs of two or three neighbours with the least summed spread.
 
-    Bands are hash-partitioned and sorted inside their partition, then cut by
-    one pass per partition.  A band spans a relative width of delta, so its
-    size is bounded by the value resolution, not by the row count.
+    See :mod:`tessera.operators.bands`: values are range-partitioned, so a
+    crowded band is cut exactly across many tasks.
     """
-    keys = ["column_name", "sign", "band"]
-    prepared = bands.select(*keys, "value").repartition(*keys).sortWithinPartitions(*keys, "value")
-    return prepared.mapInPandas(_cut_sorted_partitions, DOMAIN_SCHEMA)
+    return cut_bands(bands)
 
 
 def build_domain(df: DataFrame, columns: Sequence[str], delta: float) -> DataFrame:
