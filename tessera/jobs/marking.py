@@ -61,10 +61,8 @@ def adaptive_density(spark: SparkSession, root: str) -> DataFrame:
     for t in tables:
         c = read_table(spark, root, t).agg(F.count("*").alias("rows")).select(F.lit(t).alias("table_name"), "rows")
         counts = c if counts is None else counts.unionByName(c)
-    ms = spark.range(1, 6).select(F.col("id").cast("int").alias("m"))
-    return counts.crossJoin(F.broadcast(ms)).select(
-        "table_name", "m", "rows", gamma_column(F.col("rows"), F.col("m")).alias("gamma")
-    )
+    per_m = counts.select("table_name", "rows", F.explode(F.sequence(F.lit(1), F.lit(5))).alias("m"))
+    return per_m.select("table_name", "m", "rows", gamma_column(F.col("rows"), F.col("m")).alias("gamma"))
 
 
 def select_cells_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -312,8 +310,7 @@ def detect_on_sample(spark: SparkSession, root: str, rows: int = 5000, seed: int
     tampered = perturb_cells(sample, 10.0, seed, key=[READING_KEY])
     decoded = decode_signature(detect_votes(tampered, run.plan, DEFAULT_KEY, run.domain), run.plan)
     acc = detection_accuracy(decoded, run.plan.n_bits)
-    used = sample.agg(F.count("*").alias("rows_used"))
-    return used.crossJoin(acc).select("rows_used", "bits_total", "bits_matched", "accuracy")
+    return acc.select(F.lit(sample.count()).alias("rows_used"), "bits_total", "bits_matched", "accuracy")
 
 
 def leak_source_identification(

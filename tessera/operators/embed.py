@@ -292,19 +292,32 @@ def embed_statistics(df: DataFrame, plan: MarkPlan, key: str, domain: DataFrame,
         F.when(write, new_value).alias("new_value"),
         "value",
     )
-    last = cells.groupBy(*row_key, "carrier").agg(
-        F.max_by(F.struct("write", "new_value", "value"), "locator_position").alias("w")
-    )
-    changed = last.agg(F.count_if(F.col("w.write") & (F.col("w.new_value") != F.col("w.value"))).alias("cells_changed"))
-    row_id = F.struct(*[F.col(k) for k in row_key])
-    counts = cells.agg(
+    # One group per row.  Several locators may hit the same carrier of a row
+    # and the last locator's write wins; carriers are few, so each carrier's
+    # winning write is its own column (max_by skips rows of other carriers).
+    per_row = cells.groupBy(*row_key).agg(
         F.count("*").alias("hits"),
         F.count_if("null_skip").alias("null_skips"),
         F.count_if("no_group_skip").alias("no_group_skips"),
         F.count_if("singleton_skip").alias("singleton_skips"),
         F.count_if("write").alias("writes"),
-        F.count_distinct(F.when(F.col("write"), row_id)).alias("rows_written"),
+        *[
+            F.max_by(
+                F.struct("write", "new_value", "value"), F.when(F.col("carrier") == c, F.col("locator_position"))
+            ).alias(f"__w{i}")
+            for i, c in enumerate(plan.carriers)
+        ],
     )
-    return counts.crossJoin(changed).select(
-        "hits", "null_skips", "no_group_skips", "singleton_skips", "writes", "cells_changed", "rows_written"
+    changed = [
+        F.coalesce((F.col(f"__w{i}.write") & (F.col(f"__w{i}.new_value") != F.col(f"__w{i}.value"))).cast("int"), F.lit(0))
+        for i in range(len(plan.carriers))
+    ]
+    return per_row.agg(
+        F.coalesce(F.sum("hits"), F.lit(0)).alias("hits"),
+        F.coalesce(F.sum("null_skips"), F.lit(0)).alias("null_skips"),
+        F.coalesce(F.sum("no_group_skips"), F.lit(0)).alias("no_group_skips"),
+        F.coalesce(F.sum("singleton_skips"), F.lit(0)).alias("singleton_skips"),
+        F.coalesce(F.sum("writes"), F.lit(0)).alias("writes"),
+        F.coalesce(F.sum(sum(changed[1:], changed[0]) if changed else F.lit(0)), F.lit(0)).cast("long").alias("cells_changed"),
+        F.count_if(F.col("writes") > 0).alias("rows_written"),
     )

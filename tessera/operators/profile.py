@@ -70,15 +70,16 @@ def column_stats(df: DataFrame, columns: Sequence[tuple[str, DataType]] | None =
     ``distinct_values`` counts distinct non-null values as stored (NaN excluded).
     """
     cols = list(columns) if columns is not None else flat_columns(df)
-    rows = df.agg(F.count("*").alias("rows"))
     nulls = df.agg(
-        *[F.count_if(is_missing(col_ref(n), t)).alias(f"n{i}") for i, (n, t) in enumerate(cols)]
+        F.count("*").alias("rows"),
+        *[F.count_if(is_missing(col_ref(n), t)).alias(f"n{i}") for i, (n, t) in enumerate(cols)],
     )
     null_rows = nulls.select(
+        "rows",
         F.explode(
             F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"n{i}").alias("nulls")) for i, (n, _) in enumerate(cols)])
-        ).alias("c")
-    ).select("c.*")
+        ).alias("c"),
+    ).select("rows", "c.*")
     cells = df.select(
         F.explode(
             F.array(
@@ -99,8 +100,7 @@ def column_stats(df: DataFrame, columns: Sequence[tuple[str, DataType]] | None =
         .agg(F.count("*").alias("distinct_values"))
     )
     return (
-        null_rows.crossJoin(rows)
-        .join(distinct, "column_name", "left")
+        null_rows.join(distinct, "column_name", "left")
         .select(
             "column_name",
             "rows",

@@ -111,9 +111,8 @@ def mutual_information(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     spark = df.sparkSession
     names = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "i int, name string")
     if total == 0:
-        return names.alias("a").crossJoin(names.alias("b")).select(
-            F.col("a.name").alias("x"), F.col("b.name").alias("y"), F.lit(0.0).alias("mi")
-        )
+        every = F.array(*[F.lit(c) for c in cols])
+        return names.select(F.col("name").alias("x"), F.explode(every).alias("y"), F.lit(0.0).alias("mi"))
     pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
     cells = binned.select(
         F.explode(

@@ -9,9 +9,10 @@ import pandas as pd
 
 from tessera.jobs import marking
 from tessera.operators.domains import best_runs
+from tessera.operators.embed import embed_statistics
 
 
-def _brute_mark(root, plan_id):
+def _plan_and_groups(root, plan_id):
     readings = pd.read_parquet(os.path.join(root, "sensor_readings.parquet"))
     plans = pd.read_parquet(os.path.join(root, "mark_plans.parquet"))
     p = plans[plans.plan_id == plan_id].iloc[0]
@@ -33,18 +34,32 @@ def _brute_mark(root, plan_id):
                 members = sorted(xs)[i:i + length]
                 groups.update({(c, v): members for v in members})
                 i += length
+    return latest, locs, cars, gamma, sig, groups
+
+
+def _hits(rid, row, locs, cars, gamma, sig):
+    """(locator position, carrier, locator text, bit) of every locator of the row that is hit."""
+    for pos, loc in enumerate(locs):
+        x = rid if loc == "reading_id" else row[loc]
+        if pd.isna(x):
+            continue
+        x = str(int(x))
+        d = hashlib.sha256(f"example{x}{pos}".encode()).hexdigest()
+        if int(d[0:15], 16) % gamma:
+            continue
+        yield pos, cars[int(d[15:30], 16) % len(cars)], x, int(d[30:45], 16) % len(sig)
+
+
+def _slot(x, sig, bit, group):
+    h = int(hashlib.sha256(f"example{x}{sig[bit]}".encode()).hexdigest()[56:64], 16)
+    return group[h % len(group)]
+
+
+def _brute_mark(root, plan_id):
+    latest, locs, cars, gamma, sig, groups = _plan_and_groups(root, plan_id)
     out = latest.copy()
     for rid, row in latest.iterrows():
-        writes = {}
-        for pos, loc in enumerate(locs):
-            x = rid if loc == "reading_id" else row[loc]
-            if pd.isna(x):
-                continue
-            x = str(int(x))
-            d = hashlib.sha256(f"example{x}{pos}".encode()).hexdigest()
-            if int(d[0:15], 16) % gamma:
-                continue
-            writes[cars[int(d[15:30], 16) % len(cars)]] = (x, int(d[30:45], 16) % len(sig))
+        writes = {c: (x, bit) for _, c, x, bit in _hits(rid, row, locs, cars, gamma, sig)}
         for c, (x, bit) in writes.items():
             v = row[c]
             if pd.isna(v):
@@ -52,11 +67,35 @@ def _brute_mark(root, plan_id):
             g = groups.get((c, float(v)))
             if g is None or len(g) < 2:
                 continue
-            h = int(hashlib.sha256(f"example{x}{sig[bit]}".encode()).hexdigest()[56:64], 16)
-            out.at[rid, c] = g[h % len(g)]
+            out.at[rid, c] = _slot(x, sig, bit, g)
     return out.reset_index()[["reading_id"] + cars]
 
 
+def _brute_statistics(root, plan_id):
+    latest, locs, cars, gamma, sig, groups = _plan_and_groups(root, plan_id)
+    stats = dict.fromkeys(["hits", "null_skips", "no_group_skips", "singleton_skips", "writes", "cells_changed", "rows_written"], 0)
+    for rid, row in latest.iterrows():
+        last = {}
+        wrote = False
+        for _, c, x, bit in _hits(rid, row, locs, cars, gamma, sig):
+            stats["hits"] += 1
+            v = row[c]
+            g = None if pd.isna(v) else groups.get((c, float(v)))
+            if pd.isna(v):
+                stats["null_skips"] += 1
+            elif g is None:
+                stats["no_group_skips"] += 1
+            elif len(g) == 1:
+                stats["singleton_skips"] += 1
+            else:
+                stats["writes"] += 1
+                wrote = True
+            last[c] = (g is not None and len(g) >= 2, None if g is None or len(g) < 2 else _slot(x, sig, bit, g), v)
+        stats["cells_changed"] += sum(1 for write, new, old in last.values() if write and new != float(old))
+        stats["rows_written"] += wrote
+    return stats
+
+
 def _compare(got, expected):
     merged = got.merge(expected, on="reading_id", suffixes=("_g", "_e"))
     assert len(merged) == len(expected) == len(got)
@@ -75,3 +114,11 @@ def test_plan_two_last_locator_wins_matches_plain_python(spark, sf001):
     expected = _brute_mark(sf001, 2)
     got = marking.embed_signature(spark, sf001).select(*expected.columns).toPandas()
     _compare(got, expected)
+
+
+def test_embed_statistics_with_several_locators_matches_plain_python(spark, sf001):
+    plan = marking.reading_plan(spark, sf001, 2)
+    assert len(plan.locators) >= 2
+    domain = marking.readings_domain(spark, sf001, plan)
+    got = embed_statistics(marking.current_readings(spark, sf001), plan, marking.DEFAULT_KEY, domain, ["reading_id"])
+    assert got.first().asDict() == _brute_statistics(sf001, 2)
