@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 import sqlite3
-import tempfile
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators.common import bounded_broadcast
 from tessera.operators.profile import clean_name_expr
 from tessera.sources import records as rec
-from tessera.session import path_exists
+from tessera.session import path_exists, qualified_path
 from tessera.sources.tables import read_table
 
 # Format priority when one file is picked per data set (lower is better).
@@ -257,25 +256,29 @@ def _read_sqlite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            with tempfile.NamedTemporaryFile(suffix=".sqlite") as tmp:
-                tmp.write(content)
-                tmp.flush()
-                try:
-                    con = sqlite3.connect(tmp.name)
-                    tables = con.execute(
-                        "SELECT name FROM sqlite_master WHERE type='table' AND name NOT LIKE 'sqlite_%' ORDER BY rowid"
-                    ).fetchall()
-                    if not tables:
-                        rows.append((path, None, None, "no user table"))
-                        continue
-                    table = tables[0][0]
-                    cur = con.execute(f'SELECT * FROM "{table}"')
-                    names = [d[0] for d in cur.description]
-                    for values in cur:
-                        rows.append((path, table, json.dumps(dict(zip(names, values)), default=str), None))
-                    con.close()
-                except sqlite3.Error as exc:
-                    rows.append((path, None, None, f"sqlite error: {exc}"))
+            # The file's bytes are opened as an in-memory database: no scratch
+            # file on the executor's disk.
+            con = sqlite3.connect(":memory:")
+            try:
+                con.deserialize(bytes(content))
+                tables = con.execute(
+                    "SELECT name FROM sqlite_master WHERE type='table' AND name NOT LIKE 'sqlite_%' ORDER BY rowid"
+                ).fetchall()
+                if not tables:
+                    rows.append((path, None, None, "no user table"))
+                    continue
+                table = tables[0][0]
+                cur = con.execute(f'SELECT * FROM "{table}"')
+                names = [d[0] for d in cur.description]
+                before = len(rows)
+                for values in cur:
+                    rows.append((path, table, json.dumps(dict(zip(names, values)), default=str), None))
+                if len(rows) == before:
+                    rows.append((path, table, None, None))
+            except sqlite3.Error as exc:
+                rows.append((path, None, None, f"sqlite error: {exc}"))
+            finally:
+                con.close()
         yield pd.DataFrame(rows, columns=["path", "table_name", "record", "error"])
 
 
@@ -292,23 +295,33 @@ def scan_sqlite(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def scan_sqlite_files(spark: SparkSession, root: str) -> DataFrame:
-    """Listed SQLite files found below the data folder, read as JSON records; absent files are reported."""
+    """Listed SQLite files found below the data folder, read as JSON records; absent files are reported.
+
+    ``status`` is present or missing.  A present file yields one row per
+    record of its first user table, one row with a null record when that table
+    is empty, or one row with an error (unreadable, no user table, or a
+    zero-byte file, which Spark's file scan skips).
+    """
     files = _files(spark, root).filter(F.lower("ext").isin("sqlite", "db", "sqlite3")).select("file_id", "path")
+    # The listing of SQLite files is file metadata: one existence check per listed file.
     listed = files.collect()
-    found = {r.file_id: path_exists(spark, os.path.join(root, r.path)) for r in listed}
-    present = [(r.file_id, os.path.join(root, r.path)) for r in listed if found[r.file_id]]
-    records = scan_sqlite(spark, [p for _, p in present])
-    status = spark.createDataFrame(
-        [(r.file_id, r.path, "present" if found[r.file_id] else "missing") for r in listed],
-        "file_id bigint, path string, status string",
-    )
-    return status.join(
-        records.withColumn("path", F.regexp_replace("path", "^file:", "")).withColumn(
-            "path", F.expr(f"substr(path, {len(root.rstrip('/')) + 2})")
-        ),
+    status_rows = []
+    for r in listed:
+        full = os.path.join(root, r.path)
+        found = path_exists(spark, full)
+        status_rows.append((r.file_id, r.path, qualified_path(spark, full) if found else None, "present" if found else "missing"))
+    status = spark.createDataFrame(status_rows, "file_id bigint, path string, full_path string, status string")
+    records = scan_sqlite(spark, [full for *_, full, st in status_rows if st == "present"])
+    joined = status.join(records.withColumnRenamed("path", "full_path"), "full_path", "left")
+    empty_file = (F.col("status") == "present") & F.col("table_name").isNull() & F.col("error").isNull()
+    return joined.select(
+        "file_id",
         "path",
-        "left",
-    ).select("file_id", "path", "status", "table_name", "record", "error")
+        "status",
+        "table_name",
+        "record",
+        F.when(empty_file, F.lit("empty file")).otherwise(F.col("error")).alias("error"),
+    )
 
 
 def parquet_records(df: DataFrame, key: str) -> DataFrame:

@@ -60,6 +60,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme, as Spark's file sources report it."""
+    fs, p = _fs_path(spark, path)
+    return str(fs.makeQualified(p).toString())
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

@@ -65,3 +65,57 @@ def test_patch_lines_replaces_whole_field_only(spark):
     )
     out = {r.line_no: r.raw for r in patch_lines(lines, changes, "~").collect()}
     assert out == {1: "t~flow~x\r", 2: "10~101~1000\r", 3: "1~5~5"}
+
+
+def test_sqlite_files_read_back_exactly(spark, tmp_path):
+    import json
+    import sqlite3
+
+    import pandas as pd
+
+    from tessera.jobs.files import scan_sqlite_files
+
+    # Made-up station table with a null, a repeated row and text with a quote.
+    sets = tmp_path / "sets"
+    sets.mkdir()
+    rows = [(1, "north", 12.5), (2, None, 3.0), (2, None, 3.0), (3, "o'hare", None)]
+    con = sqlite3.connect(sets / "stations.sqlite")
+    con.execute("CREATE TABLE stations (id INTEGER, name TEXT, height REAL)")
+    con.executemany("INSERT INTO stations VALUES (?, ?, ?)", rows)
+    con.commit()
+    con.close()
+    con = sqlite3.connect(sets / "blank.db")
+    con.execute("CREATE TABLE blank (id INTEGER)")
+    con.commit()
+    con.close()
+    con = sqlite3.connect(sets / "views.sqlite")
+    con.execute("CREATE VIEW one AS SELECT 1 AS x")
+    con.commit()
+    con.close()
+    (sets / "zero.sqlite").write_bytes(b"")
+    # Deliberately corrupt bytes, made up for the test.
+    (sets / "broken.sqlite").write_bytes(b"not a database at all" * 50)
+    names = ["stations.sqlite", "blank.db", "views.sqlite", "zero.sqlite", "broken.sqlite", "gone.sqlite", "notes.csv"]
+    listing = pd.DataFrame(
+        {
+            "file_id": range(1, len(names) + 1),
+            "dataset_name": names,
+            "path": [f"sets/{n}" for n in names],
+            "ext": [n.rsplit(".", 1)[-1] for n in names],
+        }
+    )
+    spark.createDataFrame(listing).write.parquet(str(tmp_path / "dataset_files.parquet"))
+
+    out = scan_sqlite_files(spark, str(tmp_path)).collect()
+    by_file = {}
+    for r in out:
+        by_file.setdefault(r.path.rsplit("/", 1)[-1], []).append(r)
+    assert set(by_file) == set(names) - {"notes.csv"}
+    records = sorted((json.loads(r.record) for r in by_file["stations.sqlite"]), key=lambda d: (d["id"], str(d["name"])))
+    assert [(d["id"], d["name"], d["height"]) for d in records] == sorted(rows, key=lambda t: (t[0], str(t[1])))
+    assert {(r.status, r.table_name, r.error) for r in by_file["stations.sqlite"]} == {("present", "stations", None)}
+    assert [(r.table_name, r.record, r.error) for r in by_file["blank.db"]] == [("blank", None, None)]
+    assert [r.error for r in by_file["views.sqlite"]] == ["no user table"]
+    assert [r.error for r in by_file["zero.sqlite"]] == ["empty file"]
+    assert by_file["broken.sqlite"][0].error.startswith("sqlite error")
+    assert [(r.status, r.record) for r in by_file["gone.sqlite"]] == [("missing", None)]
