@@ -39,7 +39,9 @@ def parsed_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     def of(exts):
         return rec.lines_of(files, lines, exts)
 
-    as_map = lambda struct_col: F.from_json(F.to_json(struct_col), "map<string,string>")
+    def as_map(struct_col):
+        return F.from_json(F.to_json(struct_col), "map<string,string>")
+
     parts = []
     for ext, sep in (("csv", ","), ("tsv", "\t")):
         splitter = (lambda c, s=sep: rec.split_quoted(c, s))
