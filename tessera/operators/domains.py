@@ -84,8 +84,12 @@ def min_spread_groups(bands: DataFrame) -> DataFrame:
 
 
 def build_domain(df: DataFrame, columns: Sequence[str], delta: float) -> DataFrame:
-    """Domain of numeric carriers: small-range group where it applies, else banded runs."""
-    values = carrier_values(df, columns)
+    """Domain of numeric carriers: small-range group where it applies, else banded runs.
+
+    The distinct values feed four steps; they are checkpointed to the shared
+    folder once so the table is scanned once, not per step.
+    """
+    values = carrier_values(df, columns).checkpoint(eager=True)
     small = small_range_groups(values)
     small_rows = (
         values.join(F.broadcast(small), "column_name")
