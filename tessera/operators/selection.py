@@ -107,34 +107,38 @@ def mutual_information(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         ).collect()[0]
         bounds = {c: (mm[f"lo{i}"], mm[f"hi{i}"]) for i, c in enumerate(nums)}
     binned = df.select(*[_bin_expr(df, c, bounds).alias(f"b{i}") for i, c in enumerate(cols)])
-    total = binned.count()
     spark = df.sparkSession
     names = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "i int, name string")
-    if total == 0:
-        every = F.array(*[F.lit(c) for c in cols])
-        return names.select(F.col("name").alias("x"), F.explode(every).alias("y"), F.lit(0.0).alias("mi"))
     pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    cells = binned.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"b{i}").alias("bx"), F.col(f"b{j}").alias("by"))
-                    for i, j in pairs
-                ]
-            )
-        ).alias("p")
-    ).select("p.*")
-    joint = cells.groupBy("i", "j", "bx", "by").agg(F.count("*").alias("n"))
-    w_x = Window.partitionBy("i", "j", "bx")
-    w_y = Window.partitionBy("i", "j", "by")
-    # joint holds at most (bins_x * bins_y) rows per pair: windows over it are small.
-    scored = joint.withColumn("nx", F.sum("n").over(w_x)).withColumn("ny", F.sum("n").over(w_y))
-    term = (F.col("n") / F.lit(total)) * F.log(F.col("n") * F.lit(total) / (F.col("nx") * F.col("ny")))
-    mi = scored.groupBy("i", "j").agg(F.sum(term).alias("mi"))
-    mi = mi.withColumn("mi", F.greatest(F.col("mi"), F.lit(0.0)))
-    both = mi.unionByName(mi.select(F.col("j").alias("i"), F.col("i").alias("j"), "mi"))
-    diag = names.select(F.col("i"), F.col("i").alias("j"), F.lit(0.0).alias("mi"))
-    full = both.unionByName(diag)
+    every = list(range(len(cols)))
+    # Every ordered pair of column positions: columns squared rows, bounded by the schema width.
+    grid = names.select("i", F.explode(F.array(*[F.lit(j) for j in every])).alias("j"))
+    if pairs:
+        cells = binned.select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"b{i}").alias("bx"), F.col(f"b{j}").alias("by"))
+                        for i, j in pairs
+                    ]
+                )
+            ).alias("p")
+        ).select("p.*")
+        joint = cells.groupBy("i", "j", "bx", "by").agg(F.count("*").alias("n"))
+        # joint holds at most (bins_x * bins_y) rows per pair: windows over it are small.
+        # Each pair's counts sum to the row count, so no separate count of the table is needed.
+        scored = (
+            joint.withColumn("nx", F.sum("n").over(Window.partitionBy("i", "j", "bx")))
+            .withColumn("ny", F.sum("n").over(Window.partitionBy("i", "j", "by")))
+            .withColumn("nt", F.sum("n").over(Window.partitionBy("i", "j")))
+        )
+        term = (F.col("n") / F.col("nt")) * F.log(F.col("n") * F.col("nt") / (F.col("nx") * F.col("ny")))
+        mi = scored.groupBy("i", "j").agg(F.greatest(F.sum(term), F.lit(0.0)).alias("mi"))
+        both = mi.unionByName(mi.select(F.col("j").alias("i"), F.col("i").alias("j"), "mi"))
+        grid = grid.join(both, ["i", "j"], "left")
+    else:
+        grid = grid.withColumn("mi", F.lit(None).cast("double"))
+    full = grid.select("i", "j", F.coalesce(F.col("mi"), F.lit(0.0)).alias("mi"))
     return (
         full.join(F.broadcast(names.withColumnRenamed("name", "x")), "i")
         .join(F.broadcast(names.select(F.col("i").alias("j"), F.col("name").alias("y"))), "j")

@@ -94,3 +94,61 @@ def test_null_profile_counts_nan(spark):
     df = spark.createDataFrame([(1.0, "a"), (float("nan"), None), (None, "b")], "x double, y string")
     got = {r.column_name: (r.rows, r.nulls) for r in prof.null_profile(df).collect()}
     assert got == {"x": (3, 2), "y": (3, 1), "__all__": (6, 3)}
+
+
+def _brute_mutual_information(rows, names, numeric):
+    """Mutual information in nats of ten equal-width bins (numbers) or values (text), null its own bin."""
+    import math
+    from collections import Counter
+
+    def bins(k):
+        col = [r[k] for r in rows]
+        if not numeric[k]:
+            return ["null" if v is None else f"v{v}" for v in col]
+        ok = [v for v in col if v is not None and not math.isnan(v)]
+        lo, hi = (min(ok), max(ok)) if ok else (None, None)
+        out = []
+        for v in col:
+            if v is None or math.isnan(v):
+                out.append("null")
+            elif lo is None or hi == lo:
+                out.append("b0")
+            else:
+                out.append(f"b{min(9, math.floor(10 * (v - lo) / (hi - lo)))}")
+        return out
+
+    binned = [bins(k) for k in range(len(names))]
+    n = len(rows)
+    out = {}
+    for i in range(len(names)):
+        for j in range(len(names)):
+            if i == j or n == 0:
+                out[(names[i], names[j])] = 0.0
+                continue
+            joint = Counter(zip(binned[i], binned[j]))
+            cx, cy = Counter(binned[i]), Counter(binned[j])
+            mi = sum(c / n * math.log(c * n / (cx[x] * cy[y])) for (x, y), c in joint.items())
+            out[(names[i], names[j])] = max(mi, 0.0)
+    return out
+
+
+def test_mutual_information_matches_plain_python(spark):
+    from tessera.operators.selection import mutual_information
+
+    # Made-up rows: nulls, a NaN, a repeated row and a constant column.
+    rows = [
+        (1.0, "a", 5.0), (2.0, "a", 5.0), (2.0, "a", 5.0), (3.5, "b", 5.0), (None, "b", 5.0),
+        (float("nan"), None, 5.0), (10.0, "c", 5.0), (7.25, "c", None), (9.0, "a", 5.0),
+    ]
+    names, numeric = ["x", "t", "k"], [True, False, True]
+    df = spark.createDataFrame(rows, "x double, t string, k double")
+    for cols in (names, names[:1], names[:2]):
+        idx = [names.index(c) for c in cols]
+        sub = [tuple(r[k] for k in idx) for r in rows]
+        expected = _brute_mutual_information(sub, cols, [numeric[k] for k in idx])
+        got = {(r.x, r.y): r.mi for r in mutual_information(df, cols).collect()}
+        assert set(got) == set(expected)
+        for pair, v in expected.items():
+            assert abs(got[pair] - v) < 1e-12, pair
+    empty = {(r.x, r.y): r.mi for r in mutual_information(df.limit(0), names).collect()}
+    assert empty == {(a, b): 0.0 for a in names for b in names}
