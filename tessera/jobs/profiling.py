@@ -214,3 +214,38 @@ SELECT row_number() OVER (ORDER BY ingested_at, reading_id) - 1 AS row_id,
        reading_id, ingested_at, station_id, traffic_flow, temperature
 FROM sensor_readings
 """
+
+# DuckDB statement of the well-filled reading columns ranked by distinct count, top half kept;
+# doubles are compared as text so that NaN counts as one value and -0.0 stays apart from 0.0.
+RANK_BY_CARDINALITY_SQL = """
+WITH stats(column_name, filled, distinct_values) AS (
+  SELECT 'reading_id', count(reading_id), count(DISTINCT reading_id) FROM sensor_readings
+  UNION ALL SELECT 'station_id', count(station_id), count(DISTINCT station_id) FROM sensor_readings
+  UNION ALL SELECT 'observed_at', count(observed_at), count(DISTINCT observed_at) FROM sensor_readings
+  UNION ALL SELECT 'ingested_at', count(ingested_at), count(DISTINCT ingested_at) FROM sensor_readings
+  UNION ALL SELECT 'public_transport_usage', count(public_transport_usage), count(DISTINCT public_transport_usage) FROM sensor_readings
+  UNION ALL SELECT 'traffic_flow', count(traffic_flow), count(DISTINCT traffic_flow) FROM sensor_readings
+  UNION ALL SELECT 'bike_sharing_usage', count(bike_sharing_usage), count(DISTINCT bike_sharing_usage) FROM sensor_readings
+  UNION ALL SELECT 'pedestrian_count', count(pedestrian_count), count(DISTINCT pedestrian_count) FROM sensor_readings
+  UNION ALL SELECT 'weather_conditions', count(weather_conditions), count(DISTINCT weather_conditions) FROM sensor_readings
+  UNION ALL SELECT 'day_of_week', count(day_of_week), count(DISTINCT day_of_week) FROM sensor_readings
+  UNION ALL SELECT 'holiday', count(holiday), count(DISTINCT holiday) FROM sensor_readings
+  UNION ALL SELECT 'event', count(event), count(DISTINCT event) FROM sensor_readings
+  UNION ALL SELECT 'temperature', count(temperature), count(DISTINCT CAST(temperature AS VARCHAR)) FROM sensor_readings
+  UNION ALL SELECT 'humidity', count(humidity), count(DISTINCT humidity) FROM sensor_readings
+  UNION ALL SELECT 'road_incidents', count(road_incidents), count(DISTINCT road_incidents) FROM sensor_readings
+  UNION ALL SELECT 'public_transport_delay', count(public_transport_delay), count(DISTINCT CAST(public_transport_delay AS VARCHAR)) FROM sensor_readings
+  UNION ALL SELECT 'bike_availability', count(bike_availability), count(DISTINCT bike_availability) FROM sensor_readings
+  UNION ALL SELECT 'pedestrian_incidents', count(pedestrian_incidents), count(DISTINCT pedestrian_incidents) FROM sensor_readings
+  UNION ALL SELECT 'note', count(note), count(DISTINCT note) FROM sensor_readings
+), eligible AS (
+  SELECT * FROM stats WHERE filled > 0.5 * (SELECT count(*) FROM sensor_readings)
+), ranked AS (
+  SELECT column_name, distinct_values,
+         row_number() OVER (ORDER BY distinct_values DESC, column_name) AS rank
+  FROM eligible
+)
+SELECT column_name, CAST(distinct_values AS BIGINT) AS distinct_values, CAST(rank AS INTEGER) AS rank
+FROM ranked
+WHERE rank <= greatest(1, floor(0.5 * (SELECT count(*) FROM eligible)))
+"""

@@ -41,6 +41,7 @@ CASES = [
     (verification.repair_types, verification.REPAIR_TYPES_SQL),
     (verification.repair_ranges, verification.REPAIR_RANGES_SQL),
     (verification.validate_rows, verification.VALIDATE_ROWS_SQL),
+    (profiling.rank_by_cardinality, profiling.RANK_BY_CARDINALITY_SQL),
 ]
 
 
