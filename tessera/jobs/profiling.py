@@ -249,3 +249,37 @@ SELECT column_name, CAST(distinct_values AS BIGINT) AS distinct_values, CAST(ran
 FROM ranked
 WHERE rank <= greatest(1, floor(0.5 * (SELECT count(*) FROM eligible)))
 """
+
+# DuckDB statement of the readings with gaps filled: numbers (NaN counted as a gap) become doubles
+# filled with the column mean; text takes its most frequent value, the smallest on ties.
+IMPUTE_MEAN_MODE_SQL = """
+WITH counts(k, v, n) AS (
+  SELECT 'weather_conditions', weather_conditions, count(*) FROM sensor_readings WHERE weather_conditions IS NOT NULL GROUP BY weather_conditions
+  UNION ALL SELECT 'day_of_week', day_of_week, count(*) FROM sensor_readings WHERE day_of_week IS NOT NULL GROUP BY day_of_week
+  UNION ALL SELECT 'event', event, count(*) FROM sensor_readings WHERE event IS NOT NULL GROUP BY event
+  UNION ALL SELECT 'note', note, count(*) FROM sensor_readings WHERE note IS NOT NULL GROUP BY note
+), modes AS (
+  SELECT k, v FROM (SELECT k, v, row_number() OVER (PARTITION BY k ORDER BY n DESC, v) AS r FROM counts) WHERE r = 1
+)
+SELECT
+  coalesce(CAST(reading_id AS DOUBLE), (SELECT avg(CAST(reading_id AS DOUBLE)) FROM sensor_readings)) AS reading_id,
+  coalesce(CAST(station_id AS DOUBLE), (SELECT avg(CAST(station_id AS DOUBLE)) FROM sensor_readings)) AS station_id,
+  observed_at,
+  ingested_at,
+  coalesce(CAST(public_transport_usage AS DOUBLE), (SELECT avg(CAST(public_transport_usage AS DOUBLE)) FROM sensor_readings)) AS public_transport_usage,
+  coalesce(CAST(traffic_flow AS DOUBLE), (SELECT avg(CAST(traffic_flow AS DOUBLE)) FROM sensor_readings)) AS traffic_flow,
+  coalesce(CAST(bike_sharing_usage AS DOUBLE), (SELECT avg(CAST(bike_sharing_usage AS DOUBLE)) FROM sensor_readings)) AS bike_sharing_usage,
+  coalesce(CAST(pedestrian_count AS DOUBLE), (SELECT avg(CAST(pedestrian_count AS DOUBLE)) FROM sensor_readings)) AS pedestrian_count,
+  coalesce(weather_conditions, (SELECT v FROM modes WHERE k = 'weather_conditions')) AS weather_conditions,
+  coalesce(day_of_week, (SELECT v FROM modes WHERE k = 'day_of_week')) AS day_of_week,
+  coalesce(CAST(holiday AS DOUBLE), (SELECT avg(CAST(holiday AS DOUBLE)) FROM sensor_readings)) AS holiday,
+  coalesce(event, (SELECT v FROM modes WHERE k = 'event')) AS event,
+  coalesce(CASE WHEN isnan(temperature) THEN NULL ELSE temperature END, (SELECT avg(CASE WHEN isnan(temperature) THEN NULL ELSE temperature END) FROM sensor_readings)) AS temperature,
+  coalesce(CAST(humidity AS DOUBLE), (SELECT avg(CAST(humidity AS DOUBLE)) FROM sensor_readings)) AS humidity,
+  coalesce(CAST(road_incidents AS DOUBLE), (SELECT avg(CAST(road_incidents AS DOUBLE)) FROM sensor_readings)) AS road_incidents,
+  coalesce(CASE WHEN isnan(public_transport_delay) THEN NULL ELSE public_transport_delay END, (SELECT avg(CASE WHEN isnan(public_transport_delay) THEN NULL ELSE public_transport_delay END) FROM sensor_readings)) AS public_transport_delay,
+  coalesce(CAST(bike_availability AS DOUBLE), (SELECT avg(CAST(bike_availability AS DOUBLE)) FROM sensor_readings)) AS bike_availability,
+  coalesce(CAST(pedestrian_incidents AS DOUBLE), (SELECT avg(CAST(pedestrian_incidents AS DOUBLE)) FROM sensor_readings)) AS pedestrian_incidents,
+  coalesce(note, (SELECT v FROM modes WHERE k = 'note')) AS note
+FROM sensor_readings
+"""

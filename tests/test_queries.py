@@ -42,6 +42,7 @@ CASES = [
     (verification.repair_ranges, verification.REPAIR_RANGES_SQL),
     (verification.validate_rows, verification.VALIDATE_ROWS_SQL),
     (profiling.rank_by_cardinality, profiling.RANK_BY_CARDINALITY_SQL),
+    (profiling.impute_mean_mode, profiling.IMPUTE_MEAN_MODE_SQL),
 ]
 
 
