@@ -17,7 +17,7 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _CODES[65:91] = _CODES[97:123]
 _STEP = _U(0x9E3779B97F4A7C15)
-_BLOCK = 1 << 16
+_CHUNK = 1 << 20
 
 
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -28,30 +28,36 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+_POWERS = np.multiply.accumulate(np.concatenate([[_U(1)], np.full(4095, _STEP)]))
 
 
-_UP, _DOWN = _powers(int(_STEP), _BLOCK), _powers(pow(int(_STEP), -1, 2**64), _BLOCK)
+def _word_codes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit codes of all words in UTF-8 bytes, and how many words lie before each text's bound."""
+    word = ~_SPACE[data]
+    first, last = word.copy(), word.copy()
+    first[1:] &= ~word[:-1]
+    last[:-1] &= ~word[1:]
+    inner = bounds[(bounds > 0) & (bounds < len(data))]
+    first[inner], last[inner - 1] = word[inner], word[inner - 1]
+    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    lengths = ends - starts
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+    # A word's code is the sum of its bytes' codes, each times STEP to the power of its place.
+    begin = np.cumsum(lengths) - lengths
+    place = (np.arange(begin[-1] + lengths[-1]) - np.repeat(begin, lengths)) & (len(_POWERS) - 1)
+    codes = np.add.reduceat(_CODES[data[word]] * _POWERS[place], begin)
+    return mix(codes ^ lengths.astype(np.uint64) * _STEP), np.searchsorted(starts, bounds)
 
 
-def _word_codes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start offsets and 64-bit codes of the words in UTF-8 bytes."""
-    word = np.zeros(len(data) + 2, bool)
-    word[1:-1] = ~_SPACE[data]
-    edges = np.flatnonzero(word[1:] != word[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return starts, np.zeros(0, np.uint64)
-    # sum(code[byte i of word] * STEP**i): bytes weigh STEP**(offset mod BLOCK), and each
-    # word's sum is then shifted back to its own start.
-    where = np.arange(len(data)) & (_BLOCK - 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * _UP[where], out=sums[1:])
-    codes = (sums[ends] - sums[starts]) * _DOWN[starts & (_BLOCK - 1)]
-    return starts, mix(codes ^ (ends - starts).astype(np.uint64) * _STEP)
+def _runs(words: np.ndarray, width: int) -> np.ndarray:
+    """Codes of all runs of ``width`` words."""
+    n = len(words) - width + 1
+    run = np.full(n, width, np.uint64)
+    for j in range(width):
+        run = (run ^ words[j : j + n]) * _STEP
+        run ^= run >> _U(32)
+    return mix(run)
 
 
 def shingle_sets(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,18 +65,15 @@ def shingle_sets(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.cast(pa.large_string()).fill_null("")
     bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
     body = texts.buffers()[2]
-    data = np.frombuffer(body, np.uint8)[bounds[0] : bounds[-1]] if body is not None else np.zeros(0, np.uint8)
-    parts, counts = [], np.zeros(len(texts), np.int64)
-    for i in range(len(texts)):
-        _, words = _word_codes(data[bounds[i] - bounds[0] : bounds[i + 1] - bounds[0]])
-        if len(words):
-            width = min(k, len(words))
-            n = len(words) - width + 1
-            run = np.full(n, width, np.uint64)
-            for j in range(width):
-                run = (run ^ words[j : j + n]) * _STEP
-                run ^= run >> _U(32)
-            parts.append(np.unique(mix(run)))
-            counts[i] = len(parts[-1])
-    offsets = np.concatenate([[0], np.cumsum(counts)])
-    return (np.concatenate(parts) if parts else np.zeros(0, np.uint64)), offsets
+    data = np.frombuffer(body, np.uint8) if body is not None else np.zeros(0, np.uint8)
+    sets, i = [], 0
+    while i < len(texts):
+        # About a megabyte of text at a time, or one longer text.
+        stop = max(i + 1, int(np.searchsorted(bounds, bounds[i] + _CHUNK, "right")) - 1)
+        words, at = _word_codes(data[bounds[i] : bounds[stop]], bounds[i : stop + 1] - bounds[i])
+        runs = _runs(words, k) if len(words) >= k else words[:0]
+        for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
+            sets.append(np.unique(runs[a : b - k + 1] if b - a >= k else _runs(words[a:b], b - a) if b > a else words[:0]))
+        i = stop
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int64)
+    return np.concatenate([np.zeros(0, np.uint64), *sets]), offsets
