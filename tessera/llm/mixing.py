@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import WORD, save
@@ -46,11 +46,18 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     )
 
 
-def mix_sources(
+def _hash(id_col: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col(f"`{id_col}`")), 64 - HASH_BITS)
+
+
+def source_limits(
     df: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
     weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-) -> DataFrame:
-    """One row per input row: its id, ``size`` in words, ``source_size``, ``target`` and ``copies`` in the mix.
+) -> tuple[DataFrame, DataFrame]:
+    """Sizes of all rows (id, ``source``, ``size`` in words, ``hash``), and what the mix takes of each source.
+
+    A source's documents are taken ``__whole`` times, and those with a hash below
+    ``__limit`` once more.
 
     A target above a source's size takes every document once and some again.  A
     null source is a source of its own; null and empty texts have size 0; rows
@@ -62,7 +69,7 @@ def mix_sources(
         df.select(
             F.col(f"`{id_col}`"), F.col(f"`{source_col}`").alias("source"),
             F.coalesce(F.regexp_count(f"`{text_col}`", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col(f"`{id_col}`")), 64 - HASH_BITS).alias("hash"),
+            _hash(id_col).alias("hash"),
         ),
         "sizes",
     )
@@ -98,9 +105,27 @@ def mix_sources(
         )
     # The last part is one hash value: it is taken if that comes nearer to the target.
     limit = F.col("bucket") + (F.col("wanted") * 2 > F.col("last_words")).cast("long")
-    return _with_source(rows, state.withColumn("limit", limit)).select(
-        id_col, "size", "source_size", "target", (F.col("whole") + (F.col("hash") < F.col("limit")).cast("long")).alias("copies")
-    )
+    return rows, state.select("source", "source_size", "target", F.col("whole").alias("__whole"), limit.alias("__limit"))
+
+
+def _copies(hashed: Column | str = "hash") -> Column:
+    below = (F.col(hashed) if isinstance(hashed, str) else hashed) < F.col("__limit")
+    return F.col("__whole") + below.cast("long")
+
+
+def mix_sources(df: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
+    """One row per input row: its id, ``size``, ``source_size``, ``target`` and ``copies`` in the mix; see :func:`source_limits`."""
+    rows, limits = source_limits(df, id_col, **settings)
+    return _with_source(rows, limits).select(id_col, "size", "source_size", "target", _copies().alias("copies"))
+
+
+def take_mix(df: DataFrame, id_col: str = "doc_id", source_col: str = "source", **settings) -> DataFrame:
+    """The mix itself: the input's rows and columns, each row as often as the mix takes it."""
+    _, limits = source_limits(df, id_col, source_col, **settings)
+    named = limits.select(F.col("source").alias("__source"), "__whole", "__limit")
+    joined = df.join(named, F.col(f"`{source_col}`").eqNullSafe(F.col("__source")))
+    repeated = joined.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), _copies(_hash(id_col)).cast("int"))))
+    return repeated.select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def _with_source(rows: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:
