@@ -168,7 +168,6 @@ class Codec:
             if not state:
                 state["entries"] = pa.array(shared.value[0], pa.large_binary())
                 state["lengths"] = np.array([len(x) for x in shared.value[0]], np.int64)
-            lists = lists.fill_null([]) if lists.null_count else lists
             flat = lists.flatten()
             ends = np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths()))])
             sizes = np.concatenate([[0], np.cumsum(state["lengths"][np.asarray(flat)])])
@@ -177,7 +176,8 @@ class Codec:
             borders = pa.py_buffer(sizes[ends].astype(np.int32).tobytes())
             return pa.Array.from_buffers(pa.binary(), len(lists), [None, borders, body])
 
-        return joined(ids)
+        # With a built-in function in between, ids that come from encode() are computed once, not once for each use.
+        return joined(F.coalesce(ids, F.array().cast("array<int>")))
 
 
 def encode_documents(df: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
