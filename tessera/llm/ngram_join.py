@@ -25,7 +25,7 @@ from tessera.llm.shingles import mix, shingle_sets
 from tessera.sources.tables import read_table
 
 # Shingles are counted in this many cells, in slices of equal size.
-CELL_BITS, SLICES = 20, 64
+CELL_BITS, SLICES = 22, 64
 # Token orders that a pair must pass, and texts in a block.
 ORDERS, BLOCK = 3, 512
 
@@ -48,17 +48,18 @@ def _first(shingles: np.ndarray, order: int, levels: np.ndarray, percent: int) -
 
 def _measure(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Size and fingerprint of each text's set; at the end the task's shingle counts by cell."""
-    counts = np.zeros(1 << CELL_BITS, np.int64)
+    counts = np.zeros(1 << CELL_BITS, np.uint32)
     for batch in batches:
         shingles, at = shingle_sets(batch.column(1), words)
-        counts += np.bincount(_cells(shingles), minlength=len(counts))
+        np.add.at(counts, _cells(shingles), 1)
         sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles, seed))])[at] for seed in (1, 2)]
         yield pa.record_batch(
             [batch.column(0), pa.array(np.diff(at)), *[pa.array(np.diff(s).view(np.int64)) for s in sums],
              pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())],
             ["id", "n", "print1", "print2", "slice", "counts"],
         )
-    parts = [c.tobytes() for c in np.split(counts, SLICES)]
+    # The counts only order shingles, so a task's share of a cell may stop at 255.
+    parts = [c.tobytes() for c in np.split(np.minimum(counts, 255).astype(np.uint8), SLICES)]
     none = pa.nulls(SLICES, pa.int64())
     yield pa.record_batch([none, none, none, none, pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())],
                           ["id", "n", "print1", "print2", "slice", "counts"])
@@ -68,7 +69,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for k, part in zip(batch.column(0).to_pylist(), batch.column(1)):
-            sums[k] = sums.get(k, 0) + np.frombuffer(part.as_buffer(), np.int64)
+            sums[k] = sums.get(k, 0) + np.frombuffer(part.as_buffer(), np.uint8).astype(np.uint32)
     yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["slice", "counts"])
 
 
@@ -168,11 +169,31 @@ def _verify(batches: Iterator[pa.RecordBatch], words: int, percent: int, levels:
                 yield pa.record_batch([ids.take(pa.array(linked)), ids.take(pa.array(low[linked]))], ["a", "b"])
 
 
-def _blocks(members: DataFrame, key: Column) -> DataFrame:
+def _needed(n1: Column, n2: Column, percent: int) -> Column:
+    """First shingles that similar sets of these sizes share at least: what their remainders cannot make up for."""
+    return F.ceil((n1 + n2) * percent / (100 + percent)) - F.ceil(F.greatest(n1, n2) * percent / 100) + 1
+
+
+def _with_possible_partner(labelled: DataFrame, percent: int) -> DataFrame:
+    """Members of groups (``label``, ``id``) that share enough first shingles with the rest of their group.
+
+    The needed number falls with the difference in size, so the smallest and the
+    largest set of the group that could still be similar give a safe lower bound.
+    """
+    shared = labelled.withColumn("near", F.count("*").over(Window.partitionBy("token", "label"))).filter("near > 1")
+    members = shared.groupBy("label", "id", "n").count()
+    sizes = members.groupBy("label").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    n = F.col("n")
+    low, high = F.greatest("low", F.ceil(n * percent / 100)), F.least("high", F.floor(n * 100 / percent))
+    enough = F.col("count") >= F.least(_needed(n, low, percent), _needed(n, high, percent))
+    return save(join_hot(members, sizes, ["label"]).filter(enough).select("label", "id"), "group-members")
+
+
+def _blocks(members: DataFrame) -> DataFrame:
     """Tasks (``task``, ``id``) in which each two members of a group meet, with at most two blocks of texts each."""
     sizes = members.groupBy("label").count().filter("count > 1")
     parts = F.ceil(F.col("count") / BLOCK).cast("long")
-    own = join_hot(members, sizes, ["label"]).withColumn("own", F.pmod(F.xxhash64(F.lit("block"), key), parts))
+    own = join_hot(members, sizes, ["label"]).withColumn("own", F.pmod(F.xxhash64(F.lit("block"), "id"), parts))
     return own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).select(
         F.xxhash64("label", F.least("own", "other"), F.greatest("own", "other")).alias("task"), "id"
     )
@@ -194,8 +215,8 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     measured = save(docs.mapInArrow(lambda it: _measure(it, words), schema), "shingle-sets")
     cells = measured.filter("slice is not null").select("slice", "counts").repartition(SLICES, "slice").mapInArrow(_add_up, "slice int, counts binary")
     # A fixed amount of data, however many texts there are: one count for each cell.
-    counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(cells.collect(), key=lambda r: r.slice)])
-    levels = spark.sparkContext.broadcast(np.minimum(255, np.round(6 * np.log2(1 + counts))).astype(np.uint8))
+    counts = np.concatenate([np.frombuffer(r.counts, np.uint32) for r in sorted(cells.collect(), key=lambda r: r.slice)])
+    levels = spark.sparkContext.broadcast(np.minimum(255, np.round(6 * np.log2(1.0 + counts))).astype(np.uint8))
 
     sets = measured.filter("slice is null").drop("slice", "counts")
     same = ["n", "print1", "print2"]
@@ -219,8 +240,10 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     labels = save(join_hot(index, around, ["token"]).groupBy("id").agg(F.max("top.token").alias("token"), F.max("top").alias("top"))
                   .select("id", F.col("top.token").alias("label")), "labels")
 
+    labelled = save(join_hot(index, labels, ["id"]).select("token", "id", "n", "label"), "labelled-shingles")
+    members_to_compare = _with_possible_partner(labelled, percent)
+
     # Pairs that share first shingles across groups: those that share enough of them meet on their own.
-    labelled = join_hot(index, labels, ["id"]).select("token", "id", "n", "label")
     mixed = labelled.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high").select("token")
     left = save(join_hot(labelled, mixed, ["token"], "left_semi"), "mixed-shingles")
     a, b = left.alias("a"), left.alias("b")
@@ -229,9 +252,9 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.label") != F.col("b.label"))
                & (F.least(n1, n2) * 100 >= F.greatest(n1, n2) * percent))
         .groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"), n1.alias("n1"), n2.alias("n2")).count()
-        .filter(F.col("count") >= F.ceil((F.col("n1") + F.col("n2")) * percent / (100 + percent)) - F.ceil(F.greatest("n1", "n2") * percent / 100))
+        .filter(F.col("count") >= _needed(F.col("n1"), F.col("n2"), percent))
     )
-    tasks = _blocks(labels, F.col("id")).union(
+    tasks = _blocks(members_to_compare).union(
         pairs.select(F.xxhash64("a", "b").alias("task"), F.explode(F.array("a", "b")).alias("id"))
     )
     found = (
