@@ -86,8 +86,11 @@ def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int, levels:
                 seen.add(key)
                 parts.append(_first(own, 0, levels, percent))
                 owners.append(i)
-        rows = pa.array(np.repeat(owners, [len(p) for p in parts]).astype(np.int64))
-        yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)), batch.column(0).take(rows)], ["token", "id"])
+        rows = np.repeat(owners, [len(p) for p in parts]).astype(np.int64)
+        yield pa.record_batch(
+            [pa.array(np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)), batch.column(0).take(pa.array(rows)), pa.array(np.diff(at)[rows])],
+            ["token", "id", "n"],
+        )
 
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
@@ -174,13 +177,21 @@ def _needed(n1: Column, n2: Column, percent: int) -> Column:
     return F.ceil((n1 + n2) * percent / (100 + percent)) - F.ceil(F.greatest(n1, n2) * percent / 100) + 1
 
 
+def _with_similar_size(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """Rows that have another one with the same keys whose set is not too small or too large to be similar."""
+    by_size = Window.partitionBy(*keys).orderBy("n", "id")
+    smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
+    near = F.coalesce(smaller * 100 >= F.col("n") * percent, F.lit(False)) | F.coalesce(F.col("n") * 100 >= larger * percent, F.lit(False))
+    return rows.withColumn("near", near).filter("near").drop("near")
+
+
 def _with_possible_partner(labelled: DataFrame, percent: int) -> DataFrame:
     """Members of groups (``label``, ``id``) that share enough first shingles with the rest of their group.
 
     The needed number falls with the difference in size, so the smallest and the
     largest set of the group that could still be similar give a safe lower bound.
     """
-    shared = labelled.withColumn("near", F.count("*").over(Window.partitionBy("token", "label"))).filter("near > 1")
+    shared = _with_similar_size(labelled, ["token", "label"], percent)
     members = shared.groupBy("label", "id", "n").count()
     sizes = members.groupBy("label").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     n = F.col("n")
@@ -225,14 +236,12 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .select("id", "n", "first").union(sets.filter("n = 0").select("id", "n", "id")),
         "set-members",
     )
-    by_token = Window.partitionBy("token").orderBy("id")
-    rows = docs.mapInArrow(lambda it: _index(it, words, percent, levels.value), "token long, id long")
-    shared = rows.filter("id is not null").withColumn("near", F.coalesce(F.lag("id").over(by_token), F.lead("id").over(by_token))).filter("near is not null")
-    index = (
-        shared.join(members, "id").select("token", F.col("first").alias("id"), "n").distinct()
-        .withColumn("texts", F.count("*").over(Window.partitionBy("token"))).filter("texts > 1")
+    rows = docs.mapInArrow(lambda it: _index(it, words, percent, levels.value), "token long, id long, n long")
+    shared = _with_similar_size(rows.filter("id is not null"), ["token"], percent)
+    distinct = shared.join(members.select("id", "n", "first"), ["id", "n"]).select("token", F.col("first").alias("id"), "n").distinct()
+    index = save(
+        _with_similar_size(distinct, ["token"], percent).withColumn("texts", F.count("*").over(Window.partitionBy("token"))), "shared-shingles"
     )
-    index = save(index, "shared-shingles")
 
     # The commonest first shingle of a text, then the commonest of its neighbours, names its group.
     own = index.groupBy("id").agg(F.max(F.struct("texts", "token")).alias("top"))
@@ -257,8 +266,10 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     tasks = _blocks(members_to_compare).union(
         pairs.select(F.xxhash64("a", "b").alias("task"), F.explode(F.array("a", "b")).alias("id"))
     )
+    tasks = save(tasks, "comparisons")
+    needed = docs.join(save(tasks.select("id").distinct(), "compared"), "id", "left_semi")
     found = (
-        save(tasks, "comparisons").join(docs, "id").select("task", "id", "text")
+        tasks.join(needed, "id").select("task", "id", "text")
         .repartition("task").sortWithinPartitions("task")
         .mapInArrow(lambda it: _verify(it, words, percent, levels.value), "a long, b long")
     )
