@@ -226,8 +226,10 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     measured = save(docs.mapInArrow(lambda it: _measure(it, words), schema), "shingle-sets")
     cells = measured.filter("slice is not null").select("slice", "counts").repartition(SLICES, "slice").mapInArrow(_add_up, "slice int, counts binary")
     # A fixed amount of data, however many texts there are: one count for each cell.
-    counts = np.concatenate([np.frombuffer(r.counts, np.uint32) for r in sorted(cells.collect(), key=lambda r: r.slice)])
-    levels = spark.sparkContext.broadcast(np.minimum(255, np.round(6 * np.log2(1.0 + counts))).astype(np.uint8))
+    counts = np.zeros((SLICES, (1 << CELL_BITS) // SLICES), np.uint32)
+    for r in cells.collect():
+        counts[r.slice] = np.frombuffer(r.counts, np.uint32)
+    levels = spark.sparkContext.broadcast(np.minimum(255, np.round(6 * np.log2(1.0 + counts.ravel()))).astype(np.uint8))
 
     sets = measured.filter("slice is null").drop("slice", "counts")
     same = ["n", "print1", "print2"]
