@@ -483,7 +483,7 @@ def select_parser(spark: SparkSession, root: str) -> DataFrame:
         "file_id",
         _field_count(F.col("line"), ",", True).alias("h_csv"),
         _field_count(F.col("line"), "\t", True).alias("h_tsv"),
-        _field_count(F.col("line"), "~", False).alias("h_abc"),
+        _field_count(F.col("line"), "~", True).alias("h_abc"),
     )
     side, _ = bounded_broadcast(firsts)
     body = lines.filter(F.trim(F.col("line")) != "").join(side, "file_id", "left")
@@ -495,7 +495,7 @@ def select_parser(spark: SparkSession, root: str) -> DataFrame:
         "xml": rec.is_xml_element(l),
         "key_values": rec.is_key_values(l),
         "log": rec.parse_log(l)["parsed"],
-        "header_records": (_field_count(l, "~", False) >= 2) & (_field_count(l, "~", False) == F.col("h_abc")),
+        "header_records": (_field_count(l, "~", True) >= 2) & (_field_count(l, "~", True) == F.col("h_abc")),
     }
     agg = body.groupBy("file_id").agg(
         *[F.avg(F.coalesce(ok[p], F.lit(False)).cast("double")).alias(p) for p in PARSERS]

@@ -231,10 +231,10 @@ WITH stats(column_name, filled, distinct_values) AS (
   UNION ALL SELECT 'day_of_week', count(day_of_week), count(DISTINCT day_of_week) FROM sensor_readings
   UNION ALL SELECT 'holiday', count(holiday), count(DISTINCT holiday) FROM sensor_readings
   UNION ALL SELECT 'event', count(event), count(DISTINCT event) FROM sensor_readings
-  UNION ALL SELECT 'temperature', count(temperature), count(DISTINCT CAST(temperature AS VARCHAR)) FROM sensor_readings
+  UNION ALL SELECT 'temperature', count(temperature), count(DISTINCT temperature) FROM sensor_readings
   UNION ALL SELECT 'humidity', count(humidity), count(DISTINCT humidity) FROM sensor_readings
   UNION ALL SELECT 'road_incidents', count(road_incidents), count(DISTINCT road_incidents) FROM sensor_readings
-  UNION ALL SELECT 'public_transport_delay', count(public_transport_delay), count(DISTINCT CAST(public_transport_delay AS VARCHAR)) FROM sensor_readings
+  UNION ALL SELECT 'public_transport_delay', count(public_transport_delay), count(DISTINCT public_transport_delay) FROM sensor_readings
   UNION ALL SELECT 'bike_availability', count(bike_availability), count(DISTINCT bike_availability) FROM sensor_readings
   UNION ALL SELECT 'pedestrian_incidents', count(pedestrian_incidents), count(DISTINCT pedestrian_incidents) FROM sensor_readings
   UNION ALL SELECT 'note', count(note), count(DISTINCT note) FROM sensor_readings

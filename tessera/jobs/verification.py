@@ -242,18 +242,21 @@ REPORT_SCHEMA = (
 )
 
 
+REPORT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def append_reports(spark: SparkSession, reports: DataFrame, folder: str) -> DataFrame:
     """Append reports whose run_id is not yet in the folder; return the folder's contents.
 
     The anti-join against what is already written makes a repeated append a no-op.
     """
     if any(not n.startswith(("_", ".")) for n in list_names(spark, folder)):
-        done = spark.read.schema(REPORT_SCHEMA).json(folder).select("run_id")
+        done = spark.read.schema(REPORT_SCHEMA).options(**REPORT_OPTIONS).json(folder).select("run_id")
         fresh = reports.join(done, "run_id", "left_anti")
     else:
         fresh = reports
-    fresh.write.mode("append").json(folder)
-    return spark.read.schema(REPORT_SCHEMA).json(folder)
+    fresh.write.mode("append").options(**REPORT_OPTIONS).json(folder)
+    return spark.read.schema(REPORT_SCHEMA).options(**REPORT_OPTIONS).json(folder)
 
 
 def write_run_report(spark: SparkSession, root: str) -> DataFrame:

@@ -56,7 +56,8 @@ def costs(values: Sequence[float], following: Sequence[float], after: Sequence[f
 
 
 def _tie(x: float) -> float:
-    return 1e-9 * max(1.0, abs(x))
+    """Rounding error of summed differences of values around ``x``."""
+    return 256 * math.ulp(max(1.0, abs(x)))
 
 
 def runs_from(cost: list[float], ext: list[float], m: int, start: int) -> tuple[list[tuple[int, int]], int]:

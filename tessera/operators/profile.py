@@ -57,11 +57,16 @@ def flat_columns(df: DataFrame, prefix: str = "", dtype: DataType | None = None)
     return out
 
 
+def one_zero(c: Column, dt: DataType) -> Column:
+    """The column with -0.0 as 0.0, which are one value."""
+    return c + F.lit(0.0).cast(dt) if isinstance(dt, (DoubleType, FloatType)) else c
+
+
 def _cell_text(name: str, dt: DataType) -> Column:
     c = col_ref(name)
     if isinstance(dt, (ArrayType, MapType, StructType)):
         return F.to_json(c)
-    return c.cast("string")
+    return one_zero(c, dt).cast("string")
 
 
 def column_stats(df: DataFrame, columns: Sequence[tuple[str, DataType]] | None = None) -> DataFrame:
@@ -326,7 +331,7 @@ def column_stats_nan_as_value(df: DataFrame, fields) -> DataFrame:
     """Exact distinct non-null counts where NaN counts as one value."""
     cells = df.select(
         F.explode(
-            F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").cast("string").alias("value")) for f in fields])
+            F.array(*[F.struct(F.lit(f.name).alias("column_name"), one_zero(F.col(f"`{f.name}`"), f.dataType).cast("string").alias("value")) for f in fields])
         ).alias("c")
     ).select("c.*")
     return (

@@ -43,7 +43,7 @@ SEPARATORS = [",", "\t", "~", "|", ";", ":"]
 
 def strip_cr(raw: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(raw, "\r$", "")
+    return F.regexp_replace(raw, r"\r\z", "")
 
 
 def strip_ws(raw: Column) -> Column:
@@ -63,10 +63,21 @@ def lines_of(files: DataFrame, lines: DataFrame, extensions: Sequence[str]) -> D
     return distinct_lines(lines.join(side, "file_id"))
 
 
+def split_outside_quotes(line: Column, sep: str) -> Column:
+    """Split on ``sep`` where an even number of double quotes follows; fields stay as written.
+
+    The line is cut at its quotes, separators in the pieces outside quotes become
+    a mark, and the joined pieces are cut at the mark: linear in the line's length.
+    """
+    mark = "\uffff"  # never a character of a text
+    from_end = F.reverse(F.split(line, '"', -1))
+    marked = F.transform(from_end, lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(sep), F.lit(mark))).otherwise(p))
+    return F.split(F.array_join(F.reverse(marked), '"'), mark, -1)
+
+
 def split_quoted(line: Column, sep: str) -> Column:
     """Split on ``sep`` outside double quotes; unquote fields, undouble quotes, empty to null."""
-    sep_re = "\\t" if sep == "\t" else "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep
-    parts = F.split(line, f'{sep_re}(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    parts = split_outside_quotes(line, sep)
     return F.transform(
         parts,
         lambda p: F.when(p == "", F.lit(None)).otherwise(
@@ -123,18 +134,19 @@ def parse_key_values(line: Column) -> Column:
 
 
 def parse_log(line: Column) -> Column:
-    """Struct (ts, level, source, message, parsed) of a trimmed log line."""
+    """Struct (ts, level, source, message, parsed) of a trimmed log line; an impossible time is not parsed."""
     t = strip_ws(line)
-    ok = t.rlike(LOG_PATTERN)
+    fits = t.rlike(LOG_PATTERN)
 
     def g(i: int) -> Column:
         return F.regexp_extract(t, LOG_PATTERN, i)
 
     seconds = g(6).cast("int") + g(7).cast("int") / F.lit(1000.0)
-    ts = F.make_timestamp(
+    ts = F.try_make_timestamp(
         g(1).cast("int"), g(2).cast("int"), g(3).cast("int"), g(4).cast("int"), g(5).cast("int"),
         seconds.cast("decimal(8,3)"), F.lit("UTC"),
     )
+    ok = F.when(fits, ts.isNotNull()).otherwise(F.lit(False))
     return F.struct(
         F.when(ok, ts).alias("ts"),
         F.when(ok, g(8)).alias("level"),

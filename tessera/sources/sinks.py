@@ -16,6 +16,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "quote": '"',
     "nanValue": "NaN",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
 }
 
@@ -43,10 +45,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _split_fields(line, sep: str, quoted: bool):
-    sep_re = "\\" + sep if sep in "|.^$*+?()[]{}\\~" else sep
     if quoted:
-        return F.split(line, f'{sep_re}(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
-    return F.split(line, sep_re, -1)
+        return rec.split_outside_quotes(line, sep)
+    return F.split(line, "\\" + sep if sep in "|.^$*+?()[]{}\\~" else sep, -1)
 
 
 def patch_lines(lines: DataFrame, changes: DataFrame, sep: str = "~", quoted: bool = False) -> DataFrame:

@@ -49,3 +49,8 @@ def test_cut_is_independent_of_partition_count(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     # Every value sits in exactly one run of its own band, and runs have two or three members.
     assert a.filter((F.col("group_size") < 2) | (F.col("group_size") > 3)).count() == 0
+
+
+def test_runs_do_not_depend_on_magnitude():
+    values = [10.0, 11.0, 12.0, 20.0, 21.0]
+    assert best_runs([v + 1e10 for v in values]) == best_runs(values) == [3, 2]

@@ -119,3 +119,17 @@ def test_sqlite_files_read_back_exactly(spark, tmp_path):
     assert [r.error for r in by_file["zero.sqlite"]] == ["empty file"]
     assert by_file["broken.sqlite"][0].error.startswith("sqlite error")
     assert [(r.status, r.record) for r in by_file["gone.sqlite"]] == [("missing", None)]
+
+
+def test_quoted_split_is_linear_and_respects_quotes(spark):
+    # Made-up lines: many quoted fields, a quoted separator, an unclosed quote, two carriage returns, an impossible date.
+    long = ",".join(['"a,b"'] * 100_000)
+    df = spark.createDataFrame([(long,), ('x~"y~z"~',), ("a\r\r",), ("2026-13-45 10:00:00,000 INFO [s] m",), ("2026-01-05 10:00:60,500 INFO [s] m",)], "line string")
+    rows = df.select(
+        F.size(rec.split_quoted(F.col("line"), ",")).alias("n"), rec.split_quoted(F.col("line"), "~").alias("f"),
+        rec.strip_cr(F.col("line")).alias("cr"), rec.parse_log(F.col("line"))["parsed"].alias("parsed"),
+    ).collect()
+    assert rows[0].n == 100_000
+    assert rows[1].f == ["x", "y~z", None]
+    assert rows[2].cr == "a\r"
+    assert not any(r.parsed for r in rows)
