@@ -11,7 +11,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.common import bounded_broadcast
 from tessera.operators.profile import clean_name_expr
 from tessera.sources import records as rec
 from tessera.session import path_exists, qualified_path
@@ -397,8 +396,7 @@ def log_rows(lines: DataFrame) -> DataFrame:
 def clean_column_names(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned header names of CSV and TSV files, unique within each file."""
     files = _files(spark, root).filter(F.lower("ext").isin("csv", "tsv")).select("file_id", F.lower("ext").alias("ext"))
-    side, _ = bounded_broadcast(files)
-    headers = _lines(spark, root).filter(F.col("line_no") == 1).dropDuplicates(["file_id", "line_no"]).join(side, "file_id")
+    headers = _lines(spark, root).filter(F.col("line_no") == 1).dropDuplicates(["file_id", "line_no"]).join(files, "file_id")
     names = headers.select(
         "file_id",
         F.posexplode(
@@ -485,8 +483,7 @@ def select_parser(spark: SparkSession, root: str) -> DataFrame:
         _field_count(F.col("line"), "\t", True).alias("h_tsv"),
         _field_count(F.col("line"), "~", True).alias("h_abc"),
     )
-    side, _ = bounded_broadcast(firsts)
-    body = lines.filter(F.trim(F.col("line")) != "").join(side, "file_id", "left")
+    body = lines.filter(F.trim(F.col("line")) != "").join(firsts, "file_id", "left")
     l = F.col("line")
     ok = {
         "csv": (_field_count(l, ",", True) >= 2) & (_field_count(l, ",", True) == F.col("h_csv")),
@@ -516,8 +513,7 @@ def separator_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Per file: line-end counts in the raw text against parsed rows, within a tolerance."""
     files = _files(spark, root).select("file_id", F.lower("ext").alias("ext"))
     ctx = F.create_map(*[x for k, v in CONTEXTS.items() for x in (F.lit(k), F.lit(v))])
-    side, _ = bounded_broadcast(files)
-    lines = rec.distinct_lines(_lines(spark, root)).join(side, "file_id", "left")
+    lines = rec.distinct_lines(_lines(spark, root)).join(files, "file_id", "left")
     lines = lines.withColumn("context", F.coalesce(F.element_at(ctx, F.col("ext")), F.lit("other")))
     blank = F.trim(F.regexp_replace("raw", r"[\r\n]", "")) == ""
     agg = lines.groupBy("file_id", "context", "ext").agg(

@@ -7,15 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.density import gamma_column, gamma_for
+from tessera.functions.density import gamma_column
 from tessera.functions.hashing import draws, keyed_hash
 from tessera.jobs import files as fj
 from tessera.jobs.marking import _domain_from_values
 from tessera.operators import domains as dom
 from tessera.operators import profile as prof
 from tessera.operators import selection as sel
-from tessera.operators.common import bounded_broadcast
-from tessera.operators.detect import decode_signature, detect_votes, verify_signature
+from tessera.operators.detect import decode_signature, detect_votes, usable_hits, verify_signature
 from tessera.operators.embed import embed, signature_char
 from tessera.plans.plan import DEFAULT_KEY, DEFAULT_SIGNATURE, MarkPlan, save_plan
 from tessera.session import new_output_dir
@@ -24,6 +23,12 @@ from tessera.sources.sinks import patch_lines, write_lines
 from tessera.sources.tables import read_table
 
 DELTA = 0.01
+# Usable hits that a signature bit should get, and the least share of a carrier's hits that can be used.
+HITS_PER_BIT, CARRIER_MIN_USABLE = 10, 0.5
+REPORT = (
+    "dataset string, rows bigint, verdict string, carriers array<string>, gamma bigint, "
+    "bits_total int, bits_matched int, passed boolean"
+)
 
 
 def _dataset_of_file(files: DataFrame) -> DataFrame:
@@ -84,8 +89,7 @@ def ingest_text_files(spark: SparkSession, root: str) -> DataFrame:
     files = read_table(spark, root, "dataset_files")
     lines = read_table(spark, root, "raw_records")
     parsed = parsed_records(files, lines)
-    side, _ = bounded_broadcast(_dataset_of_file(files))
-    tagged = parsed.join(side, "file_id")
+    tagged = parsed.join(_dataset_of_file(files), "file_id")
     folder = new_output_dir(spark, "ingest")
     tagged.filter("ok").drop("ok").write.mode("overwrite").partitionBy("dataset").parquet(os.path.join(folder, "records"))
     tagged.filter(~F.col("ok")).drop("ok").write.mode("overwrite").parquet(os.path.join(folder, "quarantine"))
@@ -109,51 +113,68 @@ def flat_dataset(records: DataFrame) -> DataFrame:
     return prof.coerce_numeric(prof.clean_column_names(flat))
 
 
-def mark_dataset_end_to_end(spark: SparkSession, root: str, key: str = DEFAULT_KEY) -> DataFrame:
-    """Scan the largest hosted CSV data set, profile and admit it, mark it and check detection.
+def mark_dataset_end_to_end(
+    spark: SparkSession, root: str, key: str = DEFAULT_KEY, dataset: str | None = None
+) -> DataFrame:
+    """Scan one hosted CSV data set, profile and admit it, mark it and check detection.
 
-    The line number is the declared locator (unique within the file); carriers
-    are chosen from the profile; gamma follows the table size.  Marked table,
-    domain and plan are written; the result is a one-row report.
+    Without ``dataset`` the one with most lines is taken.  The line number is the
+    locator (unique within the file).  Carriers are numbers that identify no row and
+    mostly have a neighbour to move to.  Gamma leaves each signature bit about
+    ``HITS_PER_BIT`` usable hits; a table too small for that carries only the first
+    bits of the signature, ``bits_total`` of them.  Typed table, marked table, domain
+    and plan are written; the result is a one-row report.
     """
     files = read_table(spark, root, "dataset_files")
     counts = read_table(spark, root, "raw_records").groupBy("file_id").agg(F.count_distinct("line_no").alias("n"))
-    catalogue = (
-        fj.catalog(files).filter(F.col("format") == "csv").join(counts, "file_id")
-        .orderBy(F.desc("n"), "dataset").limit(1).collect()
-    )
-    if not catalogue:
-        return spark.createDataFrame([], "dataset string, rows bigint, verdict string, carriers array<string>, gamma bigint, bits_matched int, passed boolean")
-    chosen = catalogue[0]
+    catalogue = fj.catalog(files).filter(F.col("format") == "csv").join(counts, "file_id")
+    if dataset is not None:
+        catalogue = catalogue.filter(F.col("dataset") == dataset)
+    chosen = catalogue.orderBy(F.desc("n"), "dataset").first()
+    if chosen is None:
+        return spark.createDataFrame([], REPORT)
+    folder = new_output_dir(spark, "end-to-end")
     lines = rec.distinct_lines(read_table(spark, root, "raw_records").filter(F.col("file_id") == chosen.file_id))
     records = rec.header_records(lines, lambda c: rec.split_quoted(c, ","))
-    table = flat_dataset(records).drop("file_id")
-    table = prof.drop_sparse_columns(table)
+    prof.drop_sparse_columns(flat_dataset(records).drop("file_id")).write.parquet(os.path.join(folder, "typed"))
+    table = spark.read.parquet(os.path.join(folder, "typed"))
     gate = prof.admission_gate(table, chosen.dataset).first()
-    folder = new_output_dir(spark, f"end-to-end-{chosen.dataset}")
-    if gate.verdict == "reject":
-        return spark.createDataFrame(
-            [(chosen.dataset, gate.rows, gate.verdict, [], None, None, False)],
-            "dataset string, rows bigint, verdict string, carriers array<string>, gamma bigint, bits_matched int, passed boolean",
-        )
-    carriers = [r.column_name for r in sel.choose_carriers(table, locators=["line_no"]).collect()]
-    numeric = set(dom.numeric_columns(table))
-    carriers = [c for c in carriers if c in numeric]
-    gamma = gamma_for(gate.rows, 1)
-    plan = MarkPlan(locators=("line_no",), carriers=tuple(carriers), gamma=gamma, signature=DEFAULT_SIGNATURE, delta=DELTA)
-    domain = dom.save_domain(dom.build_domain(table, plan.carriers, plan.delta), os.path.join(folder, "domain"))
-    marked = embed(table, plan, key, domain)
-    marked.write.mode("overwrite").parquet(os.path.join(folder, "marked"))
-    marked = spark.read.parquet(os.path.join(folder, "marked"))
+
+    numeric = set(dom.numeric_columns(table)) - {"line_no"}
+    numeric -= set(sel.key_columns(table, sorted(numeric)))
+    carriers = [r.column_name for r in sel.choose_carriers(table, locators=["line_no"]).collect() if r.column_name in numeric]
+    plan = domain = None
+    if gate.verdict != "reject" and carriers:
+        domain = dom.save_domain(dom.build_domain(table, carriers, DELTA), os.path.join(folder, "domain"))
+        plan = _plan_with_room(table, carriers, key, domain)
+    if plan is None:
+        return spark.createDataFrame([(chosen.dataset, gate.rows, gate.verdict, [], None, 0, 0, False)], REPORT)
+    embed(table, plan, key, domain).write.parquet(os.path.join(folder, "marked"))
     save_plan(spark, plan, os.path.join(folder, "plan"))
+    marked = spark.read.parquet(os.path.join(folder, "marked"))
     decoded = decode_signature(detect_votes(marked, plan, key, domain), plan)
-    verdict = verify_signature(decoded, plan.signature, 0.9).first()
+    found = verify_signature(decoded, plan.signature, 0.9).first()
     return spark.createDataFrame(
-        [(chosen.dataset, gate.rows, gate.verdict, list(plan.carriers), gamma, verdict.bits_matched, verdict.passed)],
-        "dataset string, rows bigint, verdict string, carriers array<string>, gamma bigint, bits_matched int, passed boolean",
+        [(chosen.dataset, gate.rows, gate.verdict, list(plan.carriers), plan.gamma, plan.n_bits, found.bits_matched, found.passed)],
+        REPORT,
     )
 
 
+def _plan_with_room(table: DataFrame, carriers: list[str], key: str, domain: DataFrame) -> MarkPlan | None:
+    """A plan whose every bit gets enough usable hits; none if the table has no room for a single bit."""
+    every_row = MarkPlan(locators=("line_no",), carriers=tuple(carriers), gamma=1, delta=DELTA)
+    room = {r.carrier: r.usable / r.hits for r in usable_hits(table, every_row, key, domain).collect()}
+    kept = tuple(c for c in carriers if room.get(c, 0) >= CARRIER_MIN_USABLE)
+    if not kept:
+        return None
+    usable = table.count() * sum(room[c] for c in kept) / len(kept)
+    bits = min(len(DEFAULT_SIGNATURE), int(usable // HITS_PER_BIT))
+    if not bits:
+        return None
+    gamma = max(1, int(usable // (bits * HITS_PER_BIT)))
+    return MarkPlan(locators=("line_no",), carriers=kept, gamma=gamma, signature=DEFAULT_SIGNATURE[:bits], delta=DELTA)
+
+
 def mark_raw_csv_files(spark: SparkSession, root: str, key: str = DEFAULT_KEY, signature: str = DEFAULT_SIGNATURE) -> DataFrame:
     """Mark every hosted CSV file in place and return its patched lines.
 
@@ -175,12 +196,11 @@ def mark_raw_csv_files(spark: SparkSession, root: str, key: str = DEFAULT_KEY, s
     per_file = carriers.groupBy("file_id").agg(F.sort_array(F.collect_list("field")).alias("carriers"))
     rows = records.groupBy("file_id").agg(F.count("*").alias("rows"))
     plans = per_file.join(rows, "file_id").withColumn("gamma", gamma_column(F.col("rows"), F.lit(1)))
-    plans_side, _ = bounded_broadcast(plans)
     text = F.concat(F.col("file_id").cast("string"), F.lit(":"), F.col("line_no").cast("string"))
     r0, r1, r2 = draws(key, text, 0)
     hits = (
         records.select("file_id", "line_no")
-        .join(plans_side, "file_id")
+        .join(plans, "file_id")
         .filter(F.pmod(r0, F.col("gamma")) == 0)
         .select(
             "file_id",

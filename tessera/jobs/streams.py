@@ -11,11 +11,10 @@ from tessera.jobs.files import log_rows
 from tessera.jobs.marking import READING_KEY, reading_plan, readings_domain
 from tessera.jobs.marking import change_log as cell_changes
 from tessera.operators import rules as V
-from tessera.operators.common import bounded_broadcast
 from tessera.operators.embed import embed
 from tessera.plans.plan import DEFAULT_KEY
 from tessera.session import new_output_dir
-from tessera.streaming.stateful import run_batches, stream_table, upsert_stream, write_batch
+from tessera.streaming.stateful import KeyedTable, run_batches, stream_table, upsert_stream, write_batch
 
 
 def _path(root: str, name: str) -> str:
@@ -50,33 +49,43 @@ def stream_quarantine_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Arriving profiles validated once each: valid rows to a clean table, the rest to quarantine."""
     rules = V.load_rules(spark.read.parquet(_path(root, "field_rules")), "user_profile")
     folder = new_output_dir(spark, "profiles-stream")
-    stream = stream_table(spark, _path(root, "user_profiles")).dropDuplicates(["id"])
+    clean = KeyedTable(os.path.join(folder, "clean"), "id", "signup_at")
+    quarantine = KeyedTable(os.path.join(folder, "quarantine"), "id", "signup_at")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = V.with_violations(batch, rules, "violations")
         errors = F.array_sort(F.array_distinct(F.transform("violations", lambda e: e["field"])))
         out = checked.select("*", (F.size("violations") == 0).alias("valid"), errors.alias("error_fields"))
-        out = out.drop("violations")
-        write_batch(out.filter("valid"), os.path.join(folder, "clean"), batch_id)
-        write_batch(out.filter(~F.col("valid")), os.path.join(folder, "quarantine"), batch_id)
+        out = out.drop("violations").persist()
+        clean.merge(out.filter("valid"), batch_id)
+        quarantine.merge(out.filter(~F.col("valid")), batch_id)
+        out.unpersist()
 
-    run_batches(stream, handle, os.path.join(folder, "checkpoint"))
-    clean = spark.read.parquet(os.path.join(folder, "clean"))
-    quarantined = spark.read.parquet(os.path.join(folder, "quarantine"))
-    return clean.unionByName(quarantined).select("id", "valid", "error_fields")
+    run_batches(stream_table(spark, _path(root, "user_profiles")), handle, os.path.join(folder, "checkpoint"))
+    result = spark.createDataFrame([], "id bigint, valid boolean, error_fields array<string>")
+    for table in (clean, quarantine):
+        if (rows := table.current(spark)) is not None:
+            result = result.unionByName(rows.select(*result.columns))
+    return result
 
 
 def stream_parse_log_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Log lines parsed as they arrive, one row per file line despite re-deliveries."""
+    """Log lines parsed as they arrive, one row per file line despite re-deliveries.
+
+    Lines that do not parse are also kept apart, in a table of their own.
+    """
     folder = new_output_dir(spark, "log-stream")
     files = spark.read.parquet(_path(root, "dataset_files")).filter(F.lower("ext") == "log").select("file_id")
-    side, _ = bounded_broadcast(files)
-    stream = stream_table(spark, _path(root, "raw_records")).dropDuplicates(["file_id", "line_no"]).join(side, "file_id")
+    lines = spark.read.parquet(_path(root, "raw_records"))
+    rows = KeyedTable(os.path.join(folder, "rows"), ["file_id", "line_no"], "line_no")
+    rejects = KeyedTable(os.path.join(folder, "rejects"), ["file_id", "line_no"], "line_no")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = log_rows(batch)
-        write_batch(parsed, os.path.join(folder, "rows"), batch_id)
-        write_batch(parsed.filter(~F.col("parsed")), os.path.join(folder, "rejects"), batch_id)
-
-    run_batches(stream, handle, os.path.join(folder, "checkpoint"))
-    return spark.read.parquet(os.path.join(folder, "rows")).drop("batch")
+        parsed = log_rows(batch.join(files, "file_id", "left_semi")).persist()
+        rows.merge(parsed, batch_id)
+        rejects.merge(parsed.filter(~F.col("parsed")), batch_id)
+        parsed.unpersist()
+
+    run_batches(stream_table(spark, _path(root, "raw_records")), handle, os.path.join(folder, "checkpoint"))
+    result = rows.current(spark)
+    return log_rows(lines.limit(0)) if result is None else result

@@ -1,4 +1,4 @@
-"""Small helpers shared by operators: column types, null tests, bounded broadcasts."""
+"""Small helpers shared by operators: column types, null tests, latest rows."""
 
 from __future__ import annotations
 
@@ -8,9 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType, StructType
 
-# Largest row count of a lookup table that is sent whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def column_type(df: DataFrame, name: str) -> DataType:
     """Type of a top-level or dotted struct field."""
@@ -62,15 +59,3 @@ def latest_by(df: DataFrame, key: Sequence[str] | str, order: str) -> DataFrame:
         .select(*keys, *[F.col("__latest").getField(c).alias(c) for c in others])
         .select(*df.columns)
     )
-
-
-def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Broadcast ``small`` only when a count proves it is under ``limit`` rows.
-
-    Returns the side to join and whether it was broadcast.  Above the limit the
-    join stays a shuffle join, and adaptive execution splits skewed keys.
-    """
-    n = small.count()
-    if n <= limit:
-        return F.broadcast(small), True
-    return small, False

@@ -15,19 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import keyed_hash
-from tessera.operators.common import BROADCAST_ROW_LIMIT, bounded_broadcast
 from tessera.operators.embed import hit_cells, signature_char
 from tessera.plans.plan import MarkPlan
 
 
-def _hits_with_groups(suspect: DataFrame, plan: MarkPlan, key: str, domain: DataFrame, broadcast_limit: int):
-    cells = hit_cells(suspect, plan, key)
+def _hits_with_groups(suspect: DataFrame, plan: MarkPlan, key: str, domain: DataFrame) -> DataFrame:
+    """Hits whose value has a group of two or more; no other hit can vote."""
+    cells = hit_cells(suspect, plan, key).filter(F.col("value").isNotNull())
     groups = domain.select(
         F.col("column_name").alias("__gc"), F.col("value").alias("__gv"), "members", "group_size"
-    )
-    side, _ = bounded_broadcast(groups, broadcast_limit) if broadcast_limit > 0 else (groups, False)
+    ).filter("group_size >= 2")
     joined = cells.join(
-        side, (cells["carrier"] == side["__gc"]) & (cells["value"] == side["__gv"]), "left"
+        groups, (cells["carrier"] == groups["__gc"]) & (cells["value"] == groups["__gv"])
     ).drop("__gc", "__gv")
     size = F.col("group_size")
     h0 = keyed_hash(key, F.col("x"), "0")
@@ -35,20 +34,24 @@ def _hits_with_groups(suspect: DataFrame, plan: MarkPlan, key: str, domain: Data
     return (
         joined.withColumn("s0", F.element_at("members", (F.pmod(h0, size) + 1).cast("int")))
         .withColumn("s1", F.element_at("members", (F.pmod(h1, size) + 1).cast("int")))
-        .withColumn("usable", F.col("members").isNotNull() & (size >= 2))
     )
 
 
-def detect_votes(
-    suspect: DataFrame,
-    plan: MarkPlan,
-    key: str,
-    domain: DataFrame,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+def usable_hits(df: DataFrame, plan: MarkPlan, key: str, domain: DataFrame) -> DataFrame:
+    """``(carrier, hits, usable)``: hits per carrier, and those whose value has another to move to."""
+    groups = domain.filter("group_size >= 2").select(F.col("column_name").alias("carrier"), "value", F.lit(True).alias("moves"))
+    counts = hit_cells(df, plan, key).groupBy("carrier", "value").agg(F.count("*").alias("n"))
+    return (
+        counts.join(groups, ["carrier", "value"], "left")
+        .groupBy("carrier")
+        .agg(F.sum("n").alias("hits"), F.coalesce(F.sum(F.when(F.col("moves"), F.col("n"))), F.lit(0)).alias("usable"))
+    )
+
+
+def detect_votes(suspect: DataFrame, plan: MarkPlan, key: str, domain: DataFrame) -> DataFrame:
     """``(bit_pos, votes0, votes1, confirmations)``, one row per bit, zeros when nothing voted."""
-    hits = _hits_with_groups(suspect, plan, key, domain, broadcast_limit)
-    differ = F.col("usable") & (F.col("s0") != F.col("s1"))
+    hits = _hits_with_groups(suspect, plan, key, domain)
+    differ = F.col("s0") != F.col("s1")
     expected_slot = F.when(signature_char(plan.signature, F.col("bit_pos")) == "1", F.col("s1")).otherwise(F.col("s0"))
     scored = hits.select(
         "locator_position",
@@ -56,7 +59,7 @@ def detect_votes(
         "bit_pos",
         (differ & (F.col("value") == F.col("s0"))).alias("v0"),
         (differ & (F.col("value") == F.col("s1"))).alias("v1"),
-        (F.col("usable") & (F.col("value") == expected_slot)).alias("confirm"),
+        (F.col("value") == expected_slot).alias("confirm"),
     )
     per_locator = scored.groupBy("locator_position", "x", "bit_pos").agg(
         F.max(F.col("v0").cast("int")).alias("any0"),

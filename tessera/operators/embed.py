@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 from tessera.functions.hashing import canonical_text, draws, keyed_hash
-from tessera.operators.common import BROADCAST_ROW_LIMIT, bounded_broadcast, col_ref, column_type
+from tessera.operators.common import col_ref, column_type
 from tessera.plans.plan import MarkPlan
 
 # Spread of rows without a write over shuffle partitions in the non-broadcast lookup.
 _SALT_BUCKETS = 4096
+# Largest domain that is sent whole to every task, and what a row takes besides its values.
+BROADCAST_BYTES, ROW_BYTES = 128 << 20, 64
 
 
 def with_locator_draws(df: DataFrame, plan: MarkPlan, key: str) -> DataFrame:
@@ -105,12 +107,18 @@ def _set_field(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(top, F.col(f"`{top}`").withField(path, value))
 
 
+def domain_bytes(domain: DataFrame) -> int:
+    """Upper estimate of the memory that a domain's groups take in a task."""
+    text = F.concat(F.col("value").cast("string"), F.array_join(F.col("members").cast("array<string>"), ""))
+    return domain.agg(F.sum(F.octet_length(text) + ROW_BYTES)).first()[0] or 0
+
+
 def embed(
     df: DataFrame,
     plan: MarkPlan,
     key: str,
     domain: DataFrame,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    broadcast_bytes: int = BROADCAST_BYTES,
     with_writes: bool = False,
 ) -> DataFrame:
     """Mark ``df``: every hit cell moves to the keyed slot of its value group.
@@ -118,7 +126,7 @@ def embed(
     Nulls, NaN, values without a group and singleton groups are left alone.
     Row count, schema and all non-carrier cells are unchanged.
 
-    When the domain is proven small it is broadcast and the whole step is one
+    A domain of at most ``broadcast_bytes`` is broadcast and the whole step is one
     narrow projection.  Otherwise only rows with at least one hit go through
     the (shuffled) lookup joins; the others pass straight through, and rows
     without a write to a given carrier are salted so they do not pile up on
@@ -148,7 +156,7 @@ def embed(
         h = F.col(f"__hit{p}")
         any_hit = h if any_hit is None else (any_hit | h)
 
-    small = broadcast_limit > 0 and bounded_broadcast(domain, broadcast_limit)[1]
+    small = broadcast_bytes > 0 and domain_bytes(domain) <= broadcast_bytes
     if small:
         marked = _lookup_and_write(drawn, plan, key, domain, salted=False)
     else:

@@ -8,6 +8,7 @@ counts for mutual information) is a map-side-combined aggregation over the data.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -29,6 +30,7 @@ MI_BINS = 10
 MAX_CARRIERS = 10
 CARRIER_MAX_NULL_SHARE = 0.3
 # Locators: cardinality candidates must be at most this null.
+LOCATOR_MIN_DISTINCT_SHARE = 0.5
 LOCATOR_MAX_NULL_SHARE = 0.2
 
 
@@ -168,6 +170,31 @@ def rank_by_information(df: DataFrame, columns: Sequence[str], share: float | in
     return ranked.filter(F.col("rank") <= keep)
 
 
+def key_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Numeric columns that identify rows and so must never change.
+
+    Those named as an id or key, and those whose whole numbers never repeat and leave few gaps.
+    """
+    if not columns:
+        return []
+    stats = {r.column_name: r for r in column_stats(df, [(c, column_type(df, c)) for c in columns]).collect()}
+    shape = df.agg(
+        *[
+            F.struct(
+                (F.max(f"`{c}`") - F.min(f"`{c}`")).cast("double").alias("span"),
+                F.count_if(F.col(f"`{c}`") != F.floor(f"`{c}`")).alias("fractions"),
+            ).alias(f"s{i}")
+            for i, c in enumerate(columns)
+        ]
+    ).first()
+
+    def serial(i: int, c: str) -> bool:
+        n = stats[c].rows - stats[c].nulls
+        return n > 1 and stats[c].distinct_values == n and not shape[i].fractions and shape[i].span < 2 * n
+
+    return [c for i, c in enumerate(columns) if re.search(r"(^|[^a-z])(id|key)$", c.lower()) or serial(i, c)]
+
+
 def choose_carriers(df: DataFrame, locators: Sequence[str] = (), limit: int = MAX_CARRIERS) -> DataFrame:
     """Up to ``limit`` carriers: numerics with most distinct values, padded with categories.
 
@@ -206,7 +233,8 @@ def choose_locators(
 
     The pool is the top four columns by distinct count that are at most 20%
     null, together with two seeded picks among the columns ranked by mutual
-    information.  Carriers are never locators, so marking cannot erase its
+    information.  Only columns whose values are mostly distinct qualify: one hit on
+    a weekday would select a seventh of the table.  Carriers are never locators, so marking cannot erase its
     own address.
     """
     spark = df.sparkSession
@@ -223,7 +251,8 @@ def choose_locators(
     info_sorted = sorted(info, key=lambda c: _seeded_order(seed, c))[:2]
     pool = []
     for c in top + info_sorted:
-        if c not in pool and c not in declared:
+        filled = nulls[c].rows - nulls[c].nulls
+        if c not in pool and c not in declared and nulls[c].distinct_values >= LOCATOR_MIN_DISTINCT_SHARE * max(filled, 1):
             pool.append(c)
     drawn = sorted(pool, key=lambda c: _seeded_order(seed, c))[: max(0, min(count, len(pool)) - len(declared))]
     chosen = list(declared) + drawn

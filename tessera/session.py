@@ -71,6 +71,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that readers see whole or not at all; fail if it is there already."""
+    fs, p = _fs_path(spark, path)
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}-{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(p) or not fs.rename(draft, p):
+        raise FileExistsError(path)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below a folder (empty when it does not exist)."""
     fs, p = _fs_path(spark, path)

@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.common import bounded_broadcast
-
 # Extensions handled by each reader (lower case).
 READERS = {
     "csv": "csv",
@@ -59,8 +57,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def lines_of(files: DataFrame, lines: DataFrame, extensions: Sequence[str]) -> DataFrame:
     """Distinct lines of the listed files whose lower-cased extension is one of ``extensions``."""
     chosen = files.filter(F.lower("ext").isin([e.lower() for e in extensions])).select("file_id")
-    side, _ = bounded_broadcast(chosen)
-    return distinct_lines(lines.join(side, "file_id"))
+    return distinct_lines(lines.join(chosen, "file_id"))
 
 
 def split_outside_quotes(line: Column, sep: str) -> Column:
@@ -107,14 +104,12 @@ def zip_to_map(names: Column, values: Column) -> Column:
 def header_records(lines: DataFrame, splitter) -> DataFrame:
     """``(file_id, line_no, fields)`` for delimited files: line 1 is the header of its file.
 
-    Headers (one per file) are joined back to the data lines; the broadcast
-    is used only when the header count is proven small.
+    Headers (one per file) are joined back to the data lines.
     """
     clean = lines.withColumn("line", strip_cr(F.col("raw")))
     headers = clean.filter(F.col("line_no") == 1).select("file_id", splitter(F.col("line")).alias("names"))
     data = clean.filter((F.col("line_no") > 1) & (F.col("line") != ""))
-    side, _ = bounded_broadcast(headers)
-    joined = data.join(side, "file_id")
+    joined = data.join(headers, "file_id")
     names = F.transform("names", lambda n: F.coalesce(n, F.lit("")))
     return joined.select("file_id", "line_no", zip_to_map(names, splitter(F.col("line"))).alias("fields"))
 
@@ -181,8 +176,11 @@ def is_xml_element(line: Column) -> Column:
 
 
 def is_json_object(line: Column) -> Column:
-    v = F.try_parse_json(line)
-    return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<")
+    """One JSON object and nothing after it; names may repeat."""
+    # Parsers stop at the end of the first value, so the line is read as a field of an outer object.
+    wrapped = F.from_json(F.concat(F.lit('[{"line":'), line, F.lit("}]")), "array<map<string,map<string,string>>>")
+    one = F.get(wrapped, F.lit(0))
+    return F.coalesce((F.size(wrapped) == 1) & (F.size(one) == 1) & one["line"].isNotNull(), F.lit(False))
 
 
 def is_nested_json(line: Column) -> Column:

@@ -8,18 +8,22 @@ from the last committed batch, and a replayed batch cannot duplicate rows.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.common import latest_by
-from tessera.session import is_file, list_names
+from tessera.session import is_file, list_names, publish_text
 
 # Hash buckets of a keyed current table; a micro-batch rewrites only the buckets it touches.
 DEFAULT_BUCKETS = 64
 BUCKET = "__bucket"
+# Names of a keyed table's version files and of the folders that its batches write.
+VERSION, DATA = "version-", "data-"
 
 
 def stream_table(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -51,11 +55,14 @@ class KeyedTable:
     """A current-state table keyed by ``key``; the row with the greatest ``order`` wins.
 
     The table is hash-partitioned into ``buckets`` folders by key.  A batch
-    reads only the buckets its keys fall into, merges, and replaces just those
-    buckets (dynamic partition overwrite), so the cost of a batch follows the
-    batch, not the table.  The merge is idempotent: a batch replayed after a
-    crash, even one that stopped half-way through replacing buckets, yields
-    the same table.
+    reads only the buckets its keys fall into, merges, and writes just those
+    buckets anew, so the cost of a batch follows the batch, not the table.
+
+    Files are never replaced: each batch writes a new folder, and then one small
+    version file that names the folder of every bucket.  A run that stops before
+    the version file appears leaves the table as it was, and replaying a batch
+    yields the same table.  Readers of an older version keep their files, which
+    :meth:`superseded` lists for the storage's own clean-up.
     """
 
     def __init__(self, folder: str, key: Sequence[str] | str, order: str, buckets: int = DEFAULT_BUCKETS):
@@ -64,35 +71,44 @@ class KeyedTable:
         self.order = order
         self.buckets = buckets
 
-    def _exists(self, spark: SparkSession) -> bool:
-        # Dynamic partition overwrite leaves no marker at the root; a bucket folder shows the table exists.
-        return any(n.startswith(f"{BUCKET}=") for n in list_names(spark, self.folder))
+    def _version(self, spark: SparkSession) -> tuple[int, dict[str, str]]:
+        """Number of the newest version and its folder per bucket."""
+        numbers = [int(n[len(VERSION):]) for n in list_names(spark, self.folder) if n.startswith(VERSION)]
+        if not numbers:
+            return 0, {}
+        newest = os.path.join(self.folder, f"{VERSION}{max(numbers)}")
+        return max(numbers), json.loads(spark.read.text(newest, wholetext=True).first()[0])
+
+    def _read(self, spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+        return spark.read.parquet(*[os.path.join(self.folder, f) for f in folders])
 
     def current(self, spark: SparkSession) -> DataFrame | None:
-        if not self._exists(spark):
-            return None
-        return spark.read.parquet(self.folder).drop(BUCKET)
+        _, live = self._version(spark)
+        return self._read(spark, live.values()) if live else None
+
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """Bucket folders that the newest version no longer names."""
+        live = set(self._version(spark)[1].values())
+        batches = [n for n in list_names(spark, self.folder) if n.startswith(DATA)]
+        found = [f"{d}/{b}" for d in batches for b in list_names(spark, os.path.join(self.folder, d)) if b.startswith(BUCKET)]
+        return sorted(set(found) - live)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        columns = batch.columns
         bucket = F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in self.key]), F.lit(self.buckets)).cast("int")
-        latest = latest_by(batch, self.key, self.order).withColumn(BUCKET, bucket)
-        if self._exists(spark):
-            # One row per touched bucket: bounded by the bucket count.
-            touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]
-            state = spark.read.parquet(self.folder).filter(F.col(BUCKET).isin(touched))
-            both = state.select(*columns, BUCKET).unionByName(latest.select(*columns, BUCKET))
-            merged = latest_by(both, self.key, self.order)
-        else:
-            merged = latest
-        (
-            merged.select(*columns, BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.folder)
-        )
+        # One row per touched bucket: bounded by the bucket count.
+        touched = [str(r[0]) for r in batch.select(bucket).distinct().collect()]
+        if not touched:
+            return
+        number, live = self._version(spark)
+        rows = batch
+        if before := [live[b] for b in touched if b in live]:
+            rows = self._read(spark, before).select(*batch.columns).unionByName(batch)
+        data = f"{DATA}{batch_id}-{uuid.uuid4().hex[:12]}"
+        merged = latest_by(rows, self.key, self.order).withColumn(BUCKET, bucket)
+        merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(os.path.join(self.folder, data))
+        live |= {b: f"{data}/{BUCKET}={b}" for b in touched}
+        publish_text(spark, os.path.join(self.folder, f"{VERSION}{number + 1}"), json.dumps(live))
 
 
 def upsert_stream(
@@ -113,17 +129,20 @@ def upsert_stream(
     table = KeyedTable(os.path.join(folder, "current"), key, order)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_by(batch, key, order)
-        out = transform(latest) if transform else latest
+        latest = latest_by(batch, key, order).persist()
+        out = transform(latest).persist() if transform else latest
         if on_batch is not None:
             on_batch(latest, out, batch_id)
         table.merge(out, batch_id)
+        out.unpersist()
+        latest.unpersist()
 
     run_batches(stream_table(spark, source, max_files), handle, os.path.join(folder, "checkpoint"))
     result = table.current(spark)
     if result is None:
-        return spark.read.parquet(source).limit(0)
-    return result.select(*spark.read.parquet(source).columns) if transform is None else result
+        empty = spark.read.parquet(source).limit(0)
+        return transform(empty) if transform else empty
+    return result
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:

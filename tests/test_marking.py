@@ -59,7 +59,7 @@ def test_embed_without_broadcast_matches(spark):
     df = _table(spark, 1500)
     d = _domain(df)
     a = embed(df, PLAN, "secret", d)
-    b = embed(df, PLAN, "secret", d, broadcast_limit=0)
+    b = embed(df, PLAN, "secret", d, broadcast_bytes=0)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 

@@ -133,3 +133,10 @@ def test_quoted_split_is_linear_and_respects_quotes(spark):
     assert rows[1].f == ["x", "y~z", None]
     assert rows[2].cr == "a\r"
     assert not any(r.parsed for r in rows)
+
+
+def test_json_object_ends_with_the_line(spark):
+    # Made-up lines; only the first three are one object and nothing else.
+    lines = ['{"a":1}', ' {"a":1,"a":2} ', "{}", '{"a":1} trailing', '{"a":1}}', '{"a":1},{"b":2}', '{"a":1},"b":{}', '{"a":', "[1]", "3", "null", "", None]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    assert [r.i for r in df.filter(rec.is_json_object(F.col("line"))).orderBy("i").collect()] == [0, 1, 2]

@@ -3,13 +3,15 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.jobs import marking
 from tessera.operators.common import latest_by
 from tessera.operators.embed import embed
 from tessera.plans.plan import DEFAULT_KEY
-from tessera.streaming.stateful import upsert_stream
+from tessera.streaming import stateful
+from tessera.streaming.stateful import KeyedTable, upsert_stream
 
 
 def _deliveries(spark, sf001, parts=3):
@@ -47,6 +49,26 @@ def test_upsert_independent_of_batches_and_replay(spark, sf001):
     assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
 
 
+def test_stop_before_the_new_version_loses_no_rows(spark, monkeypatch):
+    table = KeyedTable(os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t"), "k", "at", buckets=2)
+    table.merge(spark.createDataFrame([(k, 1, "old") for k in range(20)], "k long, at long, v string"), 0)
+    batch = spark.createDataFrame([(3, 2, "new"), (4, 0, "late"), (99, 1, "new")], "k long, at long, v string")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(stateful, "publish_text", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            table.merge(batch, 1)
+    assert {tuple(r) for r in table.current(spark).collect()} == {(k, 1, "old") for k in range(20)}
+    for _ in range(2):  # the batch again, and once more after it was merged
+        table.merge(batch, 1)
+        expected = {(k, 1, "old") for k in range(20) if k != 3} | {(3, 2, "new"), (99, 1, "new")}
+        assert sorted(map(tuple, table.current(spark).collect())) == sorted(expected)
+    assert table.superseded(spark)
+
+
 def test_marking_on_arrival_equals_batch_marking(spark, sf001):
     readings, delivered = _deliveries(spark, sf001)
     plan = marking.reading_plan(spark, sf001, 1)
