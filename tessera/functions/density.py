@@ -26,6 +26,11 @@ def gamma_for(rows: int, locators: int, rate: float | None = None) -> int:
     return int(min(GAMMA_MAX, max(GAMMA_MIN, g)))
 
 
+def gamma_for_hits(rows: int, locators: int, hits: int) -> int:
+    """Gamma such that about ``hits`` (row, locator) pairs are hit in the whole table."""
+    return max(1, rows * locators // hits)
+
+
 def gamma_column(rows: Column, locators: Column) -> Column:
     """The same rule as :func:`gamma_for`, as a column expression."""
     rate = F.when(rows < SMALL_TABLE_ROWS, F.lit(SMALL_TABLE_RATE)).otherwise(F.lit(DEFAULT_RATE))

@@ -376,14 +376,19 @@ def locator_hit_skew(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- other tables
 
 
-def mark_nested_people(spark: SparkSession, root: str) -> DataFrame:
-    """People marked with plan 3: carriers are fields inside structs; structure is unchanged."""
+def people_numbers(spark: SparkSession, root: str) -> tuple[DataFrame, MarkPlan, DataFrame]:
+    """People, plan 3 and the saved domain of its numbers inside structs."""
     plan = reading_plan(spark, root, 3)
     people = read_table(spark, root, "census_people")
     values = _nested_values(people, plan.carriers)
     small = dom.small_range_groups(values)
     domain = _domain_from_values(values, small, plan.delta)
-    domain = dom.save_domain(domain, os.path.join(new_output_dir(spark, "domain-people"), "domain"))
+    return people, plan, dom.save_domain(domain, os.path.join(new_output_dir(spark, "domain-people"), "domain"))
+
+
+def mark_nested_people(spark: SparkSession, root: str) -> DataFrame:
+    """People marked with plan 3: carriers are fields inside structs; structure is unchanged."""
+    people, plan, domain = people_numbers(spark, root)
     marked = embed(people, plan, DEFAULT_KEY, domain)
     return marked.select("person_id", "age", "work", "financial")
 
@@ -408,26 +413,36 @@ def _domain_from_values(values: DataFrame, small: DataFrame, delta: float) -> Da
     return small_rows.unionByName(dom.min_spread_groups(dom.relative_bands(rest, delta)))
 
 
-def mark_categorical_carriers(spark: SparkSession, root: str) -> DataFrame:
-    """People marked with plan 5: category values swapped for synonyms of their group."""
+def people_categories(spark: SparkSession, root: str) -> tuple[DataFrame, MarkPlan, DataFrame]:
+    """People, plan 5 and the synonym groups of its categories."""
     plan = reading_plan(spark, root, 5)
     people = read_table(spark, root, "census_people")
     values = dom.text_values(people, plan.carriers)
-    domain = dom.synonym_domain(values, read_table(spark, root, "value_synonyms"))
+    return people, plan, dom.synonym_domain(values, read_table(spark, root, "value_synonyms"))
+
+
+def mark_categorical_carriers(spark: SparkSession, root: str) -> DataFrame:
+    """People marked with plan 5: category values swapped for synonyms of their group."""
+    people, plan, domain = people_categories(spark, root)
     marked = embed(people, plan, DEFAULT_KEY, domain)
     return marked.select("person_id", F.col("work.workclass").alias("workclass"), "income")
 
 
-def mark_payments_text_locator(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct payments marked with plan 4, whose locator is the text transaction id."""
+def payment_amounts(spark: SparkSession, root: str) -> tuple[DataFrame, MarkPlan, DataFrame]:
+    """Distinct payments, plan 4 and the saved domain of their amounts."""
     plan = reading_plan(spark, root, 4)
     payments = read_table(spark, root, "payments")
     domain = dom.save_domain(
         dom.build_domain(payments, plan.carriers, plan.delta),
         os.path.join(new_output_dir(spark, "domain-payments"), "domain"),
     )
-    distinct = payments.dropDuplicates(["transaction_id"])
-    return embed(distinct, plan, DEFAULT_KEY, domain).select("transaction_id", "amount")
+    return payments.dropDuplicates(["transaction_id"]), plan, domain
+
+
+def mark_payments_text_locator(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct payments marked with plan 4, whose locator is the text transaction id."""
+    payments, plan, domain = payment_amounts(spark, root)
+    return embed(payments, plan, DEFAULT_KEY, domain).select("transaction_id", "amount")
 
 
 def deviation_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -37,13 +37,13 @@ def _hits_with_groups(suspect: DataFrame, plan: MarkPlan, key: str, domain: Data
     )
 
 
-def usable_hits(df: DataFrame, plan: MarkPlan, key: str, domain: DataFrame) -> DataFrame:
-    """``(carrier, hits, usable)``: hits per carrier, and those whose value has another to move to."""
+def usable_hits(df: DataFrame, plan: MarkPlan, key: str, domain: DataFrame, by: str = "carrier") -> DataFrame:
+    """``(by, hits, usable)``: hits per carrier or ``bit_pos``, and those whose value has another to move to."""
     groups = domain.filter("group_size >= 2").select(F.col("column_name").alias("carrier"), "value", F.lit(True).alias("moves"))
-    counts = hit_cells(df, plan, key).groupBy("carrier", "value").agg(F.count("*").alias("n"))
+    counts = hit_cells(df, plan, key).groupBy("carrier", "value", "bit_pos").agg(F.count("*").alias("n"))
     return (
         counts.join(groups, ["carrier", "value"], "left")
-        .groupBy("carrier")
+        .groupBy(by)
         .agg(F.sum("n").alias("hits"), F.coalesce(F.sum(F.when(F.col("moves"), F.col("n"))), F.lit(0)).alias("usable"))
     )
 

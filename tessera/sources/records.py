@@ -198,31 +198,33 @@ def is_key_values(line: Column) -> Column:
     return t.startswith("{") & t.endswith("}") & F.forall(parts, lambda p: F.instr(p, ":") > 0)
 
 
-def parse_with_function(lines: DataFrame, fn, schema: str) -> DataFrame:
+def parse_with_function(
+    lines: DataFrame, fn, schema: str, keys: Sequence[str] = ("file_id", "line_no")
+) -> DataFrame:
     """Apply a record -> dict function to every line, in parallel over Arrow batches.
 
     ``schema`` names the fields the function returns.  A line whose call
     raises keeps its key with null fields and the error text in ``error``,
-    so one bad line never fails the job.  Keys ``file_id`` and ``line_no``
-    are carried through.
+    so one bad line never fails the job.  The columns ``keys`` are carried
+    through.
     """
     from pyspark.sql.types import StructType
 
     target = StructType.fromDDL(schema)
     names = [f.name for f in target.fields]
-    out_schema = StructType.fromDDL(f"file_id bigint, line_no bigint, {schema}, error string")
+    out_schema = StructType([lines.schema[k] for k in keys] + target.fields).add("error", "string")
 
     def apply(batches):
         import pandas as pd
 
         for pdf in batches:
             rows = []
-            for file_id, line_no, raw in zip(pdf["file_id"], pdf["line_no"], pdf["raw"]):
+            for *key, raw in pdf.itertuples(index=False, name=None):
                 try:
                     got = fn(raw)
-                    rows.append([file_id, line_no, *[got.get(n) for n in names], None])
+                    rows.append([*key, *[got.get(n) for n in names], None])
                 except Exception as exc:
-                    rows.append([file_id, line_no, *[None for _ in names], f"{type(exc).__name__}: {exc}"])
-            yield pd.DataFrame(rows, columns=["file_id", "line_no", *names, "error"])
+                    rows.append([*key, *[None for _ in names], f"{type(exc).__name__}: {exc}"])
+            yield pd.DataFrame(rows, columns=[*keys, *names, "error"])
 
-    return lines.select("file_id", "line_no", "raw").mapInPandas(apply, out_schema)
+    return lines.select(*keys, "raw").mapInPandas(apply, out_schema)
