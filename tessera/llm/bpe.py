@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from functools import lru_cache
 from itertools import chain, count
 
 import numpy as np
@@ -24,10 +25,12 @@ from tessera.sources.tables import read_table
 
 # Cuts a text into contractions, words, numbers, other signs and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Pre-tokens that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+# A worker forgets pre-tokens that it has not met among the last so many different ones.
+REMEMBERED = 300_000
 # For shifting hashes: a prime above all of them and an odd step.
 PRIME, STEP = 2**32 + 15, 0x9E3779B1
+# In place of the id of a piece that has been merged into the one before it.
+GONE = -1
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -81,7 +84,13 @@ class PerfectHash:
         self.ranks = ranks.tolist()
         self.entries = [vocabulary[r] for r in self.ranks]
         self.bytes = [self.rank(bytes([b])) for b in range(256)]
-        self.pairs = {v: r for r, v in enumerate(vocabulary) if len(v) == 2}
+        # The entry that two neighbouring entries form together, by their ranks as one number.
+        self.joined = {
+            left * n + right: r
+            for r, v in enumerate(vocabulary)
+            for cut in range(1, len(v))
+            if (left := self.rank(v[:cut])) >= 0 and (right := self.rank(v[cut:])) >= 0
+        }
 
     def rank(self, piece: bytes) -> int:
         """The rank of a vocabulary entry, or -1."""
@@ -93,43 +102,54 @@ class PerfectHash:
 
 def merge(piece: bytes, table: PerfectHash) -> tuple[int, ...]:
     """Ids of a pre-token outside the vocabulary: merge neighbours, lowest rank first, then leftmost."""
-    n, rank, pairs = len(piece), table.rank, table.pairs
+    n, size, joined = len(piece), table.n, table.joined.get
     ids = [table.bytes[b] for b in piece]
-    after, before, ends = list(range(1, n + 1)), list(range(-1, n - 1)), list(range(1, n + 1))
-    heap = [(pairs[pair], i, i + 2) for i in range(n - 1) if (pair := piece[i : i + 2]) in pairs]
+    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+    # Rank and place of each possible merge in one number.
+    heap = [rank << 32 | i for i in range(n - 1) if (rank := joined(ids[i] * size + ids[i + 1])) is not None]
     heapq.heapify(heap)
     while heap:
-        merged, i, end = heapq.heappop(heap)
-        if not ends[i] or (j := after[i]) >= n or ends[j] != end:
+        entry = heapq.heappop(heap)
+        merged, i = entry >> 32, entry & 0xFFFFFFFF
+        if (j := after[i]) >= n or (rank := joined(ids[i] * size + ids[j])) != merged:
             continue  # one of the two pieces has grown or gone since
-        ids[i], ends[i], ends[j] = merged, end, 0
+        ids[i], ids[j] = rank, GONE  # `rank` is the table's own number, so remembered ids take no memory of their own
         k = after[i] = after[j]
         if k < n:
             before[k] = i
-            if (r := rank(piece[i : ends[k]])) >= 0:
-                heapq.heappush(heap, (r, i, ends[k]))
-        if (h := before[i]) >= 0 and (r := rank(piece[h:end])) >= 0:
-            heapq.heappush(heap, (r, h, end))
-    return tuple([ids[i] for i in range(n) if ends[i]])
+            if (rank := joined(merged * size + ids[k])) is not None:
+                heapq.heappush(heap, rank << 32 | i)
+        if (h := before[i]) >= 0 and (rank := joined(ids[h] * size + merged)) is not None:
+            heapq.heappush(heap, rank << 32 | h)
+    return tuple([x for x in ids if x != GONE])
 
 
 class _Pieces(dict):
-    """Ids by pre-token; those not seen yet are looked up or merged.
-
-    It is sent to the tasks empty and then serves all tasks of a Python worker.
-    """
+    """Ids by pre-token; those not seen lately are looked up or merged."""
 
     def __init__(self, table: PerfectHash):
         super().__init__()
-        self.table = table
+        self.table, self.older = table, {}
 
     def __missing__(self, text: str) -> tuple[int, ...]:
-        piece = text.encode()
-        rank = self.table.rank(piece)
-        ids = self[text] = (rank,) if rank >= 0 else merge(piece, self.table)
+        ids = self.older.pop(text, None)
+        if ids is None:
+            piece = text.encode()
+            rank = self.table.rank(piece)
+            ids = (rank,) if rank >= 0 else merge(piece, self.table)
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[text] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def _pieces(table: PerfectHash) -> _Pieces:
+    """The pre-tokens that this Python worker remembers; they serve all its tasks until another vocabulary comes."""
+    return _Pieces(table)
+
+
 class Codec:
     """Encodes and decodes DataFrame columns with one vocabulary.
 
@@ -139,7 +159,7 @@ class Codec:
 
     def __init__(self, spark: SparkSession, rank_file: str):
         vocabulary = read_ranks(rank_file)
-        self._shared = spark.sparkContext.broadcast((vocabulary, _Pieces(PerfectHash(vocabulary))))
+        self._shared = spark.sparkContext.broadcast((vocabulary, PerfectHash(vocabulary)))
 
     def encode(self, text):
         """The text's ids as ``array<int>``; null and empty texts give an empty array."""
@@ -147,11 +167,9 @@ class Codec:
 
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
-            pieces, cut = shared.value[1], regex.compile(SPLIT).findall
+            pieces, cut = _pieces(shared.value[1]), regex.compile(SPLIT).findall
             parts, counts = [], []
             for value in texts:
-                if len(pieces) > REMEMBERED:
-                    pieces.clear()
                 parts.append(np.fromiter(chain.from_iterable(map(pieces.__getitem__, cut(value.as_py() or ""))), np.int32))
                 counts.append(len(parts[-1]))
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
