@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tessera.operators.embed import embed, signature_char
 from tessera.plans.plan import DEFAULT_KEY, DEFAULT_SIGNATURE, MarkPlan, save_plan
 from tessera.session import new_output_dir
 from tessera.sources import records as rec
+from tessera.sources.folder import AT_ONCE
 from tessera.sources.sinks import patch_lines, write_lines
 from tessera.sources.tables import read_table
 
@@ -80,32 +82,57 @@ def parsed_records(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def ingest_text_files(spark: SparkSession, root: str) -> DataFrame:
-    """Parse every hosted text file by its reader into a per-data-set table; quarantine failures.
+    """Parse every hosted text file by its reader into one flat typed table per data set.
 
-    Records are written once, partitioned by data set, as ``fields`` maps
-    (one job for all files); :func:`flat_dataset` turns one data set into a
-    flat typed table.  Returns one summary row per data set and reader.
+    The lines are read and parsed once, for all data sets together.  Lines that
+    their reader cannot parse are set aside.  Returns one row per data set:
+    its files, records and failed lines, and where its table lies.
     """
     files = read_table(spark, root, "dataset_files")
     lines = read_table(spark, root, "raw_records")
-    parsed = parsed_records(files, lines)
-    tagged = parsed.join(_dataset_of_file(files), "file_id")
+    tagged = parsed_records(files, lines).join(_dataset_of_file(files).select("file_id", "dataset"), "file_id")
     folder = new_output_dir(spark, "ingest")
-    tagged.filter("ok").drop("ok").write.mode("overwrite").partitionBy("dataset").parquet(os.path.join(folder, "records"))
-    tagged.filter(~F.col("ok")).drop("ok").write.mode("overwrite").parquet(os.path.join(folder, "quarantine"))
-    written = spark.read.parquet(os.path.join(folder, "records"))
-    quarantined = spark.read.parquet(os.path.join(folder, "quarantine"))
-    good = written.groupBy("dataset").agg(F.count("*").alias("records"), F.count_distinct("file_id").alias("files"))
-    bad = quarantined.groupBy("dataset").agg(F.count("*").alias("quarantined"))
-    return good.join(bad, "dataset", "full").select(
-        "dataset",
-        F.coalesce("files", F.lit(0)).alias("files"),
-        F.coalesce("records", F.lit(0)).alias("records"),
-        F.coalesce("quarantined", F.lit(0)).alias("quarantined"),
-        F.lit(os.path.join(folder, "records")).alias("location"),
+    tagged.write.partitionBy("ok").parquet(os.path.join(folder, "parsed"))
+    parsed = spark.read.schema(tagged.schema).parquet(os.path.join(folder, "parsed"))
+    summary = parsed.groupBy("dataset").agg(
+        F.count_distinct(F.when(F.col("ok"), F.col("file_id"))).alias("files"),
+        F.count_if("ok").alias("records"), F.count_if(~F.col("ok")).alias("quarantined"),
+    ).collect()  # one short row for each data set
+
+    def write(number: int) -> str | None:
+        found = summary[number]
+        if not found.records:
+            return None
+        records = parsed.filter(F.col("ok") & F.col("dataset").eqNullSafe(F.lit(found.dataset)))
+        table = os.path.join(folder, "tables", str(number))
+        flat_dataset(open_objects(records)).write.parquet(table)
+        return table
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        tables = list(pool.map(write, range(len(summary))))
+    return spark.createDataFrame(
+        [(*found, table) for found, table in zip(summary, tables)],
+        "dataset string, files long, records long, quarantined long, location string",
     )
 
 
+def open_objects(records: DataFrame) -> DataFrame:
+    """Field maps in which JSON objects are replaced by their own fields, under dotted names, at any depth."""
+    def is_object(_, value):
+        return value.startswith("{") & rec.is_json_object(value)
+
+    def opened(entry):
+        inner = F.map_entries(F.from_json(entry["value"], "map<string,string>"))
+        named = F.transform(inner, lambda e: F.struct(F.concat(entry["key"], F.lit("."), e["key"]).alias("key"), e["value"].alias("value")))
+        # A field that has such a dotted name itself goes first.
+        free = F.filter(named, lambda e: ~F.map_contains_key("fields", e["key"]))
+        return F.when(is_object(None, entry["value"]), free).otherwise(F.array(entry))
+
+    while not records.filter(F.size(F.map_filter("fields", is_object)) > 0).isEmpty():
+        records = records.withColumn("fields", F.map_from_entries(F.flatten(F.transform(F.map_entries("fields"), opened))))
+    return records
+
+
 def flat_dataset(records: DataFrame) -> DataFrame:
     """A data set's field maps as flat columns (names cleaned), numeric text coerced to numbers."""
     keys = [r.k for r in records.select(F.explode(F.map_keys("fields")).alias("k")).distinct().orderBy("k").collect()]
