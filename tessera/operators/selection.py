@@ -73,6 +73,7 @@ def rank_by_cardinality(df: DataFrame, share: float | int = 0.5) -> DataFrame:
 
 
 def _bin_expr(df: DataFrame, name: str, bounds: dict) -> F.Column:
+    """A cell's bin as a whole number: equal-width bins of numbers, a hash of other values, -1 for nulls."""
     c = col_ref(name)
     dt = column_type(df, name)
     if isinstance(dt, NumericType):
@@ -83,8 +84,8 @@ def _bin_expr(df: DataFrame, name: str, bounds: dict) -> F.Column:
             b = F.lit(0)
         else:
             b = F.least(F.lit(MI_BINS - 1), F.floor(F.lit(MI_BINS) * (v - F.lit(lo)) / F.lit(hi - lo)))
-        return F.when(missing, F.lit("null")).otherwise(F.concat(F.lit("b"), b.cast("string")))
-    return F.when(c.isNull(), F.lit("null")).otherwise(F.concat(F.lit("v"), c.cast("string")))
+        return F.when(missing, F.lit(-1)).otherwise(b).cast("long")
+    return F.when(c.isNull(), F.lit(-1)).otherwise(F.xxhash64(c.cast("string")))
 
 
 def mutual_information(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -120,22 +121,24 @@ def mutual_information(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.explode(
                 F.array(
                     *[
-                        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"b{i}").alias("bx"), F.col(f"b{j}").alias("by"))
+                        F.struct(F.lit(i * len(cols) + j).alias("pair"), F.col(f"b{i}").alias("bx"), F.col(f"b{j}").alias("by"))
                         for i, j in pairs
                     ]
                 )
             ).alias("p")
         ).select("p.*")
-        joint = cells.groupBy("i", "j", "bx", "by").agg(F.count("*").alias("n"))
+        joint = cells.groupBy("pair", "bx", "by").agg(F.count("*").alias("n"))
         # joint holds at most (bins_x * bins_y) rows per pair: windows over it are small.
         # Each pair's counts sum to the row count, so no separate count of the table is needed.
         scored = (
-            joint.withColumn("nx", F.sum("n").over(Window.partitionBy("i", "j", "bx")))
-            .withColumn("ny", F.sum("n").over(Window.partitionBy("i", "j", "by")))
-            .withColumn("nt", F.sum("n").over(Window.partitionBy("i", "j")))
+            joint.withColumn("nx", F.sum("n").over(Window.partitionBy("pair", "bx")))
+            .withColumn("ny", F.sum("n").over(Window.partitionBy("pair", "by")))
+            .withColumn("nt", F.sum("n").over(Window.partitionBy("pair")))
         )
         term = (F.col("n") / F.col("nt")) * F.log(F.col("n") * F.col("nt") / (F.col("nx") * F.col("ny")))
-        mi = scored.groupBy("i", "j").agg(F.greatest(F.sum(term), F.lit(0.0)).alias("mi"))
+        mi = scored.groupBy("pair").agg(F.greatest(F.sum(term), F.lit(0.0)).alias("mi")).select(
+            F.floor(F.col("pair") / len(cols)).cast("int").alias("i"), (F.col("pair") % len(cols)).alias("j"), "mi"
+        )
         both = mi.unionByName(mi.select(F.col("j").alias("i"), F.col("i").alias("j"), "mi"))
         grid = grid.join(both, ["i", "j"], "left")
     else:
