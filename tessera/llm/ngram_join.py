@@ -189,14 +189,15 @@ def _with_possible_partner(labelled: DataFrame, percent: int) -> DataFrame:
     """Members of groups (``label``, ``id``) that share enough first shingles with the rest of their group.
 
     The needed number falls with the difference in size, so the smallest and the
-    largest set of the group that could still be similar give a safe lower bound.
+    largest set of the group that could still be similar bound it from below.  For
+    larger sets both of its terms are rounded up, so a size in between can need one less.
     """
     shared = _with_similar_size(labelled, ["token", "label"], percent)
     members = shared.groupBy("label", "id", "n").count()
     sizes = members.groupBy("label").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     n = F.col("n")
     low, high = F.greatest("low", F.ceil(n * percent / 100)), F.least("high", F.floor(n * 100 / percent))
-    enough = F.col("count") >= F.least(_needed(n, low, percent), _needed(n, high, percent))
+    enough = F.col("count") >= F.least(_needed(n, low, percent), _needed(n, high, percent) - (high > n).cast("int"))
     return save(join_hot(members, sizes, ["label"]).filter(enough).select("label", "id"), "group-members")
 
 
