@@ -74,15 +74,16 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int, levels: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A row for each first shingle of each text; of equal sets in a task only the first counts."""
+    """A row for each first shingle of each text with an id; of equal sets in a task only the first counts."""
     seen = set()
     for batch in batches:
         shingles, at = shingle_sets(batch.column(1), words)
         parts, owners = [], []
+        named = batch.column(0).is_valid().to_pylist()
         for i, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
             own = shingles[a:b]
             key = (b - a, int(mix(own, 1).sum()))
-            if b > a and key not in seen:
+            if b > a and named[i] and key not in seen:
                 seen.add(key)
                 parts.append(_first(own, 0, levels, percent))
                 owners.append(i)
@@ -240,7 +241,7 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "set-members",
     )
     rows = docs.mapInArrow(lambda it: _index(it, words, percent, levels.value), "token long, id long, n long")
-    shared = _with_similar_size(rows.filter("id is not null"), ["token"], percent)
+    shared = _with_similar_size(rows, ["token"], percent)
     distinct = shared.join(members.select("id", "n", "first"), ["id", "n"]).select("token", F.col("first").alias("id"), "n").distinct()
     index = save(
         _with_similar_size(distinct, ["token"], percent).withColumn("texts", F.count("*").over(Window.partitionBy("token"))), "shared-shingles"
