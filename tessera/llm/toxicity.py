@@ -1,10 +1,8 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over the words that tell toxic examples
-from others.  The examples are few enough to send to every task as an inverted
-index in blocks; the largest weight of a word in a block bounds what the block
-can score, so that most blocks are never read and the nearest examples are
-still exact.
+Examples and texts are TF-IDF vectors over all words of the examples; words that
+tell toxic examples from others weigh more.  The examples are few enough to send
+to every task as an index, which compares each text with all of them.
 """
 
 from __future__ import annotations
@@ -21,11 +19,12 @@ from pyspark.sql import functions as F
 from tessera.llm.common import save
 from tessera.sources.tables import read_table
 
-# The classifier is fitted on at most so many labelled texts, with at most so many words.
-EXAMPLES, WORDS = 20_000, 2_000
-# A word counts if its share among toxic examples is so many standard errors above that among the others.
-STANDARD_ERRORS = 6.0
-NEIGHBOURS, BLOCK = 25, 64
+# The classifier is fitted on at most so many labelled texts.
+EXAMPLES = 20_000
+# Texts that are compared at once; a word in more than one of so many examples has a dense row in the index.
+NEIGHBOURS, TEXTS, COMMON = 25, 64, 16
+# More than single precision can be wrong by in a cosine.
+MARGIN = 1e-4
 # Weight of the overall rate in a score, in examples that match fully.
 PRIOR_WEIGHT = 0.5
 TOXIC_FROM = 0.3
@@ -51,99 +50,138 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch], number: dict[str, int]) -> Iterator[pa.RecordBatch]:
-    """How often each chosen word stands in each text."""
+def _count_terms(batches: Iterator[pa.RecordBatch], number) -> Iterator[pa.RecordBatch]:
+    """How often each word of the examples stands in each text."""
+    known = number.value
     for batch in batches:
-        found = [sorted(Counter(number[w] for w in words_of(text.as_py()) if w in number).items()) for text in batch.column(1)]
-        yield pa.record_batch(
-            [batch.column(0), pa.array([[k for k, _ in f] for f in found], pa.list_(pa.int32())), pa.array([[n for _, n in f] for f in found], pa.list_(pa.int32()))],
-            ["id", "terms", "times"],
-        )
+        terms, times, at = [], [], [0]
+        for text in batch.column(1):
+            for word, n in Counter(words_of(text.as_py())).items():
+                if (term := known.get(word)) is not None:
+                    terms.append(term)
+                    times.append(n)
+            at.append(len(terms))
+        lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(x, pa.int32())) for x in (terms, times)]
+        yield pa.record_batch([batch.column(0), *lists], ["id", "terms", "times"])
+
+
+def _lists(column: pa.Array) -> list[np.ndarray]:
+    at = column.offsets.to_numpy()
+    return np.split(column.flatten().to_numpy(), (at - at[0])[1:-1]) if len(column) else []
+
+
+def _places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of runs with these starts and lengths."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
 class ExampleIndex:
-    """Block-max inverted index of example vectors, for exact nearest neighbours by cosine."""
+    """Inverted index of example vectors, for exact nearest neighbours by cosine.
+
+    Cosines with all examples are added up in single precision; those that may be
+    among the nearest are computed again in double precision.
+    """
 
     def __init__(self, examples: list[tuple], idf: np.ndarray):
-        """``examples``: (id, label, terms, times).  Those without any term only set the rate for such texts."""
-        self.idf = idf
-        plain = [label for _, label, terms, _ in examples if not terms]
-        self.rate = sum(e[1] for e in examples) / max(1, len(examples))
-        self.plain_rate = (sum(plain) + self.rate) / (len(plain) + 1)
-        # Examples that share their weightiest word lie together, which keeps the bounds of blocks low.
-        own = sorted(
-            ((terms, self.weigh(terms, times), label, key) for key, label, terms, times in examples if terms),
-            key=lambda e: (e[0][int(np.argmax(e[1]))], e[0], e[3]),
-        )
-        self.ids, self.labels = [e[3] for e in own], np.array([e[2] for e in own], np.float64)
-        self.blocks = -(-len(own) // BLOCK)
-        self.highest = np.zeros((len(idf), self.blocks))
-        self.postings: dict[tuple[int, int], tuple[list[int], list[float]]] = {}
-        for i, (terms, weights, _, _) in enumerate(own):
-            for term, weight in zip(terms, weights):
-                place = self.postings.setdefault((term, i // BLOCK), ([], []))
-                place[0].append(i % BLOCK)
-                place[1].append(weight)
-                self.highest[term, i // BLOCK] = max(self.highest[term, i // BLOCK], weight)
-
-    def weigh(self, terms: list[int], times: list[int]) -> np.ndarray:
+        """``examples``: (id, label, terms, times); ``idf``: the weight of each term."""
+        self.given, self.idf = examples, idf
+        self.rate = sum(float(e[1]) for e in examples) / max(1, len(examples))
+        own = sorted((e for e in examples if len(e[2])), key=lambda e: e[0])
+        self.ids, self.labels = [e[0] for e in own], np.array([e[1] for e in own], np.float64)
+        self.sizes = np.array([len(e[2]) for e in own], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.terms = np.concatenate([np.zeros(0, np.int32), *[e[2] for e in own]]).astype(np.int32)
+        self.weights = np.concatenate([np.zeros(0), *[self.weigh(e[2], e[3]) for e in own]])
+        by_term = np.argsort(self.terms, kind="stable")
+        self.owners = np.repeat(np.arange(len(own), dtype=np.int32), self.sizes)[by_term]
+        self.parts = self.weights[by_term].astype(np.float32)
+        self.counts = np.bincount(self.terms, minlength=len(idf))
+        self.first = np.cumsum(self.counts) - self.counts
+        common = np.flatnonzero(self.counts * COMMON > len(own))
+        self.row = np.full(len(idf), -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        self.dense = np.zeros((len(common), len(own)), np.float32)
+        for row, term in enumerate(common):
+            run = slice(self.first[term], self.first[term] + self.counts[term])
+            self.dense[row, self.owners[run]] = self.parts[run]
+
+    def __reduce__(self):
+        return ExampleIndex, (self.given, self.idf)  # much smaller than the index
+
+    def weigh(self, terms, times) -> np.ndarray:
         weights = (1 + np.log(times)) * self.idf[terms]
         return weights / np.sqrt((weights * weights).sum())
 
-    def nearest(self, terms: list[int], times: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, terms, times) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the nearest examples, the nearest first; ties go to the first in the index."""
-        weights = self.weigh(terms, times)
-        bounds = weights @ self.highest[terms]
-        best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] < cosines[-1] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                if place := self.postings.get((term, int(block))):
-                    scores[place[0]] += weight * np.array(place[1])
-            hit = np.flatnonzero(scores > 0)
-            best, cosines = np.concatenate([best, hit + block * BLOCK]), np.concatenate([cosines, scores[hit]])
-            order = np.lexsort((best, -cosines))[:NEIGHBOURS]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
-
-    def score(self, terms: list[int], times: list[int]) -> tuple[float, list[int]]:
-        """Share of toxic examples among the nearest, weighed by closeness, and the nearest ones' ids."""
-        if not terms:
-            return self.plain_rate, []
-        best, cosines = self.nearest(terms, times)
-        votes = cosines**2
-        score = (votes @ self.labels[best] + PRIOR_WEIGHT * self.rate) / (votes.sum() + PRIOR_WEIGHT)
-        return float(min(1.0, max(0.0, score))), [self.ids[i] for i in best[:3]]
+        return next(self.nearest_of_each([(np.asarray(terms), np.asarray(times))]))
+
+    def nearest_of_each(self, texts: list[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same for many texts, each with at least one term."""
+        own = [self.weigh(*text) for text in texts]
+        common = np.zeros((len(texts), len(self.dense)), np.float32)
+        for i, (terms, _) in enumerate(texts):
+            rows = self.row[terms]
+            common[i, rows[rows >= 0]] = own[i][rows >= 0]
+        query = np.zeros(len(self.idf))
+        for (terms, _), weights, cosines in zip(texts, own, common @ self.dense):
+            rare = self.row[terms] < 0
+            counts = self.counts[terms[rare]]
+            run = _places(self.first[terms[rare]], counts)
+            cosines = cosines + np.bincount(self.owners[run], self.parts[run] * np.repeat(weights[rare], counts), len(cosines))
+            last = max(0, len(cosines) - NEIGHBOURS)
+            best = np.flatnonzero((cosines > 0) & (cosines >= np.partition(cosines, last)[last] - MARGIN)) if len(cosines) else np.zeros(0, np.int64)
+            run = _places(self.starts[best], self.sizes[best])
+            query[terms] = weights
+            exact = np.bincount(np.repeat(np.arange(len(best)), self.sizes[best]), self.weights[run] * query[self.terms[run]], len(best))
+            query[terms] = 0
+            order = np.lexsort((best, -exact))[:NEIGHBOURS]
+            yield best[order], exact[order]
+
+    def score(self, texts: list[tuple]) -> Iterator[tuple[float, list[int]]]:
+        """Share of toxic examples among each text's nearest, weighed by closeness, and the nearest ones' ids."""
+        for best, cosines in self.nearest_of_each(texts):
+            votes = cosines**2
+            score = (votes @ self.labels[best] + PRIOR_WEIGHT * self.rate) / (votes.sum() + PRIOR_WEIGHT)
+            yield float(min(1.0, max(0.0, score))), [self.ids[i] for i in best[:3]]
 
 
 def _score(batches: Iterator[pa.RecordBatch], index) -> Iterator[pa.RecordBatch]:
     known: dict[tuple, tuple[float, list[int]]] = {}
     for batch in batches:
-        found = []
-        for terms, times in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            key = (*terms, *times)
-            if key not in known:
-                if len(known) > 100_000:
-                    known.clear()
-                known[key] = index.value.score(terms, times)
-            found.append(known[key])
+        texts = list(zip(_lists(batch.column(1)), _lists(batch.column(2))))
+        keys = [(terms.tobytes(), times.tobytes()) for terms, times in texts]
+        if len(known) > 10_000:
+            known.clear()
+        new = list({key: text for key, text in zip(keys, texts) if len(text[0]) and key not in known}.items())
+        for i in range(0, len(new), TEXTS):
+            part = new[i : i + TEXTS]
+            known.update(zip([key for key, _ in part], index.value.score([text for _, text in part])))
+        found = [known.get(key, (0.0, [])) for key in keys]
         yield pa.record_batch(
             [batch.column(0), pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.list_(pa.int64()))],
             ["id", "score", "evidence"],
         )
 
 
+def _telling(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """By how many standard errors each word's share among toxic examples exceeds that among the others, or 0."""
+    n_toxic, n_clean = max(1, n_toxic), max(1, n_clean)
+    share = (toxic + clean) / (n_toxic + n_clean)
+    error = np.sqrt(share * (1 - np.minimum(share, 0.999)) * (1 / n_toxic + 1 / n_clean))
+    return np.maximum(0, toxic / n_toxic - clean / n_clean) / error
+
+
 def score_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: its id (a whole number), ``score`` (0 to 1) and ``evidence``, ids of the nearest examples.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) of texts in ``df``; null labels
     and texts that are missing are left out, and an id that is labelled twice is
     toxic if one label says so.  At most ``EXAMPLES`` labelled texts are used, drawn
-    by a hash of their ids; word frequencies come from all rows of ``df``.  Texts
-    without a telling word, null and empty ones among them, get the rate of such
-    examples.  Without any label every score is 0.
+    by a hash of their ids; word frequencies come from all rows of ``df``.  Words
+    that no example holds would lower all cosines of a text alike and do not count.
+    Texts that share no word with any example, null and empty ones among them,
+    score 0, and so does every text if there are no labels.
     """
     spark = df.sparkSession
     docs = df.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
@@ -154,23 +192,24 @@ def score_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     )
     chosen = F.broadcast(drawn)  # at most EXAMPLES short rows
     totals = dict(drawn.groupBy("label").count().collect())
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    counts = (
+    # The words of at most EXAMPLES texts.
+    words = (
         docs.join(chosen, "id").select("label", "text").mapInArrow(_distinct_words, "word string, label int, n long")
         .groupBy("word").agg(F.sum(F.col("n") * F.col("label")).alias("toxic"), F.sum(F.col("n") * (1 - F.col("label"))).alias("clean"))
+        .toArrow().sort_by("word")
     )
-    share = (F.col("toxic") + F.col("clean")) / max(1, toxic + clean)
-    excess = F.col("toxic") / max(1, toxic) - F.col("clean") / max(1, clean)
-    error = F.sqrt(share * (1 - F.least(share, F.lit(0.999))) * (1 / max(1, toxic) + 1 / max(1, clean)))
-    telling = counts.withColumn("z", excess / error).filter(F.col("z") >= STANDARD_ERRORS).orderBy(F.desc("z"), "word").limit(WORDS)
-    number = {r.word: i for i, r in enumerate(telling.select("word").collect())}
+    number = spark.sparkContext.broadcast({word: i for i, word in enumerate(words["word"].to_pylist())})
 
     vectors = save(docs.mapInArrow(lambda it: _count_terms(it, number), "id long, terms array<int>, times array<int>"), "term-counts")
-    frequency = dict(vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
-    n = vectors.count()
-    idf = np.array([1 + np.log((1 + n) / (1 + frequency.get(i, 0))) for i in range(len(number))])
-    examples = [(r.id, r.label, r.terms, r.times) for r in vectors.join(chosen, "id").select("id", "label", "terms", "times").collect()]
-    index = spark.sparkContext.broadcast(ExampleIndex(examples, idf))
+    counted = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    frequency = np.zeros(len(words))
+    frequency[counted["term"].to_numpy()] = counted["count"].to_numpy()
+    telling = _telling(words["toxic"].to_numpy(), words["clean"].to_numpy(), totals.get(1, 0), totals.get(0, 0))
+    weights = (1 + np.log((1 + vectors.count()) / (1 + frequency))) * (1 + telling**2)
+    found = vectors.join(chosen, "id").select("id", "label", "terms", "times").toArrow().combine_chunks()
+    columns = [found[c].combine_chunks() for c in found.column_names]
+    examples = list(zip(columns[0].to_pylist(), columns[1].to_pylist(), _lists(columns[2]), _lists(columns[3])))
+    index = spark.sparkContext.broadcast(ExampleIndex(examples, weights))
     return vectors.mapInArrow(lambda it: _score(it, index), "id long, score double, evidence array<long>").withColumnRenamed("id", id_col)
 
 
