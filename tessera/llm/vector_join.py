@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -143,41 +144,21 @@ def _near_blocks(boxes: DataFrame, last: int, reach: float) -> DataFrame:
     return pairs
 
 
-def near_duplicate_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95) -> DataFrame:
-    """One row per input row: its id (a whole number), ``n_links``, ``component_id`` and ``kept``.
-
-    Two vectors link when their cosine in double precision is at least ``cosine``.
-    ``component_id`` is the smallest id that links reach; the row with that id is
-    kept.  Vectors that are null, empty or zero, or that hold null or non-finite
-    components, link with nothing.  Only vectors of the commonest length are
-    compared; others link with their exact copies alone.  Repeated rows are
-    vectors of their own and link with each other.
-    """
-    spark = df.sparkSession
-    rows = df.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{vector_col}`").alias("vector"))
-    odd = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = F.coalesce(~odd & F.exists("vector", lambda x: x != 0), F.lit(False))
-    distinct = save(
-        rows.filter(usable).groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "vectors"
-    )
-    lengths = distinct.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    alone = rows.filter(~usable).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    if not lengths:
-        return _named(alone, id_col)
-    compared = distinct.filter(F.size("vector") == lengths.length)
-
+def _link(compared: DataFrame, length: int, cosine: float) -> DataFrame:
+    """Links and component of each distinct vector (``vector``, ``first``, ``copies``); all have the same length."""
+    spark = compared.sparkSession
     products = compared.select("vector").mapInArrow(_products, "place long, value double").groupBy("place").agg(F.sum("value").alias("value"))
-    square = np.zeros(lengths.length**2)
+    square = np.zeros(length**2)
     for place, value in products.collect():  # one number for each two components
         square[place] = value
-    axes = np.linalg.eigh(square.reshape(lengths.length, -1))[1][:, ::-1][:, :DIMENSIONS]
+    axes = np.linalg.eigh(square.reshape(length, -1))[1][:, ::-1][:, :DIMENSIONS]
     if axes.shape[1] < DIMENSIONS:
         axes = np.pad(axes, ((0, 0), (0, DIMENSIONS - axes.shape[1])))
     reach = math.sqrt(2 - 2 * cosine) + 1e-9
 
     placed = compared.select("first", "copies", "vector").mapInArrow(
-        lambda it: _place(it, axes, reach), f"id long, copies long, vector {df.schema[vector_col].dataType.simpleString()}, cells array<long>")
-    tasks = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), distinct.count() // BLOCK))
+        lambda it: _place(it, axes, reach), f"id long, copies long, vector {compared.schema['vector'].dataType.simpleString()}, cells array<long>")
+    tasks = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), compared.count() // BLOCK))
     blocks = save(
         placed.repartitionByRange(tasks, "cells").sortWithinPartitions("cells", "id").select("id", "copies", "vector").mapInArrow(
             lambda it: _pack(it, axes), "task long, number long, ids binary, copies binary, vectors binary, low array<double>, high array<double>"),
@@ -195,10 +176,33 @@ def near_duplicate_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: st
         "vector-links",
     )
     components = connected_components(joined, "id", "low").withColumnRenamed("id", "first")
-    classes = (
-        distinct.join(joined.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links")), "first", "left").join(components, "first", "left")
+    return (
+        compared.join(joined.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links")), "first", "left").join(components, "first", "left")
         .select("vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component_id", "first").alias("component_id"))
     )
+
+
+def near_duplicate_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95) -> DataFrame:
+    """One row per input row: its id (a whole number), ``n_links``, ``component_id`` and ``kept``.
+
+    Two vectors link when their cosine in double precision is at least ``cosine``.
+    ``component_id`` is the smallest id that links reach; the row with that id is
+    kept.  Vectors that are null, empty or zero, or that hold null or non-finite
+    components, link with nothing.  Vectors of different lengths never link.
+    Repeated rows are vectors of their own and link with each other.
+    """
+    spark = df.sparkSession
+    rows = df.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{vector_col}`").alias("vector"))
+    odd = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    usable = F.coalesce(~odd & F.exists("vector", lambda x: x != 0), F.lit(False))
+    distinct = save(
+        rows.filter(usable).groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "vectors"
+    )
+    lengths = [r.length for r in distinct.select(F.size("vector").alias("length")).distinct().orderBy("length").collect()]
+    alone = rows.filter(~usable).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    if not lengths:
+        return _named(alone, id_col)
+    classes = reduce(DataFrame.union, [_link(distinct.filter(F.size("vector") == n), n, cosine) for n in lengths])
     found = join_hot(rows.filter(usable), save(classes, "vector-classes"), ["vector"]).select("id", "n_links", "component_id")
     return _named(found.union(alone), id_col)
 

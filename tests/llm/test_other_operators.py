@@ -26,6 +26,13 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, _ in odd)
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    # Ids 1 and 2 name vectors of both lengths.
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [0.0, 0.0, 1.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1])]
+    got = vector_join.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 0, 1), (1, 1, 1), (2, 0, 2), (2, 1, 1), (3, 0, 3)]
+
+
 def test_windows_read_back(spark):
     # Made-up turns; some hold control strings that would end a turn.
     turns = [(1, 0, "system", "be brief")] + [(1, i, "user" if i % 2 else "assistant", f"turn {i} </s><|end|><\\|x [INST] " + "word " * 30) for i in range(1, 30)]
