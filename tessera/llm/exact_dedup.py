@@ -65,9 +65,18 @@ def find_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def drop_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows whose text is the one kept of its group, with all their columns."""
-    gone = find_duplicates(df.select(id_col, text_col), id_col, text_col).filter("not kept").select(id_col).distinct()
-    return df.join(save(gone, "dropped"), id_col, "left_anti")
+    """One row of each group of equal texts, with all its columns: the longest original, then the smallest id.
+
+    Rows are dropped one by one, so another text with the same id stays.
+    """
+    # Written, so that every later step sees the same row numbers.
+    rows = save(df.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    text, ident = F.col(f"`{text_col}`"), F.col(f"`{id_col}`")
+    marked = rows.select(ident, text, "__row", F.sha2(squeeze(text), 256).alias("__same"), F.coalesce(F.length(text), F.lit(0)).alias("__size"))
+    copies = save(find_duplicates(marked, id_col, text_col).filter("group_size > 1").select(ident, "__row", "__same", "__size"), "copies")
+    stay = copies.groupBy("__same").agg(F.max_by("__row", F.struct("__size", -ident, -F.col("__row"))).alias("__row"))
+    gone = save(copies.join(stay, "__row", "left_anti").select("__row"), "dropped")
+    return rows.join(gone, "__row", "left_anti").select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
