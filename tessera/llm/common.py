@@ -14,15 +14,15 @@ from tessera.session import shared_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def save(df: DataFrame, name: str) -> DataFrame:
-    """Write a table below ``spark.checkpoint.dir`` and read it back.
+def save(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write a table below ``spark.checkpoint.dir``, in one folder for each value of ``by``, and read it back.
 
     Later steps start from the files, so a lost executor costs no recomputation
     and Spark knows the table's true size when it picks a join.
     """
     spark: SparkSession = df.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/llm/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(by) or None)
     return spark.read.schema(df.schema).parquet(path)
 
 
