@@ -2,7 +2,9 @@
 
 Examples and texts are TF-IDF vectors over all words of the examples; words that
 tell toxic examples from others weigh more.  The examples are few enough to send
-to every task as an index, which compares each text with all of them.
+to every task as an inverted index.  The lists of common words are kept in blocks
+of examples with the largest weight in each, and only blocks that may hold one of
+the nearest examples are read.
 """
 
 from __future__ import annotations
@@ -13,19 +15,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import save
 from tessera.sources.tables import read_table
 
-# The classifier is fitted on at most so many labelled texts.
-EXAMPLES = 20_000
-# Texts that are compared at once; a word in more than one of so many examples has a dense row in the index.
-NEIGHBOURS, TEXTS, COMMON = 25, 64, 16
+# The classifier is fitted on at most so many labelled texts, of at most so many characters and one text more.
+EXAMPLES, EXAMPLE_CHARS = 4_000, 16_000_000
+# Examples in a block, texts that are compared at once, and blocks that are read before bounds are checked.
+NEIGHBOURS, BLOCK, TEXTS, FIRST = 10, 8, 64, 4
+# A word in more than one of so many examples has a list in blocks.
+COMMON = 16
 # More than single precision can be wrong by in a cosine.
 MARGIN = 1e-4
-# Weight of the overall rate in a score, in examples that match fully.
+# Weight of the overall rate in a score, in examples as close as the nearest one.
 PRIOR_WEIGHT = 0.5
 TOXIC_FROM = 0.3
 
@@ -76,92 +80,90 @@ def _places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class ExampleIndex:
-    """Inverted index of example vectors, for exact nearest neighbours by cosine.
-
-    Cosines with all examples are added up in single precision; those that may be
-    among the nearest are computed again in double precision.
-    """
-
-    def __init__(self, examples: list[tuple], idf: np.ndarray):
-        """``examples``: (id, label, terms, times); ``idf``: the weight of each term."""
-        self.given, self.idf = examples, idf
-        self.rate = sum(float(e[1]) for e in examples) / max(1, len(examples))
-        own = sorted((e for e in examples if len(e[2])), key=lambda e: e[0])
-        self.ids, self.labels = [e[0] for e in own], np.array([e[1] for e in own], np.float64)
-        self.sizes = np.array([len(e[2]) for e in own], np.int64)
+    """Block-max inverted index of example vectors, for exact nearest neighbours by cosine."""
+
+    def __init__(self, sizes: np.ndarray, terms: np.ndarray, times: np.ndarray, idf: np.ndarray):
+        """``sizes``: distinct terms of each example; ``terms`` and ``times``: one after another; ``idf``: the weight of each term."""
+        self.idf = idf
+        weights = (1 + np.log(times)) * idf[terms]
+        own = np.repeat(np.arange(len(sizes)), sizes)
+        weights /= np.sqrt(np.bincount(own, weights**2, len(sizes)))[own]
+        # Examples with the same heaviest term share blocks, which makes their bounds tight.
+        heaviest = np.zeros(len(sizes), np.int64)
+        rising = np.argsort(weights, kind="stable")
+        heaviest[own[rising]] = terms[rising]
+        self.order = np.lexsort((sizes, heaviest))
+        starts = (np.cumsum(sizes) - sizes)[self.order]
+        self.sizes = sizes[self.order]
+        run = _places(starts, self.sizes)
+        self.terms, self.weights = terms[run], weights[run]
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.terms = np.concatenate([np.zeros(0, np.int32), *[e[2] for e in own]]).astype(np.int32)
-        self.weights = np.concatenate([np.zeros(0), *[self.weigh(e[2], e[3]) for e in own]])
-        by_term = np.argsort(self.terms, kind="stable")
-        self.owners = np.repeat(np.arange(len(own), dtype=np.int32), self.sizes)[by_term]
-        self.parts = self.weights[by_term].astype(np.float32)
-        self.counts = np.bincount(self.terms, minlength=len(idf))
-        self.first = np.cumsum(self.counts) - self.counts
-        common = np.flatnonzero(self.counts * COMMON > len(own))
-        self.row = np.full(len(idf), -1, np.int32)
+        owner = np.repeat(np.arange(len(sizes)), self.sizes)
+        self.blocks = -(-len(sizes) // BLOCK)
+
+        counts = np.bincount(self.terms, minlength=len(idf))
+        common = np.flatnonzero(counts * COMMON > len(sizes))
+        self.row = np.full(len(idf), -1, np.int64)
         self.row[common] = np.arange(len(common))
-        self.dense = np.zeros((len(common), len(own)), np.float32)
-        for row, term in enumerate(common):
-            run = slice(self.first[term], self.first[term] + self.counts[term])
-            self.dense[row, self.owners[run]] = self.parts[run]
-
-    def __reduce__(self):
-        return ExampleIndex, (self.given, self.idf)  # much smaller than the index
-
-    def weigh(self, terms, times) -> np.ndarray:
-        weights = (1 + np.log(times)) * self.idf[terms]
-        return weights / np.sqrt((weights * weights).sum())
-
-    def nearest(self, terms, times) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the nearest examples, the nearest first; ties go to the first in the index."""
-        return next(self.nearest_of_each([(np.asarray(terms), np.asarray(times))]))
-
-    def nearest_of_each(self, texts: list[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The same for many texts, each with at least one term."""
-        own = [self.weigh(*text) for text in texts]
-        common = np.zeros((len(texts), len(self.dense)), np.float32)
+        listed = self.row[self.terms] >= 0
+        self.lists = np.zeros((self.blocks, BLOCK, len(common)), np.float32)
+        self.lists[owner[listed] // BLOCK, owner[listed] % BLOCK, self.row[self.terms[listed]]] = self.weights[listed]
+        self.largest = self.lists.max(axis=1, initial=0).T
+        rare = np.flatnonzero(~listed)
+        rare = rare[np.argsort(self.terms[rare], kind="stable")]
+        self.owners, self.parts = owner[rare], self.weights[rare]
+        self.counts = np.where(self.row < 0, counts, 0)
+        self.first = np.cumsum(self.counts) - self.counts
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions and cosines of each text's nearest examples, the nearest first; texts are (terms, times), one term at least."""
+        own = [(1 + np.log(times)) * self.idf[terms] for terms, times in texts]
+        own = [weights / np.sqrt(weights @ weights) for weights in own]
+        common = np.zeros((len(texts), len(self.largest)), np.float32)
         for i, (terms, _) in enumerate(texts):
-            rows = self.row[terms]
-            common[i, rows[rows >= 0]] = own[i][rows >= 0]
+            listed = self.row[terms] >= 0
+            common[i, self.row[terms[listed]]] = own[i][listed]
         query = np.zeros(len(self.idf))
-        for (terms, _), weights, cosines in zip(texts, own, common @ self.dense):
-            rare = self.row[terms] < 0
-            counts = self.counts[terms[rare]]
-            run = _places(self.first[terms[rare]], counts)
-            cosines = cosines + np.bincount(self.owners[run], self.parts[run] * np.repeat(weights[rare], counts), len(cosines))
-            last = max(0, len(cosines) - NEIGHBOURS)
-            best = np.flatnonzero((cosines > 0) & (cosines >= np.partition(cosines, last)[last] - MARGIN)) if len(cosines) else np.zeros(0, np.int64)
+        for (terms, _), weights, shared, bounds in zip(texts, own, common, common @ self.largest):
+            run = _places(self.first[terms], self.counts[terms])
+            sums = np.bincount(self.owners[run], self.parts[run] * np.repeat(weights, self.counts[terms]), self.blocks * BLOCK).reshape(-1, BLOCK)
+            bounds = bounds + sums.max(axis=1)
+            cosines = np.zeros(sums.shape)
+            at_least, waiting = 0.0, np.ones(self.blocks, bool)
+            read = np.argsort(-bounds, kind="stable")[:FIRST]
+            while len(read):
+                cosines[read] = self.lists[read] @ shared + sums[read]
+                waiting[read] = False
+                if cosines.size > NEIGHBOURS:
+                    at_least = np.partition(cosines, -NEIGHBOURS, axis=None)[-NEIGHBOURS] - MARGIN
+                read = np.flatnonzero(waiting & (bounds > 0) & (bounds >= at_least))
+            # The few that may be among the nearest, again in double precision.
+            best = np.flatnonzero((cosines.ravel() > 0) & (cosines.ravel() >= at_least))
             run = _places(self.starts[best], self.sizes[best])
             query[terms] = weights
             exact = np.bincount(np.repeat(np.arange(len(best)), self.sizes[best]), self.weights[run] * query[self.terms[run]], len(best))
             query[terms] = 0
+            best = self.order[best]
             order = np.lexsort((best, -exact))[:NEIGHBOURS]
             yield best[order], exact[order]
 
-    def score(self, texts: list[tuple]) -> Iterator[tuple[float, list[int]]]:
-        """Share of toxic examples among each text's nearest, weighed by closeness, and the nearest ones' ids."""
-        for best, cosines in self.nearest_of_each(texts):
-            votes = cosines**2
-            score = (votes @ self.labels[best] + PRIOR_WEIGHT * self.rate) / (votes.sum() + PRIOR_WEIGHT)
-            yield float(min(1.0, max(0.0, score))), [self.ids[i] for i in best[:3]]
-
 
-def _score(batches: Iterator[pa.RecordBatch], index) -> Iterator[pa.RecordBatch]:
-    known: dict[tuple, tuple[float, list[int]]] = {}
+def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """Share of toxic ones among each text's nearest examples, weighed by closeness, and the ids of the nearest."""
+    ids, labels, *vectors = shared.value
+    index, rate = ExampleIndex(*vectors), labels.mean() if len(labels) else 0.0
     for batch in batches:
         texts = list(zip(_lists(batch.column(1)), _lists(batch.column(2))))
-        keys = [(terms.tobytes(), times.tobytes()) for terms, times in texts]
-        if len(known) > 10_000:
-            known.clear()
-        new = list({key: text for key, text in zip(keys, texts) if len(text[0]) and key not in known}.items())
-        for i in range(0, len(new), TEXTS):
-            part = new[i : i + TEXTS]
-            known.update(zip([key for key, _ in part], index.value.score([text for _, text in part])))
-        found = [known.get(key, (0.0, [])) for key in keys]
-        yield pa.record_batch(
-            [batch.column(0), pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.list_(pa.int64()))],
-            ["id", "score", "evidence"],
-        )
+        scores, evidence = np.zeros(len(texts)), [[] for _ in texts]
+        known = [i for i, (terms, _) in enumerate(texts) if len(terms)]
+        for at in range(0, len(known), TEXTS):
+            some = known[at : at + TEXTS]
+            for i, (best, cosines) in zip(some, index.nearest([texts[i] for i in some])):
+                # Relative to the nearest: a text's length, which lowers all its cosines alike, cancels out.
+                votes = (cosines / cosines[0]) ** 2
+                scores[i] = (votes @ labels[best] + PRIOR_WEIGHT * rate) / (votes.sum() + PRIOR_WEIGHT)
+                evidence[i] = ids[best[:3]].tolist()
+        yield pa.record_batch([batch.column(0), pa.array(scores.clip(0, 1)), pa.array(evidence, pa.list_(pa.int64()))], ["id", "score", "evidence"])
 
 
 def _telling(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
@@ -177,22 +179,22 @@ def score_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) of texts in ``df``; null labels
     and texts that are missing are left out, and an id that is labelled twice is
-    toxic if one label says so.  At most ``EXAMPLES`` labelled texts are used, drawn
-    by a hash of their ids; word frequencies come from all rows of ``df``.  Words
-    that no example holds would lower all cosines of a text alike and do not count.
-    Texts that share no word with any example, null and empty ones among them,
-    score 0, and so does every text if there are no labels.
+    toxic if one label says so.  At most ``EXAMPLES`` labelled texts of
+    ``EXAMPLE_CHARS`` characters are used, drawn by a hash of their ids; word
+    frequencies come from all rows of ``df``.  Texts that share no word with any
+    example, null and empty ones among them, score 0, and so does every text if there
+    are no labels.
     """
     spark = df.sparkSession
     docs = df.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    drawn = save(
-        labels.filter("toxic is not null and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("id"))
-        .agg(F.max("toxic").cast("int").alias("label")).orderBy(F.xxhash64("id"), "id").limit(EXAMPLES),
-        "examples",
-    )
-    chosen = F.broadcast(drawn)  # at most EXAMPLES short rows
+    given = labels.filter("toxic is not null and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.max("toxic").cast("int").alias("label"))
+    drawn = F.broadcast(given.orderBy(F.xxhash64("id"), "id").limit(EXAMPLES))  # short rows
+    sized = docs.select("id", F.length("text").alias("chars")).join(drawn, "id")
+    earlier = F.sum("chars").over(Window.orderBy(F.xxhash64("id"), "id").rowsBetween(Window.unboundedPreceding, -1))
+    drawn = save(sized.withColumn("earlier", F.coalesce(earlier, F.lit(0))).filter(F.col("earlier") < EXAMPLE_CHARS).select("id", "label").distinct(), "examples")
+    chosen = F.broadcast(drawn)
     totals = dict(drawn.groupBy("label").count().collect())
-    # The words of at most EXAMPLES texts.
+    # The words of a bounded number of characters.
     words = (
         docs.join(chosen, "id").select("label", "text").mapInArrow(_distinct_words, "word string, label int, n long")
         .groupBy("word").agg(F.sum(F.col("n") * F.col("label")).alias("toxic"), F.sum(F.col("n") * (1 - F.col("label"))).alias("clean"))
@@ -206,11 +208,11 @@ def score_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     frequency[counted["term"].to_numpy()] = counted["count"].to_numpy()
     telling = _telling(words["toxic"].to_numpy(), words["clean"].to_numpy(), totals.get(1, 0), totals.get(0, 0))
     weights = (1 + np.log((1 + vectors.count()) / (1 + frequency))) * (1 + telling**2)
-    found = vectors.join(chosen, "id").select("id", "label", "terms", "times").toArrow().combine_chunks()
-    columns = [found[c].combine_chunks() for c in found.column_names]
-    examples = list(zip(columns[0].to_pylist(), columns[1].to_pylist(), _lists(columns[2]), _lists(columns[3])))
-    index = spark.sparkContext.broadcast(ExampleIndex(examples, weights))
-    return vectors.mapInArrow(lambda it: _score(it, index), "id long, score double, evidence array<long>").withColumnRenamed("id", id_col)
+    examples = vectors.join(chosen, "id").filter(F.size("terms") > 0).orderBy("id").select("id", "label", "terms", "times").toArrow()
+    terms, times = (np.concatenate([np.zeros(0, np.int32), *_lists(examples[c].combine_chunks())]) for c in ("terms", "times"))
+    sizes = np.asarray(examples["terms"].combine_chunks().value_lengths(), np.int64)
+    shared = spark.sparkContext.broadcast((examples["id"].to_numpy(), examples["label"].to_numpy(), sizes, terms, times, weights))
+    return vectors.mapInArrow(lambda it: _score(it, shared), "id long, score double, evidence array<long>").withColumnRenamed("id", id_col)
 
 
 def learning_labels(labels: DataFrame) -> DataFrame:

@@ -59,16 +59,15 @@ def test_audit_finds_exactly_the_damage(spark):
 
 def test_block_bounds_lose_no_neighbour():
     draw = np.random.default_rng(5)
-    examples = []
-    for i in range(700):
-        terms = sorted(draw.choice(40, draw.integers(1, 6), replace=False).tolist())
-        examples.append((i, int(draw.random() < 0.3), terms, draw.integers(1, 4, len(terms)).tolist()))
-    index = toxicity.ExampleIndex(examples, 1 + draw.random(40))
-    dense = np.zeros((700, 40))
-    for row, key in enumerate(index.ids):
-        dense[row, examples[key][2]] = index.weigh(*examples[key][2:])
-    for _, _, terms, times in examples[:50]:
-        query = np.zeros(40)
-        query[terms] = index.weigh(terms, times)
-        want = np.sort(dense @ query)[::-1][: toxicity.NEIGHBOURS]
-        assert index.nearest(terms, times)[1] == pytest.approx(want[want > 0])
+    sizes, common = draw.integers(1, 12, 700), np.arange(400, 0, -1) / 80200
+    terms = np.concatenate([draw.choice(400, n, replace=False, p=common) for n in sizes])
+    times, idf = draw.integers(1, 5, len(terms)), 1 + draw.random(400)
+    dense = np.zeros((700, 400))
+    dense[np.repeat(np.arange(700), sizes), terms] = (1 + np.log(times)) * idf[terms]
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    index = toxicity.ExampleIndex(sizes, terms, times, idf)
+    texts = list(zip(np.split(terms, np.cumsum(sizes)[:-1]), np.split(times, np.cumsum(sizes)[:-1])))
+    for row, (best, cosines) in enumerate(index.nearest(texts)):
+        all_cosines = dense @ dense[row]
+        want = np.sort(all_cosines)[::-1][: toxicity.NEIGHBOURS]
+        assert cosines == pytest.approx(want[want > 0]) and all_cosines[best] == pytest.approx(cosines)
