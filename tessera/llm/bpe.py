@@ -11,8 +11,9 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from functools import lru_cache
+import sys
 from itertools import chain, count
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from tessera.sources.tables import read_table
 
 # Cuts a text into contractions, words, numbers, other signs and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# A worker forgets pre-tokens that it has not met among the last so many different ones.
-REMEMBERED = 300_000
+# A worker forgets pre-tokens that it has not met among the last so many different ones, and long ones at once.
+REMEMBERED, LONG = 150_000, 40
 # For shifting hashes: a prime above all of them and an odd step.
 PRIME, STEP = 2**32 + 15, 0x9E3779B1
 # In place of the id of a piece that has been merged into the one before it.
@@ -137,6 +138,8 @@ class _Pieces(dict):
             piece = text.encode()
             rank = self.table.rank(piece)
             ids = (rank,) if rank >= 0 else merge(piece, self.table)
+            if len(text) > LONG:
+                return ids
         if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()
@@ -144,10 +147,43 @@ class _Pieces(dict):
         return ids
 
 
-@lru_cache(maxsize=1)
-def _pieces(table: PerfectHash) -> _Pieces:
-    """The pre-tokens that this Python worker remembers; they serve all its tasks until another vocabulary comes."""
-    return _Pieces(table)
+class _Worker:
+    """The tables of one vocabulary in a Python worker."""
+
+    def __init__(self, vocabulary: list[bytes], table: dict):
+        own = PerfectHash.__new__(PerfectHash)
+        vars(own).update(table)
+        self.pieces, self.cut = _Pieces(own), regex.compile(SPLIT).findall
+        self.entries = pa.array(vocabulary, pa.large_binary())
+        self.lengths = np.array([len(x) for x in vocabulary], np.int64)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        parts, counts = [np.zeros(0, np.int32)], [0]
+        for value in texts:
+            parts.append(np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, self.cut(value.as_py() or ""))), np.int32))
+            counts.append(len(parts[-1]))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(np.concatenate(parts)))
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        flat = lists.flatten()
+        ends = np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths()))])
+        sizes = np.concatenate([[0], np.cumsum(self.lengths[np.asarray(flat)])])
+        # The taken entries lie end to end in one buffer: only the borders between texts are new.
+        body = self.entries.take(flat).buffers()[2] or pa.py_buffer(b"")
+        borders = pa.py_buffer(sizes[ends].astype(np.int32).tobytes())
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, borders, body])
+
+
+def _worker(key: str, shared) -> _Worker:
+    """This Python worker's tables.  They serve all its tasks until another vocabulary comes.
+
+    Functions that are sent by value have no lasting module, so the tables are kept in one made for them.
+    """
+    kept = sys.modules.setdefault("byte_pair_tables", ModuleType("byte_pair_tables"))
+    if getattr(kept, "key", None) != key:
+        kept.worker = None  # frees the old tables before new ones are read
+        kept.worker, kept.key = _Worker(*shared.value), key
+    return kept.worker
 
 
 class Codec:
@@ -159,44 +195,42 @@ class Codec:
 
     def __init__(self, spark: SparkSession, rank_file: str):
         vocabulary = read_ranks(rank_file)
-        self._shared = spark.sparkContext.broadcast((vocabulary, PerfectHash(vocabulary)))
+        self._key = xxhash.xxh3_128_hexdigest(b"\0".join(base64.b64encode(v) for v in vocabulary))
+        # Plain lists and dictionaries: workers need not have this package.
+        self._shared = spark.sparkContext.broadcast((vocabulary, vars(PerfectHash(vocabulary))))
 
     def encode(self, text):
         """The text's ids as ``array<int>``; null and empty texts give an empty array."""
-        shared = self._shared
+        key, shared = self._key, self._shared
 
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
-            pieces, cut = _pieces(shared.value[1]), regex.compile(SPLIT).findall
-            parts, counts = [], []
-            for value in texts:
-                parts.append(np.fromiter(chain.from_iterable(map(pieces.__getitem__, cut(value.as_py() or ""))), np.int32))
-                counts.append(len(parts[-1]))
-            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *parts])))
+            return _worker(key, shared).encode(texts)
 
         return ids(text)
 
     def decode(self, ids):
         """The bytes that an ``array<int>`` of ids stands for; null gives no bytes."""
-        shared, state = self._shared, {}
+        key, shared = self._key, self._shared
 
         @F.arrow_udf("binary")
         def joined(lists: pa.Array) -> pa.Array:
-            if not state:
-                state["entries"] = pa.array(shared.value[0], pa.large_binary())
-                state["lengths"] = np.array([len(x) for x in shared.value[0]], np.int64)
-            flat = lists.flatten()
-            ends = np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths()))])
-            sizes = np.concatenate([[0], np.cumsum(state["lengths"][np.asarray(flat)])])
-            # The taken entries lie end to end in one buffer: only the borders between texts are new.
-            body = state["entries"].take(flat).buffers()[2] or pa.py_buffer(b"")
-            borders = pa.py_buffer(sizes[ends].astype(np.int32).tobytes())
-            return pa.Array.from_buffers(pa.binary(), len(lists), [None, borders, body])
+            return _worker(key, shared).decode(lists)
 
         # With a built-in function in between, ids that come from encode() are computed once, not once for each use.
         return joined(F.coalesce(ids, F.array().cast("array<int>")))
 
+    def round_trip(self, text):
+        """A struct of a text's ``ids`` and of the ``bytes`` that they stand for, both made in one Python worker."""
+        key, shared = self._key, self._shared
+
+        @F.arrow_udf("struct<ids: array<int>, bytes: binary>")
+        def both(texts: pa.Array) -> pa.Array:
+            ids = _worker(key, shared).encode(texts)
+            return pa.StructArray.from_arrays([ids, _worker(key, shared).decode(ids)], ["ids", "bytes"])
+
+        return both(text)
+
 
 def encode_documents(df: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add each whole text's token ids.  Other columns stay; an ``ids`` column is replaced."""
@@ -212,10 +246,10 @@ def token_digests(spark: SparkSession, sf_dir: str, rank_file: str | None = None
     multilingual rank file in the folder that ``TOKENIZER_DIR`` names.
     """
     codec = Codec(spark, rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = read_table(spark, sf_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    encoded = read_table(spark, sf_dir, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("both")).select("doc_id", "both.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
     )
