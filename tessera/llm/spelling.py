@@ -27,9 +27,11 @@ COMMONER = 10
 
 def count_words(df: DataFrame, text_col: str = "text", shortest: int = 7, times: int = 2) -> DataFrame:
     """``word`` and ``n`` of all words with so many letters and occurrences; only A to Z are lower-cased."""
-    lower = F.translate(F.col(f"`{text_col}`"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = df.select(F.explode(F.regexp_extract_all(lower, F.lit(LETTERS), F.lit(0))).alias("word"))
-    return words.filter(F.length("word") >= shortest).groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= times)
+    words = df.select(F.explode(F.regexp_extract_all(F.col(f"`{text_col}`"), F.lit(LETTERS), F.lit(0))).alias("raw")).filter(F.length("raw") >= shortest)
+    # Counted as written first, so that each spelling is lower-cased once.
+    counted = words.groupBy("raw").agg(F.count("*").alias("n"))
+    lower = F.translate("raw", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return counted.groupBy(lower.alias("word")).agg(F.sum("n").alias("n")).filter(F.col("n") >= times)
 
 
 def _has_letter(letters: np.ndarray, asked: np.ndarray) -> np.ndarray:
