@@ -20,14 +20,21 @@ from tessera.llm.toxicity import TOXIC_FROM, score_toxicity
 from tessera.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(save(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row; written, so that every later step sees the same numbers."""
+    return save(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows are dropped by number, so another text with the same id stays."""
+    return rows.join(save(dropped.select("__row"), "dropped"), "__row", "left_anti").drop("__row")
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose nearest labelled examples are toxic."""
-    scored = score_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, scored.filter(F.col("score") >= TOXIC_FROM))
+    rows = _numbered(docs)
+    labels = read_table(spark, sf_dir, "labels").join(rows.select("doc_id", "__row"), "doc_id").select(F.col("__row").alias("doc_id"), "toxic")
+    return _without(rows, score_toxicity(rows, labels, id_col="__row").filter(F.col("score") >= TOXIC_FROM))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +43,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).filter("doc_id <> component_id"))
+    """Keep the first document of each group of near duplicates."""
+    rows = _numbered(docs)
+    return _without(rows, near_duplicates(rows, id_col="__row").filter("__row <> component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
