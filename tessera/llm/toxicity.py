@@ -60,10 +60,10 @@ def _count_terms(batches: Iterator[pa.RecordBatch], number) -> Iterator[pa.Recor
     for batch in batches:
         terms, times, at = [], [], [0]
         for text in batch.column(1):
-            for word, n in Counter(words_of(text.as_py())).items():
-                if (term := known.get(word)) is not None:
-                    terms.append(term)
-                    times.append(n)
+            counts = Counter(map(known.get, words_of(text.as_py())))
+            counts.pop(None, None)
+            terms.extend(counts)
+            times.extend(counts.values())
             at.append(len(terms))
         lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(x, pa.int32())) for x in (terms, times)]
         yield pa.record_batch([batch.column(0), *lists], ["id", "terms", "times"])
@@ -106,9 +106,9 @@ class ExampleIndex:
         self.row = np.full(len(idf), -1, np.int64)
         self.row[common] = np.arange(len(common))
         listed = self.row[self.terms] >= 0
-        self.lists = np.zeros((self.blocks, BLOCK, len(common)), np.float32)
-        self.lists[owner[listed] // BLOCK, owner[listed] % BLOCK, self.row[self.terms[listed]]] = self.weights[listed]
-        self.largest = self.lists.max(axis=1, initial=0).T
+        self.lists = np.zeros((len(common), self.blocks, BLOCK), np.float32)
+        self.lists[self.row[self.terms[listed]], owner[listed] // BLOCK, owner[listed] % BLOCK] = self.weights[listed]
+        self.largest = self.lists.max(axis=2, initial=0)
         rare = np.flatnonzero(~listed)
         rare = rare[np.argsort(self.terms[rare], kind="stable")]
         self.owners, self.parts = owner[rare], self.weights[rare]
@@ -128,11 +128,12 @@ class ExampleIndex:
             run = _places(self.first[terms], self.counts[terms])
             sums = np.bincount(self.owners[run], self.parts[run] * np.repeat(weights, self.counts[terms]), self.blocks * BLOCK).reshape(-1, BLOCK)
             bounds = bounds + sums.max(axis=1)
+            rows = np.flatnonzero(shared)
             cosines = np.zeros(sums.shape)
             at_least, waiting = 0.0, np.ones(self.blocks, bool)
             read = np.argsort(-bounds, kind="stable")[:FIRST]
             while len(read):
-                cosines[read] = self.lists[read] @ shared + sums[read]
+                cosines[read] = np.tensordot(shared[rows], self.lists[rows[:, None], read], 1) + sums[read]
                 waiting[read] = False
                 if cosines.size > NEIGHBOURS:
                     at_least = np.partition(cosines, -NEIGHBOURS, axis=None)[-NEIGHBOURS] - MARGIN
