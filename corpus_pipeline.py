@@ -20,19 +20,18 @@ from tessera.llm.toxicity import TOXIC_FROM, score_toxicity
 from tessera.sources.tables import read_table
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row; written, so that every later step sees the same numbers."""
-    return save(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key for each id and text, so that another text with the same id is a document of its own."""
+    return docs.withColumn("__row", F.xxhash64("doc_id", "text"))
 
 
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows are dropped by number, so another text with the same id stays."""
     return rows.join(save(dropped.select("__row"), "dropped"), "__row", "left_anti").drop("__row")
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose nearest labelled examples are toxic."""
-    rows = _numbered(docs)
+    rows = _keyed(docs)
     labels = read_table(spark, sf_dir, "labels").join(rows.select("doc_id", "__row"), "doc_id").select(F.col("__row").alias("doc_id"), "toxic")
     return _without(rows, score_toxicity(rows, labels, id_col="__row").filter(F.col("score") >= TOXIC_FROM))
 
@@ -44,7 +43,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    rows = _numbered(docs)
+    rows = _keyed(docs)
     return _without(rows, near_duplicates(rows, id_col="__row").filter("__row <> component_id"))
 
 
