@@ -173,6 +173,18 @@ def domain_coverage(spark: SparkSession, root: str, cutoff: str = "2026-04-01T00
     )
 
 
+def extend_saved_domain(spark: SparkSession, root: str, cutoff: str = "2026-04-01T00:00:00Z") -> DataFrame:
+    """The domain of the readings that arrived before ``cutoff``, grown by the carrier values of all later ones."""
+    plan = reading_plan(spark, root, 1)
+    readings = read_table(spark, root, READINGS)
+    at = F.lit(cutoff).cast("timestamp")
+    path = os.path.join(new_output_dir(spark, "domain-growing"), "domain")
+    dom.start_domain(dom.build_domain(readings.filter(F.col("ingested_at") < at), plan.carriers, plan.delta), path)
+    later = dom.carrier_values(readings.filter(F.col("ingested_at") >= at), plan.carriers)
+    return dom.extend_domain(spark, path, later, plan.delta).select(
+        "column_name", "value", "members", "slot", "group_size", (F.col("version") > 0).alias("is_new"))
+
+
 # ---------------------------------------------------------------- embedding
 
 

@@ -11,7 +11,10 @@ reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import keyed_hash
@@ -19,9 +22,9 @@ from tessera.operators.embed import hit_cells, signature_char
 from tessera.plans.plan import MarkPlan
 
 
-def _hits_with_groups(suspect: DataFrame, plan: MarkPlan, key: str, domain: DataFrame) -> DataFrame:
+def _hits_with_groups(suspect: DataFrame, plan: MarkPlan, key: str, domain: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Hits whose value has a group of two or more; no other hit can vote."""
-    cells = hit_cells(suspect, plan, key).filter(F.col("value").isNotNull())
+    cells = hit_cells(suspect, plan, key, keep).filter(F.col("value").isNotNull())
     groups = domain.select(
         F.col("column_name").alias("__gc"), F.col("value").alias("__gv"), "members", "group_size"
     ).filter("group_size >= 2")
@@ -84,12 +87,49 @@ def detect_votes(suspect: DataFrame, plan: MarkPlan, key: str, domain: DataFrame
     )
 
 
-def decode_signature(votes: DataFrame, plan: MarkPlan) -> DataFrame:
-    """``(bit_pos, votes0, votes1, bit, expected)``: majority per bit, ties undecided (null)."""
+def votes_under_attack(
+    marked: DataFrame, attacked: Mapping[str, DataFrame], level: str, strengths: Sequence[int],
+    plan: MarkPlan, key: str, domain: DataFrame,
+) -> DataFrame:
+    """``(attack, strength, bit_pos, votes0, votes1)`` for each attack at growing strength, from one pass.
+
+    At strength ``s`` the rows whose ``level`` column is below ``s`` come from the
+    attacked table and all others from the marked one; attacks must leave locators
+    and ``level`` as they are.  Each row is voted on once as marked and once as
+    attacked, and carries a bit for every strength at which it is in that state, so
+    the work does not grow with the number of strengths.  The votes equal those of
+    :func:`detect_votes` on each mixed table; bits without votes have no row.
+    """
+
+    def scored(table: DataFrame, inside: Sequence[Column]) -> DataFrame:
+        present = reduce(lambda a, b: a.bitwiseOR(b), [F.when(c, F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(inside)])
+        hits = _hits_with_groups(table, plan, key, domain, [level]).filter("s0 <> s1 and (value = s0 or value = s1)")
+        return hits.select("locator_position", "x", "bit_pos", (F.col("value") == F.col("s1")).alias("one"), present.alias("present"))
+
+    below = [F.col(level) < s for s in strengths]
+    names = F.array(*[F.lit(name) for name in attacked])
+    rows = scored(marked, [~c for c in below]).withColumn("attack", F.explode(names))
+    for name, table in attacked.items():
+        rows = rows.unionByName(scored(table, below).withColumn("attack", F.lit(name)))
+    seen = rows.groupBy("attack", "locator_position", "x", "bit_pos").agg(
+        F.coalesce(F.bit_or(F.when(~F.col("one"), F.col("present"))), F.lit(0)).alias("any0"),
+        F.coalesce(F.bit_or(F.when(F.col("one"), F.col("present"))), F.lit(0)).alias("any1"),
+    )
+    # A locator value whose rows disagree at a strength abstains there.
+    only0, only1 = (F.col(a).bitwiseAND(F.bitwise_not(F.col(b))) for a, b in (("any0", "any1"), ("any1", "any0")))
+    sums = seen.groupBy("attack", "bit_pos").agg(
+        *[F.sum((F.shiftright(v, i).bitwiseAND(F.lit(1))).cast("long")).alias(f"v{b}_{i}") for b, v in ((0, only0), (1, only1)) for i in range(len(strengths))])
+    per_strength = F.array(*[
+        F.struct(F.lit(s).alias("strength"), F.col(f"v0_{i}").alias("votes0"), F.col(f"v1_{i}").alias("votes1")) for i, s in enumerate(strengths)])
+    return sums.select("attack", "bit_pos", F.explode(per_strength).alias("s")).select("attack", "s.strength", "bit_pos", "s.votes0", "s.votes1")
+
+
+def decode_signature(votes: DataFrame, plan: MarkPlan, keep: Sequence[str] = ()) -> DataFrame:
+    """``(keep, bit_pos, votes0, votes1, bit, expected)``: majority per bit, ties undecided (null)."""
     bit = F.when(F.col("votes1") > F.col("votes0"), 1).when(F.col("votes0") > F.col("votes1"), 0)
     expected = signature_char(plan.signature, F.col("bit_pos")).cast("int")
     return votes.select(
-        "bit_pos", "votes0", "votes1", bit.cast("int").alias("bit"), expected.alias("expected")
+        *keep, "bit_pos", "votes0", "votes1", bit.cast("int").alias("bit"), expected.alias("expected")
     )
 
 

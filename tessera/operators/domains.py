@@ -14,14 +14,17 @@ never collected; lookups are joins.
 from __future__ import annotations
 
 import math
+import os
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tessera.operators.bands import best_runs, cut_bands
 from tessera.operators.common import col_ref, column_type
+from tessera.session import list_names, publish_folder
 
 DOMAIN_SCHEMA = "column_name string, value double, members array<double>, slot int, group_size int"
 
@@ -108,6 +111,30 @@ def save_domain(domain: DataFrame, path: str) -> DataFrame:
     return domain.sparkSession.read.parquet(path)
 
 
+def start_domain(domain: DataFrame, path: str) -> DataFrame:
+    """Save a domain that may grow later: its groups are version 0 of the folder."""
+    domain.write.parquet(os.path.join(path, "version=0"))
+    return domain.sparkSession.read.parquet(path)
+
+
+def extend_domain(spark: SparkSession, path: str, values: DataFrame, delta: float) -> DataFrame:
+    """Add the ``(column_name, value)`` pairs that a growing domain lacks, as a version of their own.
+
+    New values are banded and cut into runs among themselves; saved groups keep their
+    members and slots, so marks made earlier stay readable.  The new version appears
+    whole or not at all, and extending again by the same values adds nothing.  Returns
+    the domain with ``version``, which detection can read as it is.
+    """
+    saved = spark.read.parquet(path)
+    missing = values.join(saved.select("column_name", "value"), ["column_name", "value"], "left_anti").checkpoint(eager=True)
+    if not missing.isEmpty():
+        latest = max(int(name.removeprefix("version=")) for name in list_names(spark, path) if name.startswith("version="))
+        draft = os.path.join(path, f"_draft-{uuid.uuid4().hex}")
+        min_spread_groups(relative_bands(missing, delta)).write.parquet(draft)
+        publish_folder(spark, draft, os.path.join(path, f"version={latest + 1}"))
+    return spark.read.parquet(path)
+
+
 def synonym_domain(values: DataFrame, synonyms: DataFrame) -> DataFrame:
     """Groups of interchangeable spellings for category values.
 

@@ -82,6 +82,14 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
+    """Move a finished folder to its place, so that readers see it whole or not at all; fail if the place is taken."""
+    fs, source = _fs_path(spark, draft)
+    _, target = _fs_path(spark, path)
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(path)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below a folder (empty when it does not exist)."""
     fs, p = _fs_path(spark, path)
