@@ -112,8 +112,8 @@ SYNONYM_COLUMNS = {
 }
 
 
-def domain_synonyms(spark: SparkSession, root: str) -> DataFrame:
-    """Synonym groups of the category columns of readings, people and payments."""
+def category_values(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct values of the category columns of readings, people and payments."""
     values = None
     for table, cols in SYNONYM_COLUMNS.items():
         df = read_table(spark, root, table)
@@ -121,8 +121,24 @@ def domain_synonyms(spark: SparkSession, root: str) -> DataFrame:
             F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), col_ref(c).alias("value")) for c in cols]))
         ).select("col.*")
         values = cells if values is None else values.unionByName(cells)
-    values = values.filter(F.col("value").isNotNull()).distinct()
-    return dom.synonym_domain(values, read_table(spark, root, "value_synonyms"))
+    return values.filter(F.col("value").isNotNull()).distinct()
+
+
+def domain_synonyms(spark: SparkSession, root: str) -> DataFrame:
+    """Synonym groups of the category columns of readings, people and payments."""
+    return dom.synonym_domain(category_values(spark, root), read_table(spark, root, "value_synonyms"))
+
+
+def closed_synonym_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Synonym groups without overlap; people are marked with them, and the verdict of detection is saved beside them."""
+    folder = new_output_dir(spark, "closed-synonyms")
+    domain = dom.save_domain(
+        dom.closed_synonym_groups(category_values(spark, root), read_table(spark, root, "value_synonyms")), os.path.join(folder, "domain"))
+    plan = reading_plan(spark, root, 5)
+    embed(read_table(spark, root, "census_people"), plan, DEFAULT_KEY, domain).write.parquet(os.path.join(folder, "marked"))
+    votes = detect_votes(spark.read.parquet(os.path.join(folder, "marked")), plan, DEFAULT_KEY, domain)
+    verify_signature(decode_signature(votes, plan), plan.signature, 0.9).write.json(os.path.join(folder, "verdict"))
+    return domain
 
 
 def lookup_group(spark: SparkSession, root: str) -> DataFrame:

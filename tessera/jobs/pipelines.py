@@ -256,7 +256,8 @@ def mark_raw_csv_files(spark: SparkSession, root: str, key: str = DEFAULT_KEY, s
     changes = looked.filter(F.col("group_size") >= 2).select(
         "file_id", "line_no", "field", F.col("text").alias("old"), new_text.alias("new")
     ).filter(F.col("new") != F.trim("old"))
-    patched = patch_lines(lines, changes, ",", quoted=True)
+    # Written below and returned, but computed once.
+    patched = patch_lines(lines, changes, ",", quoted=True).checkpoint(eager=True)
     folder = new_output_dir(spark, "marked-csv")
     write_lines(patched, os.path.join(folder, "lines"))
     return patched

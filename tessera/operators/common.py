@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType, StructType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, LongType, NumericType, StringType, StructType
 
 
 def column_type(df: DataFrame, name: str) -> DataType:
@@ -29,6 +29,14 @@ def col_ref(name: str) -> Column:
     return ref
 
 
+def exact_double(col: Column, data_type: DataType) -> Column:
+    """A number as a double; null for NaN and for large integers and long decimals that a double cannot hold exactly."""
+    value = col.cast("double")
+    if isinstance(data_type, (LongType, DecimalType)):
+        return F.when(value.try_cast(data_type) == col, value)
+    return F.when(~F.isnan(value), value)
+
+
 def is_missing(col: Column, data_type: DataType) -> Column:
     """Null, or NaN for floating columns."""
     if isinstance(data_type, (DoubleType, FloatType)):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tessera.operators.bands import best_runs, cut_bands
-from tessera.operators.common import col_ref, column_type
+from tessera.operators.common import col_ref, column_type, exact_double
 from tessera.session import list_names, publish_folder
 
 DOMAIN_SCHEMA = "column_name string, value double, members array<double>, slot int, group_size int"
@@ -36,15 +36,18 @@ SMALL_RANGE_MAX_SPAN = 10.0
 def carrier_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct non-null, non-NaN values of numeric columns as ``(column_name, value double)``.
 
+    Numbers that a double cannot hold exactly are left out, so marking never writes a
+    rounded value; such cells stay as they are.
+
     The unpivot is a narrow projection; ``distinct`` aggregates map-side first,
     so a value repeated in a third of all rows costs one row per task.
     """
     cells = df.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), col_ref(c).cast("double").alias("value")) for c in columns])
+            F.array(*[F.struct(F.lit(c).alias("column_name"), exact_double(col_ref(c), column_type(df, c)).alias("value")) for c in columns])
         ).alias("cell")
     ).select("cell.*")
-    return cells.filter(F.col("value").isNotNull() & ~F.isnan("value")).distinct()
+    return cells.filter(F.col("value").isNotNull()).distinct()
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -155,6 +158,34 @@ def synonym_domain(values: DataFrame, synonyms: DataFrame) -> DataFrame:
     )
 
 
+def closed_synonym_groups(values: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """Synonym groups that never overlap, as a domain in which every written value can vote.
+
+    ``values`` is ``(column_name, value)`` and ``synonyms`` is ``(column_name, value,
+    synonym)``.  Spellings that a synonym row pairs, directly or through others, form one
+    group; a listed spelling that no cell holds takes part as well.  In each round every
+    spelling takes the first spelling that its neighbours know, and then the one that
+    this one knows, so rounds grow with the logarithm of a chain's length.
+    """
+    links = synonyms.select("column_name", "value", F.col("synonym").alias("other")).filter("value is not null and other is not null")
+    spellings = values.select("column_name", "value").filter("value is not null").union(links.select("column_name", "value")).union(links.select("column_name", "other")).distinct()
+    both = links.union(links.select("column_name", "other", "value")).filter("value <> other").distinct().checkpoint(eager=True)
+    known = spellings.withColumn("first", F.col("value")).checkpoint(eager=True)
+    while True:
+        of_others = known.select("column_name", F.col("value").alias("other"), F.col("first").alias("near"))
+        near = both.join(of_others, ["column_name", "other"]).groupBy("column_name", "value").agg(F.min("near").alias("near"))
+        nearer = known.join(near, ["column_name", "value"], "left").select("column_name", "value", "first", F.least("first", "near").alias("next"))
+        further = known.select("column_name", F.col("value").alias("next"), F.col("first").alias("far"))
+        moved = nearer.join(further, ["column_name", "next"]).select("column_name", "value", F.col("first").alias("old"), F.least("next", "far").alias("first"))
+        moved = moved.checkpoint(eager=True)
+        known = moved.drop("old")
+        if moved.filter("old <> first").isEmpty():
+            break
+    groups = known.groupBy("column_name", "first").agg(F.array_sort(F.collect_list("value")).alias("members"))
+    return groups.select("column_name", "members", F.posexplode("members").alias("slot", "value")).select(
+        "column_name", "value", "members", "slot", F.size("members").alias("group_size"))
+
+
 def text_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct non-null text cells ``(column_name, value)`` of the named columns."""
     cells = df.select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 from tessera.functions.hashing import canonical_text, draws, keyed_hash
-from tessera.operators.common import col_ref, column_type
+from tessera.operators.common import col_ref, column_type, exact_double
 from tessera.plans.plan import MarkPlan
 
 # Spread of rows without a write over shuffle partitions in the non-broadcast lookup.
@@ -94,8 +94,7 @@ def winning_write(plan: MarkPlan, carrier_index: int) -> tuple[Column, Column, C
 def _value_for_lookup(col: Column, data_type: DataType, domain_type: DataType) -> Column:
     if isinstance(domain_type, StringType):
         return col.cast("string")
-    value = col.cast("double")
-    return F.when(~F.isnan(value), value)
+    return exact_double(col, data_type)
 
 
 def _set_field(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -224,10 +223,7 @@ def hit_cells(df: DataFrame, plan: MarkPlan, key: str, keep: Sequence[str] = ())
     numeric = all(isinstance(t, NumericType) for t in types)
     vals = []
     for c, t in zip(plan.carriers, types):
-        v = col_ref(c).cast("double") if numeric else col_ref(c).cast("string")
-        if numeric:
-            v = F.when(~F.isnan(v), v)
-        vals.append(v)
+        vals.append(exact_double(col_ref(c), t) if numeric else col_ref(c).cast("string"))
     values = F.array(*vals)
     carriers = F.array(*[F.lit(c) for c in plan.carriers])
     per_pos = F.array(

@@ -257,7 +257,7 @@ def choose_locators(
         filled = nulls[c].rows - nulls[c].nulls
         if c not in pool and c not in declared and nulls[c].distinct_values >= LOCATOR_MIN_DISTINCT_SHARE * max(filled, 1):
             pool.append(c)
-    drawn = sorted(pool, key=lambda c: _seeded_order(seed, c))[: max(0, min(count, len(pool)) - len(declared))]
+    drawn = sorted(pool, key=lambda c: _seeded_order(seed, c))[: max(0, count - len(declared))]
     chosen = list(declared) + drawn
     return spark.createDataFrame([(i, c) for i, c in enumerate(chosen)], "position int, column_name string")
 

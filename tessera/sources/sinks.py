@@ -57,7 +57,8 @@ def patch_lines(lines: DataFrame, changes: DataFrame, sep: str = "~", quoted: bo
     ``changes`` is ``(file_id, line_no, field, old, new)``.  In a changed line,
     the whole field at the header position of ``field`` is replaced when it
     equals ``old``; separators, other fields and a trailing carriage return
-    stay as they were.  Header lines are never touched.
+    stay as they were.  With ``quoted``, ``old`` and ``new`` are the values without
+    quotes, and a quoted field stays quoted.  Header lines are never touched.
     """
     distinct = rec.distinct_lines(lines)
     headers = distinct.filter(F.col("line_no") == 1).select(
@@ -79,8 +80,12 @@ def patch_lines(lines: DataFrame, changes: DataFrame, sep: str = "~", quoted: bo
     parts = _split_fields(body, sep, quoted)
 
     def apply(v, i):
-        match = F.filter(F.col("edits"), lambda e: (e["pos"] == i) & (e["old"] == v))
-        return F.when(F.size(match) > 0, F.element_at(match, 1)["new"]).otherwise(v)
+        in_quotes = F.lit(quoted) & v.rlike('(?s)^".*"$')
+        bare = F.when(in_quotes, F.replace(F.substr(v, F.lit(2), F.length(v) - 2), F.lit('""'), F.lit('"'))).otherwise(v)
+        match = F.filter(F.col("edits"), lambda e: (e["pos"] == i) & (e["old"] == bare))
+        new = F.element_at(match, 1)["new"]
+        written = F.when(in_quotes, F.concat(F.lit('"'), F.replace(new, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(new)
+        return F.when(F.size(match) > 0, written).otherwise(v)
 
     patched = F.concat(F.array_join(F.transform(parts, apply), sep), cr)
     out = F.when((F.col("line_no") > 1) & F.col("edits").isNotNull(), patched).otherwise(F.col("raw"))
