@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,9 @@ from tessera.llm.common import save
 from tessera.sources.tables import read_table
 
 # The classifier is fitted on at most so many labelled texts, of at most so many characters and one text more.
-EXAMPLES, EXAMPLE_CHARS = 4_000, 16_000_000
-# Examples in a block, texts that are compared at once, and blocks that are read before bounds are checked.
-NEIGHBOURS, BLOCK, TEXTS, FIRST = 10, 8, 64, 4
+EXAMPLES, EXAMPLE_CHARS = 3_000, 16_000_000
+# Nearest examples that vote, examples in a block, and blocks that are read before bounds are checked.
+NEIGHBOURS, BLOCK, FIRST = 10, 8, 4
 # A word in more than one of so many examples has a list in blocks.
 COMMON = 16
 # More than single precision can be wrong by in a cosine.
@@ -115,25 +115,25 @@ class ExampleIndex:
         self.counts = np.where(self.row < 0, counts, 0)
         self.first = np.cumsum(self.counts) - self.counts
 
-    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def nearest(self, texts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions and cosines of each text's nearest examples, the nearest first; texts are (terms, times), one term at least."""
-        own = [(1 + np.log(times)) * self.idf[terms] for terms, times in texts]
-        own = [weights / np.sqrt(weights @ weights) for weights in own]
-        common = np.zeros((len(texts), len(self.largest)), np.float32)
-        for i, (terms, _) in enumerate(texts):
-            listed = self.row[terms] >= 0
-            common[i, self.row[terms[listed]]] = own[i][listed]
         query = np.zeros(len(self.idf))
-        for (terms, _), weights, shared, bounds in zip(texts, own, common, common @ self.largest):
+        for terms, times in texts:
+            weights = (1 + np.log(times)) * self.idf[terms]
+            weights /= np.sqrt((weights**2).sum())
+            rows = self.row[terms]
+            listed = rows >= 0
+            # einsum() stays in this thread; a matrix product would start threads on every core in each worker.
+            rows, shared = rows[listed], weights[listed].astype(np.float32)
+            bounds = np.einsum("i,ij->j", shared, self.largest[rows])
             run = _places(self.first[terms], self.counts[terms])
             sums = np.bincount(self.owners[run], self.parts[run] * np.repeat(weights, self.counts[terms]), self.blocks * BLOCK).reshape(-1, BLOCK)
             bounds = bounds + sums.max(axis=1)
-            rows = np.flatnonzero(shared)
             cosines = np.zeros(sums.shape)
             at_least, waiting = 0.0, np.ones(self.blocks, bool)
             read = np.argsort(-bounds, kind="stable")[:FIRST]
             while len(read):
-                cosines[read] = np.tensordot(shared[rows], self.lists[rows[:, None], read], 1) + sums[read]
+                cosines[read] = np.einsum("i,ijk->jk", shared, self.lists[rows[:, None], read]) + sums[read]
                 waiting[read] = False
                 if cosines.size > NEIGHBOURS:
                     at_least = np.partition(cosines, -NEIGHBOURS, axis=None)[-NEIGHBOURS] - MARGIN
@@ -157,13 +157,11 @@ def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch
         texts = list(zip(_lists(batch.column(1)), _lists(batch.column(2))))
         scores, evidence = np.zeros(len(texts)), [[] for _ in texts]
         known = [i for i, (terms, _) in enumerate(texts) if len(terms)]
-        for at in range(0, len(known), TEXTS):
-            some = known[at : at + TEXTS]
-            for i, (best, cosines) in zip(some, index.nearest([texts[i] for i in some])):
-                # Relative to the nearest: a text's length, which lowers all its cosines alike, cancels out.
-                votes = (cosines / cosines[0]) ** 2
-                scores[i] = (votes @ labels[best] + PRIOR_WEIGHT * rate) / (votes.sum() + PRIOR_WEIGHT)
-                evidence[i] = ids[best[:3]].tolist()
+        for i, (best, cosines) in zip(known, index.nearest(texts[i] for i in known)):
+            # Relative to the nearest: a text's length, which lowers all its cosines alike, cancels out.
+            votes = (cosines / cosines[0]) ** 2
+            scores[i] = ((votes * labels[best]).sum() + PRIOR_WEIGHT * rate) / (votes.sum() + PRIOR_WEIGHT)
+            evidence[i] = ids[best[:3]].tolist()
         yield pa.record_batch([batch.column(0), pa.array(scores.clip(0, 1)), pa.array(evidence, pa.list_(pa.int64()))], ["id", "score", "evidence"])
 
 
