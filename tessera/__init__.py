@@ -1,4 +1,4 @@
-"""tessera: watermark tables with a keyed ownership signature, on Spark.
+"""tessera: mark tables with a keyed ownership signature, on Spark.
 
 The library hides a bit string in a table by moving a keyed selection of cells
 to another member of a small group of interchangeable values, and recovers the
