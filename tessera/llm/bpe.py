@@ -27,7 +27,7 @@ from tessera.sources.tables import read_table
 # Cuts a text into contractions, words, numbers, other signs and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A worker forgets pre-tokens that it has not met among the last so many different ones, and long ones at once.
-REMEMBERED, LONG = 400_000, 40
+REMEMBERED, LONG = 250_000, 40
 # For shifting hashes: a prime above all of them and an odd step.
 PRIME, STEP = 2**32 + 15, 0x9E3779B1
 # In place of the id of a piece that has been merged into the one before it.
