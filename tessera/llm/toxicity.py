@@ -57,7 +57,8 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _count_terms(batches: Iterator[pa.RecordBatch], number) -> Iterator[pa.RecordBatch]:
     """How often each word of the examples stands in each text."""
     known = number.value
-    for batch in batches:
+    # In small parts: lists of whole batches would stay in the worker's memory.
+    for batch in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):
         terms, times, at = [], [], [0]
         for text in batch.column(1):
             counts = Counter(map(known.get, words_of(text.as_py())))
