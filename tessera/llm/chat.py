@@ -35,10 +35,11 @@ def format_windows(
     """One row per window: the conversation, ``window``, ``formatted``, ``loss`` and ``n_tokens``.
 
     ``loss`` lists the start and length, in code points of ``formatted``, of the texts
-    to learn.  A window takes new turns that begin within half a budget of tokens;
-    the rest is for the system turn and up to ``history_turns`` turns of history.
-    Turns are never cut, so a turn of more than half a budget makes its window
-    longer than the budget.  Null roles and texts count as empty.  Turns of equal
+    to learn.  A window takes new turns that begin within the same half budget of tokens;
+    a last one that reaches far beyond it gets a window of its own.  The rest is for the
+    system turn and up to ``history_turns`` turns of history, as far as they fit.  Turns
+    are never cut, so only a turn that does not fit together with the system turn makes
+    its window longer than the budget.  Null roles and texts count as empty.  Turns of equal
     number are ordered by role and text; repeated rows are turns of their own.
     """
     turns = df.select(
@@ -53,15 +54,21 @@ def format_windows(
         F.row_number().over(order).alias("at"),
         F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"),
         F.first(F.when(F.col("role") == "system", F.struct("head", "body", "tokens")), ignorenulls=True).over(earlier).alias("system"),
-    ).withColumn("window", F.floor(F.col("before") / (budget // 2)))
+    )
+    half = budget // 2
+    begins, ends = F.floor(F.col("before") / half), F.floor((F.col("before") + F.col("tokens") - 1) / half)
+    alone = (begins < ends) & (F.col("tokens") > budget // 4)
+    placed = placed.withColumn("window", 2 * begins + alone.cast("int"))
     again = F.struct("before", "role", "head", "body", "tokens")
     with_history = placed.withColumn("recent", F.collect_list(again).over(Window.partitionBy("conv").orderBy("at").rowsBetween(-history_turns, -1)))
     windows = with_history.groupBy("conv", "window").agg(
         F.array_sort(F.collect_list(F.struct("at", "head", "body", (F.col("role") == "assistant").alias("learn"), "tokens"))).alias("new"),
         F.min_by(F.struct("before", "system", "recent"), "at").alias("first"),
     )
-    # History ends where it would take more than a quarter of the budget; the system turn stands at the top instead.
-    recent = F.filter("first.recent", lambda t: (t["role"] != "system") & (F.col("first.before") - t["before"] <= budget // 4))
+    # History ends where it would take more than a quarter of the budget or what is left of it; the system turn stands at the top instead.
+    taken = F.aggregate("new", F.coalesce("first.system.tokens", F.lit(0)), lambda a, t: a + t["tokens"])
+    room = F.least(F.lit(budget // 4), F.lit(budget) - taken)
+    recent = F.filter("first.recent", lambda t: (t["role"] != "system") & (F.col("first.before") - t["before"] <= room))
 
     def part(mark: str, t: Column, learn: Column) -> Column:
         return F.struct(F.concat(F.lit(mark), t["head"]).alias("lead"), t["body"].alias("body"), learn.alias("learn"), t["tokens"].alias("tokens"))

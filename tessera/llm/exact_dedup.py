@@ -31,11 +31,13 @@ def find_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Two texts are equal when they are identical without white space.  Of equal
     texts the longest original stays, then the smallest id.  Null texts count as
     empty and equal each other; a null id loses every tie.  Rows that repeat an id
-    and a text count twice in ``group_size`` and are kept or dropped together.
+    and a text count twice in ``group_size`` and are kept or dropped together.  Input
+    columns named like the added ones are replaced.
     """
     squeezed = squeeze(F.col(f"`{text_col}`"))
+    replaced = {text_col, "keep_id", "group_size", "kept"}
     measured = df.select(
-        *[F.col(f"`{c}`") for c in df.columns if c != text_col],
+        *[F.col(f"`{c}`") for c in df.columns if c not in replaced],
         F.length(squeezed).alias("__length"),
         F.xxhash64(F.substring(squeezed, 1, PREFIX)).alias("__prefix"),
         F.coalesce(F.length(f"`{text_col}`"), F.lit(0)).alias("__chars"),

@@ -114,7 +114,8 @@ def scan_versions(
     found = (
         spark.read.parquet(ledger).filter(current & (F.size("spans") > 0))
         .select("blob", F.explode(F.transform("spans", lambda s: F.struct(F.col("name").alias("rule"), s["start"].alias("start"), s["end"].alias("end")))).alias("f"))
-        .groupBy("blob").agg(F.collect_list("f").alias("findings"))
+        # Two scans at once may both have added a blob; its findings are the same and count once.
+        .groupBy("blob").agg(F.collect_set("f").alias("findings"))
     )
     order = F.array(*[F.lit(r.name) for r in rules])
     by_start = F.array_sort(F.transform("findings", lambda f: F.struct(f["start"], F.array_position(order, f["rule"]), f["end"], f["rule"].alias("rule"))))
