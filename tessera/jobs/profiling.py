@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import profile as prof
+from tessera.operators import running_profile as running
 from tessera.operators import selection as sel
 from tessera.operators.ordering import row_index as dense_index
+from tessera.session import new_output_dir
 from tessera.sources.tables import read_table
 
 READINGS = "sensor_readings"
 CANDIDATE_TABLES = ["sensor_readings", "census_people", "user_profiles", "payments", "verify_runs"]
+# Numeric columns of an order line beside its order.
+LINE_NUMBERS = ["l_partkey", "l_suppkey", "l_linenumber", "l_quantity", "l_extendedprice", "l_discount", "l_tax"]
 # Columns of the readings used for mutual information (counts, categories and measurements).
 INFORMATION_COLUMNS = [
     "public_transport_usage",
@@ -118,6 +124,24 @@ def mutual_information(spark: SparkSession, root: str) -> DataFrame:
     return sel.mutual_information(read_table(spark, root, READINGS), INFORMATION_COLUMNS)
 
 
+def find_telltale_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric columns of the order lines that give each other's values away, so that a mark in one could be undone."""
+    return sel.telltale_columns(read_table(spark, root, "lineitem"), LINE_NUMBERS)
+
+
+def running_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The readings' column profile after each month's delivery, from one stored summary per month."""
+    readings = read_table(spark, root, READINGS)
+    folder = os.path.join(new_output_dir(spark, "running-profile"), "summaries")
+    # Months in UTC, whatever the session's time zone.
+    month = F.date_format(F.to_utc_timestamp("ingested_at", F.current_timezone()), "yyyy-MM")
+    for (name,) in readings.select(month.alias("month")).distinct().orderBy("month").collect():  # one row per month
+        year, number = map(int, name.split("-"))
+        first, after = (F.lit(f"{y:04}-{m:02}-01T00:00:00Z").cast("timestamp") for y, m in ((year, number), (year + number // 12, number % 12 + 1)))
+        running.add_delivery(readings.filter((F.col("ingested_at") >= first) & (F.col("ingested_at") < after)), folder, name)
+    return running.running_profile(spark, folder).withColumnRenamed("delivery", "month")
+
+
 def rank_by_information(spark: SparkSession, root: str) -> DataFrame:
     """Top half of the profile columns by summed mutual information."""
     return sel.rank_by_information(read_table(spark, root, READINGS), INFORMATION_COLUMNS, 0.5)

@@ -10,8 +10,9 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -88,6 +89,89 @@ def _bin_expr(df: DataFrame, name: str, bounds: dict) -> F.Column:
     return F.when(c.isNull(), F.lit(-1)).otherwise(F.xxhash64(c.cast("string")))
 
 
+def _joint_counts(binned: DataFrame, pairs: Sequence[tuple[int, int]], width: int) -> DataFrame:
+    """How often two bins meet (``n``), with both bins' own counts and the row count; ``pair`` is ``i * width + j``."""
+    cells = binned.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i * width + j).alias("pair"), F.col(f"b{i}").alias("bx"), F.col(f"b{j}").alias("by"))
+                    for i, j in pairs
+                ]
+            )
+        ).alias("p")
+    ).select("p.*")
+    joint = cells.groupBy("pair", "bx", "by").agg(F.count("*").alias("n"))
+    # joint holds at most (bins_x * bins_y) rows per pair: windows over it are small.
+    # Each pair's counts sum to the row count, so no separate count of the table is needed.
+    return (
+        joint.withColumn("nx", F.sum("n").over(Window.partitionBy("pair", "bx")))
+        .withColumn("ny", F.sum("n").over(Window.partitionBy("pair", "by")))
+        .withColumn("nt", F.sum("n").over(Window.partitionBy("pair")))
+    )
+
+
+def equal_share_bounds(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """Exact bounds that cut each numeric column into ``bins`` parts of nearly equal frequency.
+
+    A value lies in the part whose number is the count of bounds below it.  Values are
+    compared as doubles; nulls and NaN are left out, and a column without values has no
+    bounds.  Repeated values are counted before the shuffle and dealt out by range;
+    then only the ranges that hold a bound are searched, so no column is sorted in one task.
+    """
+    cells = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("name"), col_ref(c).cast("double").alias("value")) for c in columns])).alias("c")).select("c.*")
+    counts = cells.filter("value is not null and not isnan(value)").groupBy("name", "value").agg(F.count("*").alias("n"))
+    ranges = counts.repartitionByRange("name", "value").withColumn("part", F.spark_partition_id()).checkpoint(eager=True)
+    # One row for each column and partition.
+    in_order = Window.partitionBy("name").orderBy("part")
+    sums = ranges.groupBy("name", "part").agg(F.sum("n").alias("inside")).withColumn("upto", F.sum("inside").over(in_order))
+    sums = sums.withColumn("total", F.sum("inside").over(Window.partitionBy("name")))
+    rank = F.ceil(F.col("k") * F.col("total") / bins)
+    wanted = (
+        sums.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(bins - 1)))).withColumn("rank", rank)
+        .filter((F.col("rank") > F.col("upto") - F.col("inside")) & (F.col("rank") <= F.col("upto")))
+        .groupBy("name", "part").agg(F.collect_list(F.struct("k", (F.col("rank") - F.col("upto") + F.col("inside")).alias("rank"))).alias("wanted"))
+    )
+    seen = F.sum("n").over(Window.partitionBy("name", "part").orderBy("value"))
+    found = (
+        ranges.join(F.broadcast(wanted), ["name", "part"]).withColumn("seen", seen)
+        .select("name", "value", "seen", F.explode("wanted").alias("w")).filter("seen >= w.rank")
+        .groupBy("name", "w.k").agg(F.min("value").alias("bound")).collect()
+    )
+    return {c: sorted(r.bound for r in found if r.name == c) for c in columns}
+
+
+def telltale_columns(df: DataFrame, columns: Sequence[str], bins: int = 16) -> DataFrame:
+    """How much each two numeric columns tell about each other: ``(x, y, mi, share)``, x before y by name.
+
+    Columns are cut into bins of equal frequency, so a column says the same about others
+    after any strictly increasing function, and a few huge values do not hide the rest.
+    Nulls and NaN share one more bin.  ``mi`` is the mutual information in nats; ``share``
+    divides it by the smaller entropy: 1 means that one column gives the other's bin away.
+    """
+    cols = sorted(columns)
+    if len(cols) < 2:
+        return df.sparkSession.createDataFrame([], "x string, y string, mi double, share double")
+    bounds = equal_share_bounds(df, cols, bins)
+
+    def part(name: str) -> Column:
+        value = col_ref(name).cast("double")
+        below = reduce(lambda a, b: a + b, [(value > b).cast("int") for b in bounds[name]], F.lit(0))
+        return F.when(value.isNull() | F.isnan(value), F.lit(-1)).otherwise(below)
+
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    counts = _joint_counts(df.select(*[part(c).alias(f"b{i}") for i, c in enumerate(cols)]), pairs, len(cols))
+    p, px, py = (F.col(n) / F.col("nt") for n in ("n", "nx", "ny"))
+    sums = counts.groupBy("pair").agg(
+        F.greatest(F.sum(p * F.log(p / (px * py))), F.lit(0.0)).alias("mi"), F.least(-F.sum(p * F.log(px)), -F.sum(p * F.log(py))).alias("entropy"))
+    names = F.array(*[F.lit(c) for c in cols])
+    return sums.select(
+        F.element_at(names, F.floor(F.col("pair") / len(cols)).cast("int") + 1).alias("x"),
+        F.element_at(names, (F.col("pair") % len(cols)).cast("int") + 1).alias("y"),
+        "mi", F.when(F.col("entropy") > 0, F.least(F.col("mi") / F.col("entropy"), F.lit(1.0))).otherwise(F.lit(0.0)).alias("share"),
+    )
+
+
 def mutual_information(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Symmetric pairwise mutual information (nats) of binned columns, all ordered pairs.
 
@@ -117,24 +201,7 @@ def mutual_information(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Every ordered pair of column positions: columns squared rows, bounded by the schema width.
     grid = names.select("i", F.explode(F.array(*[F.lit(j) for j in every])).alias("j"))
     if pairs:
-        cells = binned.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(i * len(cols) + j).alias("pair"), F.col(f"b{i}").alias("bx"), F.col(f"b{j}").alias("by"))
-                        for i, j in pairs
-                    ]
-                )
-            ).alias("p")
-        ).select("p.*")
-        joint = cells.groupBy("pair", "bx", "by").agg(F.count("*").alias("n"))
-        # joint holds at most (bins_x * bins_y) rows per pair: windows over it are small.
-        # Each pair's counts sum to the row count, so no separate count of the table is needed.
-        scored = (
-            joint.withColumn("nx", F.sum("n").over(Window.partitionBy("pair", "bx")))
-            .withColumn("ny", F.sum("n").over(Window.partitionBy("pair", "by")))
-            .withColumn("nt", F.sum("n").over(Window.partitionBy("pair")))
-        )
+        scored = _joint_counts(binned, pairs, len(cols))
         term = (F.col("n") / F.col("nt")) * F.log(F.col("n") * F.col("nt") / (F.col("nx") * F.col("ny")))
         mi = scored.groupBy("pair").agg(F.greatest(F.sum(term), F.lit(0.0)).alias("mi")).select(
             F.floor(F.col("pair") / len(cols)).cast("int").alias("i"), (F.col("pair") % len(cols)).alias("j"), "mi"
