@@ -42,8 +42,8 @@ def canonical_text(col: Column, data_type: DataType) -> Column:
     return col.cast("string")
 
 
-def digest(key: str, text: Column, extra: Column | str) -> Column:
-    """Lower-case hex SHA-256 of ``key + text + extra`` (UTF-8, no separator)."""
+def digest(key: str | Column, text: Column, extra: Column | str) -> Column:
+    """Lower-case hex SHA-256 of ``key + text + extra`` (UTF-8, no separator); the key may differ by row."""
     extra_col = F.lit(extra) if isinstance(extra, str) else extra
     return F.sha2(F.concat(F.lit(key), text, extra_col), 256)
 
@@ -53,12 +53,12 @@ def hex_slice(hex_digest: Column, first: int, last: int) -> Column:
     return F.conv(F.substring(hex_digest, first, last - first + 1), 16, 10).cast("long")
 
 
-def keyed_hash(key: str, text: Column, extra: Column | str) -> Column:
+def keyed_hash(key: str | Column, text: Column, extra: Column | str) -> Column:
     """H(key, value, extra): the digest modulo 2**32, i.e. hex digits 57..64."""
     return hex_slice(digest(key, text, extra), 57, 64)
 
 
-def draws(key: str, text: Column, position: int) -> tuple[Column, Column, Column]:
+def draws(key: str | Column, text: Column, position: int) -> tuple[Column, Column, Column]:
     """Three independent draws (r0, r1, r2) for a locator value at a position.
 
     They are hex digits 1-15, 16-30 and 31-45 of one digest, so one SHA-256

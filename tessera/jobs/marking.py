@@ -16,7 +16,7 @@ from tessera.functions.density import gamma_column
 from tessera.functions.hashing import keyed_hash
 from tessera.operators import domains as dom
 from tessera.operators.common import col_ref, latest_by
-from tessera.operators.detect import decode_signature, detect_votes, detection_accuracy, verify_signature
+from tessera.operators.detect import decode_signature, detect_votes, detection_accuracy, try_owners, verify_signature
 from tessera.operators.embed import cell_changes, embed, select_cells
 from tessera.operators.embed import embed_statistics as embed_stats
 from tessera.operators.tamper import perturb_cells, sample_rows
@@ -346,21 +346,11 @@ def leak_source_identification(
 ) -> DataFrame:
     """Which (plan, owner key) pairs of the readings table verify on a suspect copy."""
     run = mark_readings(spark, root, 1)
-    plans = [p for p in _plans_of(spark, root, READINGS)]
-    out = None
-    for plan in plans:
-        domain = run.domain if plan.plan_id == run.plan.plan_id else readings_domain(spark, root, plan)
-        for key in keys:
-            decoded = decode_signature(detect_votes(run.marked, plan, key, domain), plan)
-            v = verify_signature(decoded, plan.signature, 0.9).select(
-                F.lit(plan.plan_id).cast("long").alias("plan_id"),
-                F.lit(key).alias("candidate_key"),
-                "bits_total",
-                "bits_matched",
-                "passed",
-            )
-            out = v if out is None else out.unionByName(v)
-    return out
+    plans = _plans_of(spark, root, READINGS)
+    domains = [run.domain if p.plan_id == run.plan.plan_id else readings_domain(spark, root, p) for p in plans]
+    ids = F.array(*[F.lit(p.plan_id).cast("long") for p in plans])
+    return try_owners({"copy": run.marked}, list(zip(plans, domains)), keys).select(
+        F.element_at(ids, F.col("plan") + 1).alias("plan_id"), F.col("key").alias("candidate_key"), "bits_total", "bits_matched", "passed")
 
 
 def _plans_of(spark: SparkSession, root: str, table: str) -> list[MarkPlan]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -12,7 +13,7 @@ from tessera.jobs.marking import READING_KEY, mark_readings
 from tessera.operators.common import col_ref
 from tessera.operators.detect import decode_signature, detect_votes, verify_signature, votes_under_attack
 from tessera.operators.embed import embed
-from tessera.operators.linking import match_rows
+from tessera.operators.linking import match_columns, match_rows
 from tessera.plans.plan import DEFAULT_KEY, MarkPlan
 
 ATTACKS = ("restore", "round", "remark")
@@ -34,6 +35,26 @@ def trace_copy(leaked: DataFrame, original: DataFrame, row_key: str, plan: MarkP
         "bits_matched", "match_rate", "passed")
 
 
+def trace_renamed_copy(leaked: DataFrame, original: DataFrame, plan: MarkPlan, key: str, domain: DataFrame, folder: str, threshold: float = 0.9) -> DataFrame:
+    """Recognise the columns of a leaked copy by their values, and detect the mark through them.
+
+    Returns leaked_column, matched_column and similarity for each leaked column; see
+    :func:`tessera.operators.linking.match_columns`.  The verdict of detection is written
+    to ``folder`` as JSON; there is none if a column that the plan needs has no match.
+    Where several leaked columns match the same one, the most similar stands for it.
+    """
+    matches = match_columns(leaked, original)
+    source = {}
+    for name, match, _ in sorted(matches, key=lambda m: (-m[2], m[0])):
+        source.setdefault(match, name)
+    needed = [*plan.locators, *plan.carriers]
+    if all(c in source for c in needed):
+        named = leaked.select(*[F.col(f"`{source[c]}`").alias(c) for c in needed])
+        bits = decode_signature(detect_votes(named, plan, key, domain), plan)
+        verify_signature(bits, plan.signature, threshold).write.json(os.path.join(folder, "verdict"))
+    return leaked.sparkSession.createDataFrame(matches, "leaked_column string, matched_column string, similarity double")
+
+
 def attacked_copies(marked: DataFrame, original: DataFrame, row_key: str, plan: MarkPlan, domain: DataFrame) -> dict[str, DataFrame]:
     """The marked table after each attack on all its rows.
 

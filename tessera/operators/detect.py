@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import keyed_hash
-from tessera.operators.embed import hit_cells, signature_char
+from tessera.operators.embed import hit_cells, signature_char, with_hits
 from tessera.plans.plan import MarkPlan
 
 
@@ -124,6 +124,51 @@ def votes_under_attack(
     return sums.select("attack", "bit_pos", F.explode(per_strength).alias("s")).select("attack", "s.strength", "bit_pos", "s.votes0", "s.votes1")
 
 
+def try_owners(
+    suspects: Mapping[str, DataFrame], plans: Sequence[tuple[MarkPlan, DataFrame]], keys: Sequence[str], threshold: float = 0.9
+) -> DataFrame:
+    """Try every plan with every owner key on every suspect copy, reading each copy once.
+
+    ``plans`` holds plans with numeric carriers and their saved domains.  One row per case:
+    suspect, plan (position in ``plans``), key, bits_total, votes, bits_matched, match_rate
+    and passed.  A row is hashed for every key, but only its hits go on; votes are counted
+    as in :func:`detect_votes`, apart for each case, so a result does not depend on which
+    other cases are tested.
+    """
+    spark = next(iter(suspects.values())).sparkSession
+    used = list(dict.fromkeys(c.split(".")[0] for plan, _ in plans for c in (*plan.locators, *plan.carriers)))
+    tables = [table.select(F.lit(name).alias("__suspect"), *[F.col(f"`{c}`") for c in used]) for name, table in suspects.items()]
+    rows = reduce(DataFrame.unionByName, tables).withColumn("__key", F.explode(F.array(*[F.lit(k) for k in keys])))
+    for i, (plan, _) in enumerate(plans):
+        rows = with_hits(rows, plan, F.col("__key"), f"__hits{i}").withColumn(f"__plan{i}", F.lit(i))
+    tagged = [F.arrays_zip(F.array_repeat(f"__plan{i}", F.size(f"__hits{i}")).alias("plan"), F.col(f"__hits{i}").alias("h")) for i in range(len(plans))]
+    hits = rows.select(F.col("__suspect").alias("suspect"), F.col("__key").alias("key"), F.explode(F.concat(*tagged)).alias("hit")).select(
+        "suspect", "key", "hit.plan", "hit.h.locator_position", "hit.h.x", "hit.h.carrier", "hit.h.bit_pos", "hit.h.value")
+    groups = reduce(DataFrame.unionByName, [
+        domain.filter("group_size >= 2").select(F.lit(i).alias("plan"), F.col("column_name").alias("carrier"), "value", "members")
+        for i, (_, domain) in enumerate(plans)])
+
+    def slot(bit: str) -> Column:
+        return F.element_at("members", (F.pmod(keyed_hash(F.col("key"), F.col("x"), bit), F.size("members")) + 1).cast("int"))
+
+    case = ["suspect", "plan", "key"]
+    scored = hits.join(groups, ["plan", "carrier", "value"]).withColumn("s0", slot("0")).withColumn("s1", slot("1"))
+    voices = scored.filter("s0 <> s1 and (value = s0 or value = s1)").groupBy(*case, "locator_position", "x", "bit_pos").agg(
+        F.min(F.col("value") == F.col("s1")).alias("least"), F.max(F.col("value") == F.col("s1")).alias("most"))
+    # A locator value whose rows disagree abstains.
+    bits = voices.filter("least = most").groupBy(*case, "bit_pos").agg(F.count("*").alias("votes"), F.count_if("most").alias("ones"))
+    signatures = F.array(*[F.lit(plan.signature) for plan, _ in plans])
+    wanted = F.element_at(signatures, F.col("plan") + 1).substr(F.col("bit_pos") + 1, F.lit(1))
+    decided = F.when(F.col("ones") * 2 > F.col("votes"), "1").when(F.col("ones") * 2 < F.col("votes"), "0")
+    found = bits.groupBy(*case).agg(F.sum("votes").alias("votes"), F.count_if(decided == wanted).alias("bits"))
+    cases = spark.createDataFrame(
+        [(s, i, k, plan.n_bits) for s in suspects for i, (plan, _) in enumerate(plans) for k in keys], "suspect string, plan int, key string, bits_total int")
+    matched = F.coalesce("bits", F.lit(0)).cast("int")
+    return cases.join(found, case, "left").select(
+        *case, "bits_total", F.coalesce("votes", F.lit(0)).alias("votes"), matched.alias("bits_matched"),
+        (matched / F.col("bits_total")).alias("match_rate"), (matched / F.col("bits_total") >= threshold).alias("passed"))
+
+
 def decode_signature(votes: DataFrame, plan: MarkPlan, keep: Sequence[str] = ()) -> DataFrame:
     """``(keep, bit_pos, votes0, votes1, bit, expected)``: majority per bit, ties undecided (null)."""
     bit = F.when(F.col("votes1") > F.col("votes0"), 1).when(F.col("votes0") > F.col("votes1"), 0)

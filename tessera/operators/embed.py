@@ -26,7 +26,7 @@ _SALT_BUCKETS = 4096
 BROADCAST_BYTES, ROW_BYTES = 128 << 20, 64
 
 
-def with_locator_draws(df: DataFrame, plan: MarkPlan, key: str) -> DataFrame:
+def with_locator_draws(df: DataFrame, plan: MarkPlan, key: str | Column) -> DataFrame:
     """Add ``__t{p}`` (locator text), ``__hit{p}``, ``__car{p}`` and ``__bit{p}`` per locator."""
     out = df
     k = len(plan.carriers)
@@ -115,7 +115,7 @@ def domain_bytes(domain: DataFrame) -> int:
 def embed(
     df: DataFrame,
     plan: MarkPlan,
-    key: str,
+    key: str | Column,
     domain: DataFrame,
     broadcast_bytes: int = BROADCAST_BYTES,
     with_writes: bool = False,
@@ -131,6 +131,9 @@ def embed(
     without a write to a given carrier are salted so they do not pile up on
     one join key.
 
+    A key that is a column of ``df`` marks each row with its own, so copies for
+    several owners are made in one pass.
+
     With ``with_writes`` the result keeps ``__o<i>`` (the value before) and
     ``__w<i>`` (the value written, or null when carrier i was not written),
     from which :func:`cell_changes` derives a change log without a join.
@@ -212,12 +215,8 @@ def _lookup_and_write(
     return out
 
 
-def hit_cells(df: DataFrame, plan: MarkPlan, key: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Hits with the carrier cell value: ``keep``, locator_position, x, carrier, bit_pos, value.
-
-    ``value`` is the carrier cell as a double for numeric carriers, else as text;
-    NaN becomes null.
-    """
+def with_hits(df: DataFrame, plan: MarkPlan, key: str | Column, name: str) -> DataFrame:
+    """Add the row's hits as an array of (locator_position, hit, x, carrier, bit_pos, value); ``hit`` is true."""
     drawn = with_locator_draws(df, plan, key)
     types = [column_type(df, c) for c in plan.carriers]
     numeric = all(isinstance(t, NumericType) for t in types)
@@ -239,9 +238,17 @@ def hit_cells(df: DataFrame, plan: MarkPlan, key: str, keep: Sequence[str] = ())
             for p in range(len(plan.locators))
         ]
     )
+    return drawn.select(*[F.col(f"`{c}`") for c in df.columns], F.filter(per_pos, lambda h: h["hit"]).alias(name))
+
+
+def hit_cells(df: DataFrame, plan: MarkPlan, key: str | Column, keep: Sequence[str] = ()) -> DataFrame:
+    """Hits with the carrier cell value: ``keep``, locator_position, x, carrier, bit_pos, value.
+
+    ``value`` is the carrier cell as a double for numeric carriers, else as text;
+    NaN becomes null.
+    """
     return (
-        drawn.select(*[col_ref(c).alias(c) for c in keep], F.explode(per_pos).alias("h"))
-        .filter("h.hit")
+        with_hits(df, plan, key, "__hits").select(*[col_ref(c).alias(c) for c in keep], F.explode("__hits").alias("h"))
         .select(*keep, "h.locator_position", "h.x", "h.carrier", "h.bit_pos", "h.value")
     )
 

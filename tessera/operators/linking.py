@@ -1,4 +1,4 @@
-"""Find again which row of a table a copied row came from when its key is gone."""
+"""Find again which row or column of a table a copied one came from when its key or name is gone."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, TimestampType
+
+from tessera.operators.profile import one_zero
 
 
 def match_rows(copy: DataFrame, original: DataFrame, on: Sequence[str], key: str) -> DataFrame:
@@ -28,3 +31,42 @@ def match_rows(copy: DataFrame, original: DataFrame, on: Sequence[str], key: str
         F.count("*").alias("__rows"), F.sum("__copied").alias("__copies"), F.first("__row", ignorenulls=True).alias("__row"), F.first("__key", ignorenulls=True).alias("__key"))
     single = both.filter("__rows = 2 and __copies = 1 and __key is not null")
     return single.select(F.col("__key").alias(key), *[F.col(f"`{c}`") if c in on else F.col(f"__row.`{c}`") for c in copy.columns])
+
+
+def match_columns(copy: DataFrame, original: DataFrame) -> list[tuple[str, str | None, float]]:
+    """For each column of ``copy``, the original column with the most similar values, and how similar they are.
+
+    Similarity is the number of distinct values that both columns hold, divided by the
+    number that at least one holds; only columns of the same type are compared.  Nulls are
+    left out, NaN is one value and so are 0.0 and -0.0.  Equal similarities go to the first
+    name; a column that shares nothing has no match (None, 0.0).  All columns are compared in
+    one pass: a value that many rows or columns hold shrinks to one row per task before the shuffle.
+    """
+    columns = [*[(copy, f) for f in copy.schema.fields], *[(original, f) for f in original.schema.fields]]
+
+    def cells(table: DataFrame) -> DataFrame:
+        found = []
+        for number, (owner, f) in enumerate(columns):
+            if owner is table:
+                cell = F.col(f"`{f.name}`")
+                if isinstance(f.dataType, (ArrayType, MapType, StructType)):
+                    text = F.to_json(cell)
+                elif isinstance(f.dataType, TimestampType):
+                    text = F.unix_micros(cell).cast("string")  # the same in every time zone
+                else:
+                    text = one_zero(cell, f.dataType).cast("string")
+                found.append(F.struct(F.lit(number).alias("column"), F.lit(f.dataType.simpleString()).alias("type"), text.alias("value")))
+        return table.select(F.explode(F.array(*found)).alias("c")).select("c.*").filter("value is not null")
+
+    holders = cells(copy).union(cells(original)).groupBy("type", "value").agg(F.collect_set("column").alias("columns"))
+    copied, known = (F.filter("columns", test) for test in (lambda c: c < len(copy.columns), lambda c: c >= len(copy.columns)))
+    shared = F.flatten(F.transform(copied, lambda a: F.transform(known, lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    alone = F.transform("columns", lambda c: F.struct(c.alias("a"), F.lit(-1).alias("b")))
+    counted = holders.select(F.explode(F.concat(alone, shared)).alias("p")).groupBy("p.a", "p.b").count().collect()  # at most one row per pair of columns
+    both = {(r.a, r.b): r["count"] for r in counted}
+    matches = []
+    for a, name in enumerate(copy.columns):
+        scores = [(both[a, b] / (both[a, -1] + both[b, -1] - both[a, b]), columns[b][1].name) for b in range(len(copy.columns), len(columns)) if (a, b) in both]
+        similarity, match = min(scores, key=lambda s: (-s[0], s[1]), default=(0.0, None))
+        matches.append((name, match, similarity))
+    return matches
