@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
@@ -107,3 +107,19 @@ def write_lines(lines: DataFrame, path: str) -> None:
         .partitionBy("file_id")
         .text(path)
     )
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines written by :func:`write_lines` as ``(file_id, line_no, raw)``, numbered from 1 in each file.
+
+    A line's number is its place in its split of a part file plus the lines of all earlier
+    splits, so only one row per split is ordered.
+    """
+    split = ["file_id", "part", "block"]
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("file_id").cast("long"), F.col("value").alias("raw"), F.col("_metadata.file_name").alias("part"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"))
+    sizes = lines.groupBy(*split).agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("file_id").orderBy("part", "block"))
+    starts = sizes.select(*split, (upto - F.col("n") - F.col("first") + 1).alias("shift"))
+    return lines.join(starts, split).select("file_id", (F.col("at") + F.col("shift")).alias("line_no"), "raw")
