@@ -5,12 +5,14 @@ other, also when only their leading principal dimensions are looked at.  Vectors
 are sorted by the grid cells of these dimensions and cut into blocks.  Intervals
 of the sequence are then joined recursively: two intervals whose boxes are too
 far apart cannot hold a pair and are skipped with all that lies in them.
+Neighbouring blocks form groups, and one task compares two whole groups, so that a
+block is sent once to each group it may have links with, not once to each block.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -18,6 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from tessera.llm.common import connected_components, join_hot, save
 from tessera.llm.ngram_join import group_minimum
@@ -27,12 +30,17 @@ from tessera.sources.tables import read_table
 BLOCK, PIECE = 1024, 128
 # Leading dimensions that order the sequence and bound its intervals; parts of an interval.
 DIMENSIONS, PARTS = 8, 16
+# Groups that a sequence is cut into at least, and the bytes that the vectors of one take at most.
+GROUPS, GROUP_BYTES = 8, 32 << 20
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     """Vectors of equal length as unit rows in double precision."""
-    flat = np.asarray(column.flatten()).astype(np.float64)
-    rows = flat.reshape(len(column), -1)
+    return _unit(np.asarray(column.flatten()).reshape(len(column), -1))
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    rows = rows.astype(np.float64)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # keeps squares of very large and small values finite
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
@@ -55,13 +63,14 @@ def _place(batches: Iterator[pa.RecordBatch], axes: np.ndarray, reach: float) ->
         yield pa.record_batch([*batch.columns, lists], ["id", "copies", "vector", "cells"])
 
 
-def _pack(batches: Iterator[pa.RecordBatch], axes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Blocks of the sorted sequence, each with the box that holds it."""
+def _pack(batches: Iterator[pa.RecordBatch], axes: np.ndarray, kind: str) -> Iterator[pa.RecordBatch]:
+    """Blocks of the sorted sequence, each with the box that holds it; vectors stay as given, in numbers of this kind."""
     task, number, held = TaskContext.get().partitionId(), 0, None
 
     def packed(part: pa.Table) -> pa.RecordBatch:
-        rows = _matrix(part["vector"].combine_chunks())
-        places = rows @ axes
+        column = part["vector"].combine_chunks()
+        places = _matrix(column) @ axes
+        rows = np.asarray(column.flatten()).astype(kind)
         cells = [[task], [number], [part["id"].to_numpy().tobytes()], [part["copies"].to_numpy().tobytes()], [rows.tobytes()],
                  [places.min(axis=0).tolist()], [places.max(axis=0).tolist()]]
         return pa.record_batch([pa.array(c) for c in cells], ["task", "number", "ids", "copies", "vectors", "low", "high"])
@@ -93,28 +102,51 @@ def _links(a: np.ndarray, b: np.ndarray, places_a: np.ndarray, places_b: np.ndar
         _links(a, b[h:], places_a, places_b[h:], cosine, reach, out[:, h:])
 
 
-def _join(batches: Iterator[pa.RecordBatch], axes: np.ndarray, cosine: float, reach: float) -> Iterator[pa.RecordBatch]:
-    """Links of each vector within a pair of blocks, and the smallest id that these links reach."""
+def _pairs(batches: Iterator[pa.RecordBatch], load: Callable[[dict], tuple]) -> Iterator[tuple[tuple, tuple]]:
+    """Pairs of blocks between two groups, or within one; the blocks of the two come one after another."""
+    groups, held = None, []
+
+    def pairs() -> Iterator[tuple[tuple, tuple]]:
+        left, right = ([b for g, b in held if g == group] for group in groups)
+        return ((a, b) for a in left for b in right if a[0] <= b[0])
+
     for batch in batches:
         for i in range(len(batch)):
-            same, *cells = (c[i].as_py() for c in batch.columns)
-            ids, copies = ([np.frombuffer(cells[k + j], np.int64) for j in (0, 3)] for k in (0, 1))
-            a, b = (np.frombuffer(cells[k], np.float64).reshape(-1, len(axes)) for k in (2, 5))
-            found = np.zeros((len(a), len(b)), bool)
-            _links(a, b, a @ axes, b @ axes, cosine, reach, found)
-            if same:
-                found |= found.T
-                np.fill_diagonal(found, False)
-                own, links, every = found, found @ copies[0], ids[0]
-            else:
-                own = np.zeros((len(a) + len(b),) * 2, bool)
-                own[: len(a), len(a) :], own[len(a) :, : len(a)] = found, found.T
-                links, every = np.concatenate([found @ copies[1], copies[0] @ found]), np.concatenate(ids)
-            linked = np.flatnonzero(links)
-            if len(linked):
-                order = linked[np.argsort(every[linked])]
-                low = group_minimum(own[np.ix_(order, order)])
-                yield pa.record_batch([pa.array(every[order]), pa.array(links[order].astype(np.int64)), pa.array(every[order][low])], ["id", "links", "low"])
+            (row,) = batch.slice(i, 1).to_pylist()
+            if held and groups != (row["left"], row["right"]):
+                yield from pairs()
+                held.clear()
+            groups = row["left"], row["right"]
+            held.append((row["own"], load(row)))
+    if held:
+        yield from pairs()
+
+
+def _join(batches: Iterator[pa.RecordBatch], axes: np.ndarray, kind: str, cosine: float, reach: float) -> Iterator[pa.RecordBatch]:
+    """Links of each vector within a pair of blocks, and the smallest id that these links reach."""
+
+    def load(row: dict) -> tuple:
+        vectors = _unit(np.frombuffer(row["vectors"], kind).reshape(-1, len(axes)))
+        return row["block"], np.frombuffer(row["ids"], np.int64), np.frombuffer(row["copies"], np.int64), vectors, vectors @ axes
+
+    for (first, ids_a, copies_a, a, places_a), (second, ids_b, copies_b, b, places_b) in _pairs(batches, load):
+        found = np.zeros((len(a), len(b)), bool)
+        _links(a, b, places_a, places_b, cosine, reach, found)
+        if first == second:
+            found |= found.T
+            np.fill_diagonal(found, False)
+        if not found.any():
+            continue
+        if first == second:
+            own, links, every = found, found @ copies_a, ids_a
+        else:
+            own = np.zeros((len(a) + len(b),) * 2, bool)
+            own[: len(a), len(a) :], own[len(a) :, : len(a)] = found, found.T
+            links, every = np.concatenate([found @ copies_b, copies_a @ found]), np.concatenate([ids_a, ids_b])
+        linked = np.flatnonzero(links)
+        order = linked[np.argsort(every[linked])]
+        low = group_minimum(own[np.ix_(order, order)])
+        yield pa.record_batch([pa.array(every[order]), pa.array(links[order].astype(np.int64)), pa.array(every[order][low])], ["id", "links", "low"])
 
 
 def _box_gap(a: str, b: str) -> Column:
@@ -144,6 +176,12 @@ def _near_blocks(boxes: DataFrame, last: int, reach: float) -> DataFrame:
     return pairs
 
 
+def _sent(near: DataFrame, size: int) -> DataFrame:
+    """Which blocks each two groups (``left`` <= ``right``) of ``size`` blocks need to compare their near ones."""
+    left, right = (F.floor(F.col(side) / size).alias(name) for side, name in (("a", "left"), ("b", "right")))
+    return near.select(left, right, F.explode(F.array("a", "b")).alias("block")).distinct()
+
+
 def _link(compared: DataFrame, length: int, cosine: float) -> DataFrame:
     """Links and component of each distinct vector (``vector``, ``first``, ``copies``); all have the same length."""
     spark = compared.sparkSession
@@ -155,24 +193,27 @@ def _link(compared: DataFrame, length: int, cosine: float) -> DataFrame:
     if axes.shape[1] < DIMENSIONS:
         axes = np.pad(axes, ((0, 0), (0, DIMENSIONS - axes.shape[1])))
     reach = math.sqrt(2 - 2 * cosine) + 1e-9
+    kind = "float32" if isinstance(compared.schema["vector"].dataType.elementType, FloatType) else "float64"
 
     placed = compared.select("first", "copies", "vector").mapInArrow(
         lambda it: _place(it, axes, reach), f"id long, copies long, vector {compared.schema['vector'].dataType.simpleString()}, cells array<long>")
     tasks = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), compared.count() // BLOCK))
     blocks = save(
         placed.repartitionByRange(tasks, "cells").sortWithinPartitions("cells", "id").select("id", "copies", "vector").mapInArrow(
-            lambda it: _pack(it, axes), "task long, number long, ids binary, copies binary, vectors binary, low array<double>, high array<double>"),
+            lambda it: _pack(it, axes, kind), "task long, number long, ids binary, copies binary, vectors binary, low array<double>, high array<double>"),
         "blocks",
     )
     most = blocks.agg(F.max("task").alias("task"), F.max("number").alias("number")).first()
     blocks = blocks.withColumn("block", F.col("task") * (most.number + 1) + F.col("number"))
-    near = _near_blocks(blocks.select("block", "low", "high"), (most.task + 1) * (most.number + 1) - 1, reach)
-    a, b = blocks.alias("x"), blocks.alias("y")
+    last = (most.task + 1) * (most.number + 1) - 1
+    near = _near_blocks(blocks.select("block", "low", "high"), last, reach)
+    size = max(1, min(GROUP_BYTES // (8 * length * BLOCK), math.ceil((last + 1) / GROUPS)))
+    groups = math.ceil((last + 1) / size)
     joined = save(
-        near.repartition("a", "b").join(a, F.col("a") == F.col("x.block")).join(b, F.col("b") == F.col("y.block"))
-        .select((F.col("a") == F.col("b")).alias("same"), "x.ids", "x.copies", "x.vectors", "y.ids", "y.copies", "y.vectors")
-        .toDF("same", "ids1", "copies1", "vectors1", "ids2", "copies2", "vectors2")
-        .mapInArrow(lambda it: _join(it, axes, cosine, reach), "id long, links long, low long"),
+        blocks.join(F.broadcast(_sent(near, size)), "block")  # a few numbers for each block and group
+        .select("left", "right", F.floor(F.col("block") / size).alias("own"), "block", "ids", "copies", "vectors")
+        .repartition(groups * (groups + 1), "left", "right").sortWithinPartitions("left", "right")
+        .mapInArrow(lambda it: _join(it, axes, kind, cosine, reach), "id long, links long, low long"),
         "vector-links",
     )
     components = connected_components(joined, "id", "low").withColumnRenamed("id", "first")

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +27,21 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, _ in odd)
 
 
+def test_a_block_is_sent_once_to_each_group(spark):
+    near = spark.range(64).withColumnRenamed("id", "a").join(spark.range(64).withColumnRenamed("id", "b"), F.col("a") <= F.col("b"))
+    assert vector_join._sent(near, 16).groupBy("block").count().select("count").distinct().collect() == [(4,)]
+
+
+def test_vector_links_across_many_blocks(spark):
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(9500, 6)).astype(np.float32)
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": vectors.tolist()})).withColumn("embedding", F.col("embedding").cast("array<float>"))
+    got = {r.vec_id: r.n_links for r in vector_join.near_duplicate_vectors(rows, cosine=0.99).collect()}
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    want = np.concatenate([(part @ unit.T >= 0.99).sum(axis=1) - 1 for part in np.array_split(unit, 10)])
+    assert [got[i] for i in range(len(vectors))] == want.tolist() and want.any()
+
+
 def test_vectors_of_every_length_are_compared(spark):
     # Ids 1 and 2 name vectors of both lengths.
     rows = [(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [0.0, 0.0, 1.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1])]
