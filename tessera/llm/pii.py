@@ -5,7 +5,8 @@ written-out addresses, further candidates are proposed with all borders that
 could be right, so they overlap.  Gradient-boosted trees learn from the exact
 spans, and from proposals that miss their borders, what real data looks like;
 a threshold for each kind, set on proposals that the trees have not seen,
-selects further spans.
+selects further spans.  All proposals count: those that look the same are one
+example with a weight.
 """
 
 from __future__ import annotations
@@ -18,15 +19,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import join_hot, save
 from tessera.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-# The trees learn from at most so many proposals; a third of them sets the thresholds.
-SAMPLE = 6_000
 # Share of selected proposals that must be right when a threshold is set.
 PRECISION = 0.95
 
@@ -146,24 +145,25 @@ def _select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _judge(candidates: DataFrame) -> DataFrame | None:
     """Candidates with a likelihood ``p`` above their kind's threshold; none if there is nothing to learn from."""
-    known = candidates.filter("label is not null").orderBy(F.xxhash64("row", "start", "end", "kind")).limit(SAMPLE)
-    known = save(known.withColumn("label", F.col("label").cast("double")).withColumn("test", F.pmod(F.xxhash64("row"), F.lit(3)) == 0), "pii-sample").coalesce(1)
+    # A third of all rows sets the thresholds.
+    known = save(
+        candidates.filter("label is not null").withColumn("test", F.pmod(F.xxhash64("row"), F.lit(3)) == 0)
+        .groupBy("test", "kind", "features", F.col("label").cast("double").alias("label")).agg(F.count("*").cast("double").alias("weight")),
+        "pii-examples",
+    )
     if known.filter("not test").agg(F.count_distinct("label")).first()[0] < 2:
         return None
-    model = GBTClassifier(featuresCol="vector", maxIter=12, maxDepth=4, stepSize=0.3, seed=1, cacheNodeIds=False).fit(
-        known.filter("not test").withColumn("vector", array_to_vector("features")).select("vector", "label"))
+    model = GBTClassifier(featuresCol="vector", weightCol="weight", maxIter=12, maxDepth=4, stepSize=0.3, seed=1, cacheNodeIds=False).fit(
+        known.filter("not test").withColumn("vector", array_to_vector("features")).select("vector", "label", "weight"))
 
     def judged(df: DataFrame) -> DataFrame:
         return model.transform(df.withColumn("vector", array_to_vector("features"))).withColumn("p", vector_to_array("probability")[1])
 
+    likeliest = Window.partitionBy("kind").orderBy(F.desc("p"))
+    tested = judged(known.filter("test")).groupBy("kind", "p").agg(F.sum("weight").alias("seen"), F.sum(F.col("weight") * F.col("label")).alias("right"))
+    proven = tested.select("kind", "p", F.sum("seen").over(likeliest).alias("seen"), F.sum("right").over(likeliest).alias("right")).filter(F.col("right") >= PRECISION * F.col("seen"))
     limits = dict.fromkeys(KINDS, 2.0)  # nothing passes without proof
-    tested = judged(known.filter("test")).select("kind", "p", "label").orderBy(F.desc("p")).collect()  # at most SAMPLE rows
-    for kind in KINDS:
-        right = seen = 0
-        for r in (r for r in tested if r.kind == kind):
-            right, seen = right + r.label, seen + 1
-            if right >= PRECISION * seen:
-                limits[kind] = r.p
+    limits |= {r.kind: r.p for r in proven.groupBy("kind").agg(F.min("p").alias("p")).collect()}
     limit = F.element_at(F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]), F.col("kind"))
     return judged(candidates.filter("label is null")).filter(F.col("p") >= limit)
 
