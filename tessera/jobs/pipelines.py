@@ -99,23 +99,47 @@ def ingest_text_files(spark: SparkSession, root: str) -> DataFrame:
         F.count_if("ok").alias("records"), F.count_if(~F.col("ok")).alias("quarantined"),
     ).collect()  # one short row for each data set
 
-    def write(number: int) -> str | None:
-        found = summary[number]
-        if not found.records:
-            return None
-        records = parsed.filter(F.col("ok") & F.col("dataset").eqNullSafe(F.lit(found.dataset)))
-        table = os.path.join(folder, "tables", str(number))
-        flat_dataset(open_objects(records)).write.parquet(table)
-        return table
-
-    with ThreadPoolExecutor(AT_ONCE) as pool:
-        tables = list(pool.map(write, range(len(summary))))
+    tables = write_flat_tables(open_objects(parsed.filter("ok")), "dataset", folder)
     return spark.createDataFrame(
-        [(*found, table) for found, table in zip(summary, tables)],
+        [(*found, tables.get(found.dataset)) for found in summary],
         "dataset string, files long, records long, quarantined long, location string",
     )
 
 
+def write_flat_tables(records: DataFrame, name: str, folder: str) -> dict[str | None, str]:
+    """Write the field maps of each ``name`` as a flat typed table, like :func:`flat_dataset`; returns the tables' paths.
+
+    Tables with the same columns are written together, and each is read once more only
+    with those, so the work grows with the records and not with records times tables.
+    """
+    spark = records.sparkSession
+    records.select(F.col(name).alias("name"), "file_id", "line_no", "fields").write.parquet(os.path.join(folder, "records"))
+    records = spark.read.parquet(os.path.join(folder, "records"))
+    cells = records.select("name", F.explode_outer("fields").alias("key", "value"))
+    columns = cells.groupBy("name", "key").agg(F.coalesce(F.max(prof.parses_as_number(F.col("value"))), F.lit(False)).alias("number"))
+    found = columns.groupBy("name").agg(F.sort_array(F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "number")))).alias("columns")).collect()
+    shapes, places = {}, []
+    for table, r in enumerate(found):  # one row for each table
+        places.append((r.name, shapes.setdefault(tuple(map(tuple, r.columns)), len(shapes)), table))
+    if not places:
+        return {}
+    place = F.broadcast(spark.createDataFrame(places, "known string, shape int, table int"))
+    grouped = os.path.join(folder, "by-columns")
+    records.join(place, F.col("name").eqNullSafe(F.col("known"))).drop("name", "known").hint("rebalance", "shape", "table").write.partitionBy("shape").parquet(grouped)
+
+    def write(shape: tuple[tuple[str, bool], ...]) -> None:
+        number = shapes[shape]
+        rows = spark.read.parquet(os.path.join(grouped, f"shape={number}"))
+        flat = prof.clean_column_names(rows.select("file_id", "line_no", *[F.col("fields")[key].alias(key) for key, _ in shape], "table"))
+        *names, table = flat.columns
+        typed = [prof.to_number(F.col(f"`{n}`")).alias(n) if numeric else F.col(f"`{n}`") for n, (_, numeric) in zip(names[2:], shape)]
+        flat.select(*names[:2], *typed, F.col(f"`{table}`").alias("table of")).write.partitionBy("table of").parquet(os.path.join(folder, "tables", str(number)))
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        list(pool.map(write, shapes))
+    return {name: os.path.join(folder, "tables", str(shape), f"table of={table}") for name, shape, table in places}
+
+
 def open_objects(records: DataFrame) -> DataFrame:
     """Field maps in which JSON objects are replaced by their own fields, under dotted names, at any depth."""
     def is_object(_, value):

@@ -58,3 +58,13 @@ def test_hosted_files_become_typed_tables(spark, sf001):
         kinds |= {kind for name, kind in table.dtypes if name not in ("file_id", "line_no")}
     assert kinds == {"double", "string"}
     assert os.path.isdir(report[0].location)
+
+
+def test_tables_with_the_same_columns_stay_apart(spark, tmp_path):
+    rows = [("a", 1, 1, {"k": "1", "v": "x"}), ("b", 2, 1, {"k": "2", "v": "y"}), ("c", 3, 1, {"k": "z"}), (None, 4, 1, {"k": "3", "v": "w"}), ("e", 5, 1, {})]
+    records = spark.createDataFrame(rows, "dataset string, file_id long, line_no long, fields map<string,string>")
+    tables = pipelines.write_flat_tables(records, "dataset", str(tmp_path))
+    found = {name: [tuple(r) for r in spark.read.parquet(path).collect()] for name, path in tables.items()}
+    assert found == {"a": [(1, 1, 1.0, "x")], "b": [(2, 1, 2.0, "y")], "c": [(3, 1, "z")], None: [(4, 1, 3.0, "w")], "e": [(5, 1)]}
+    # Three sets of columns: each is written once, whatever the number of tables.
+    assert len(list((tmp_path / "tables").iterdir())) == 3
