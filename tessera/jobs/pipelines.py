@@ -237,7 +237,10 @@ def mark_raw_csv_files(spark: SparkSession, root: str, key: str = DEFAULT_KEY, s
     """
     files = read_table(spark, root, "dataset_files")
     lines = rec.lines_of(files, read_table(spark, root, "raw_records"), ["csv"])
-    records = rec.header_records(lines, lambda c: rec.split_quoted(c, ","))
+    folder = new_output_dir(spark, "marked-csv")
+    # Read by most steps below, so the lines are parsed once.
+    rec.header_records(lines, lambda c: rec.split_quoted(c, ",")).write.parquet(os.path.join(folder, "records"))
+    records = spark.read.parquet(os.path.join(folder, "records"))
     cells = records.select("file_id", "line_no", F.explode("fields").alias("field", "text"))
     number = F.trim("text").rlike(prof.NUMBER_PATTERN)
     stats = cells.groupBy("file_id", "field").agg(
@@ -250,8 +253,7 @@ def mark_raw_csv_files(spark: SparkSession, root: str, key: str = DEFAULT_KEY, s
     text = F.concat(F.col("file_id").cast("string"), F.lit(":"), F.col("line_no").cast("string"))
     r0, r1, r2 = draws(key, text, 0)
     hits = (
-        records.select("file_id", "line_no")
-        .join(plans, "file_id")
+        records.join(plans, "file_id")
         .filter(F.pmod(r0, F.col("gamma")) == 0)
         .select(
             "file_id",
@@ -259,15 +261,16 @@ def mark_raw_csv_files(spark: SparkSession, root: str, key: str = DEFAULT_KEY, s
             F.element_at("carriers", (F.pmod(r1, F.size("carriers")) + 1).cast("int")).alias("field"),
             F.pmod(r2, F.lit(len(signature))).cast("int").alias("bit_pos"),
             text.alias("x"),
+            "fields",
         )
     )
     carrier_cells = cells.join(carriers, ["file_id", "field"])
     values = carrier_cells.select(
         F.concat(F.col("file_id").cast("string"), F.lit(":"), F.col("field")).alias("column_name"),
         F.trim("text").try_cast("double").alias("value"),
-    ).filter(F.col("value").isNotNull() & ~F.isnan("value")).distinct()
+    ).filter(F.col("value").isNotNull() & ~F.isnan("value")).distinct().checkpoint(eager=True)
     domain = _domain_from_values(values, dom.small_range_groups(values), DELTA)
-    hit_cells = hits.join(cells, ["file_id", "line_no", "field"]).select(
+    hit_cells = hits.withColumn("text", F.col("fields")[F.col("field")]).select(
         "file_id", "line_no", "field", "bit_pos", "x", "text",
         F.concat(F.col("file_id").cast("string"), F.lit(":"), F.col("field")).alias("column_name"),
         F.trim("text").try_cast("double").alias("value"),
@@ -282,6 +285,5 @@ def mark_raw_csv_files(spark: SparkSession, root: str, key: str = DEFAULT_KEY, s
     ).filter(F.col("new") != F.trim("old"))
     # Written below and returned, but computed once.
     patched = patch_lines(lines, changes, ",", quoted=True).checkpoint(eager=True)
-    folder = new_output_dir(spark, "marked-csv")
     write_lines(patched, os.path.join(folder, "lines"))
     return patched
