@@ -10,6 +10,9 @@ from pyspark.sql.types import ArrayType, MapType, StructType, TimestampType
 
 from tessera.operators.profile import one_zero
 
+# Columns that one whole number can tell apart.
+BITS = 63
+
 
 def match_rows(copy: DataFrame, original: DataFrame, on: Sequence[str], key: str) -> DataFrame:
     """The rows of ``copy`` with ``key`` taken from the one row of ``original`` that equals them in all ``on`` columns.
@@ -42,6 +45,7 @@ def match_columns(copy: DataFrame, original: DataFrame) -> list[tuple[str, str |
     name; a column that shares nothing has no match (None, 0.0).  All columns are compared in
     one pass: a value that many rows or columns hold shrinks to one row per task before the shuffle.
     """
+    # The columns that hold a value are the bits of a few whole numbers.
     columns = [*[(copy, f) for f in copy.schema.fields], *[(original, f) for f in original.schema.fields]]
 
     def cells(table: DataFrame) -> DataFrame:
@@ -55,14 +59,21 @@ def match_columns(copy: DataFrame, original: DataFrame) -> list[tuple[str, str |
                     text = F.unix_micros(cell).cast("string")  # the same in every time zone
                 else:
                     text = one_zero(cell, f.dataType).cast("string")
-                found.append(F.struct(F.lit(number).alias("column"), F.lit(f.dataType.simpleString()).alias("type"), text.alias("value")))
+                found.append(F.struct(F.lit(number // BITS).alias("word"), F.lit(1 << number % BITS).cast("long").alias("bit"), F.lit(f.dataType.simpleString()).alias("type"), text.alias("value")))
         return table.select(F.explode(F.array(*found)).alias("c")).select("c.*").filter("value is not null")
 
-    holders = cells(copy).union(cells(original)).groupBy("type", "value").agg(F.collect_set("column").alias("columns"))
+    words = [f"w{i}" for i in range(-(-len(columns) // BITS))]
+    holders = (
+        cells(copy).union(cells(original)).groupBy("type", "value")
+        .agg(*[F.coalesce(F.bit_or(F.when(F.col("word") == i, F.col("bit"))), F.lit(0)).alias(w) for i, w in enumerate(words)])
+        .groupBy(*words).agg(F.count("*").alias("n"))
+        .withColumn("columns", F.array_compact(F.array(*[
+            F.when(F.col(words[c // BITS]).bitwiseAND(F.lit(1 << c % BITS).cast("long")) != 0, F.lit(c)) for c in range(len(columns))])))
+    )
     copied, known = (F.filter("columns", test) for test in (lambda c: c < len(copy.columns), lambda c: c >= len(copy.columns)))
     shared = F.flatten(F.transform(copied, lambda a: F.transform(known, lambda b: F.struct(a.alias("a"), b.alias("b")))))
     alone = F.transform("columns", lambda c: F.struct(c.alias("a"), F.lit(-1).alias("b")))
-    counted = holders.select(F.explode(F.concat(alone, shared)).alias("p")).groupBy("p.a", "p.b").count().collect()  # at most one row per pair of columns
+    counted = holders.select("n", F.explode(F.concat(alone, shared)).alias("p")).groupBy("p.a", "p.b").agg(F.sum("n").alias("count")).collect()  # at most one row per pair of columns
     both = {(r.a, r.b): r["count"] for r in counted}
     matches = []
     for a, name in enumerate(copy.columns):

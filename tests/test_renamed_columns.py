@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.jobs import marking
 from tessera.jobs.robustness import trace_renamed_copy
@@ -35,3 +36,9 @@ def test_the_mark_is_found_under_other_names(spark, sf01, tmp_path):
     assert {r.matched_column for r in rows if names[r.leaked_column] in needed} == needed
     (verdict,) = [json.loads(line) for f in (tmp_path / "verdict").glob("*.json") for line in f.read_text().splitlines()]
     assert verdict["passed"] and verdict["bits_matched"] == run.plan.n_bits
+
+
+def test_more_columns_than_one_number_has_bits(spark):
+    original = spark.range(5).select(*[(F.col("id") + 100 * i).alias(f"c{i:02}") for i in range(40)])
+    leaked = original.toDF(*[f"x{i:02}" for i in range(40)])
+    assert match_columns(leaked, original) == [(f"x{i:02}", f"c{i:02}", 1.0) for i in range(40)]
