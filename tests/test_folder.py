@@ -7,7 +7,7 @@ import pytest
 
 from tessera.jobs import pipelines
 from tessera.jobs.folder import load_dataset_folder
-from tessera.sources.folder import load_folder
+from tessera.sources.folder import load_folder, load_tables
 
 
 @pytest.fixture
@@ -42,6 +42,39 @@ def test_columns_are_described(spark, folder):
     assert found["d.parquet", "u"] == ("text", 2, 2, 1, None)
 
 
+def test_jobs_do_not_grow_with_the_number_of_files(spark, tmp_path):
+    def jobs(files: int) -> int:
+        folder = tmp_path / str(files)
+        folder.mkdir()
+        for i in range(files):
+            (folder / f"{i} +%é.csv").write_text(f"k,v\n{i},x\n")
+            (folder / f"{i}.json").write_text(f'{{"k":{i}}}\n')
+        before = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        found = load_dataset_folder(spark, str(folder)).collect()
+        assert sorted(r.total for r in found if r.column_name == "k") == sorted([*range(files)] * 2)
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before
+
+    spark.range(1).count()
+    assert jobs(12) <= jobs(3) + 3
+
+
+def test_files_with_the_same_columns_keep_their_own_types(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("k,v\n1,x\n")
+    (tmp_path / "b.csv").write_text("k,v\ny,2\nk,v\n")
+    (tmp_path / "c.csv").write_text("k,v\r\n")
+    (tmp_path / "e.json").write_text('{"k":true}\n[1]\n')
+    (tmp_path / "f.json").write_text("{}\n")
+    tables = {name: spark.read.parquet(path) for name, path in load_folder(spark, str(tmp_path)).items()}
+    found = {name: (t.dtypes, sorted(tuple(r) for r in t.collect())) for name, t in tables.items()}
+    assert found == {
+        "a.csv": ([("k", "double"), ("v", "string")], [(1.0, "x")]),
+        "b.csv": ([("k", "string"), ("v", "double")], [("k", None), ("y", 2.0)]),
+        "c.csv": ([("k", "string"), ("v", "string")], []),
+        "e.json": ([("k", "boolean")], [(True,)]),
+    }
+    assert len(load_tables(spark, str(tmp_path))) == 4
+
+
 def test_nested_objects_are_opened(spark):
     fields = {"a": json.dumps({"b": {"c": 1}, "d": "{"}), "e": "{no object", "a.d": "own"}
     records = spark.createDataFrame([(1, 1, fields), (1, 2, {})], "file_id long, line_no long, fields map<string,string>")
