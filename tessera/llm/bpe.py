@@ -12,6 +12,7 @@ import base64
 import heapq
 import os
 import sys
+from array import array
 from itertools import chain, count
 from types import ModuleType
 
@@ -158,11 +159,11 @@ class _Worker:
         self.lengths = np.array([len(x) for x in vocabulary], np.int64)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        parts, counts = [np.zeros(0, np.int32)], [0]
+        ids, ends = array("i"), [0]  # one growing array: a batch's ids are in memory once
         for value in texts:
-            parts.append(np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, self.cut(value.as_py() or ""))), np.int32))
-            counts.append(len(parts[-1]))
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(np.concatenate(parts)))
+            ids.extend(chain.from_iterable(map(self.pieces.__getitem__, self.cut(value.as_py() or ""))))
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)]))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         flat = lists.flatten()
@@ -182,6 +183,7 @@ def _worker(key: str, shared) -> _Worker:
     kept = sys.modules.setdefault("byte_pair_tables", ModuleType("byte_pair_tables"))
     if getattr(kept, "key", None) != key:
         kept.worker = None  # frees the old tables before new ones are read
+        pa.default_memory_pool().release_unused()  # what earlier work in this process has left
         kept.worker, kept.key = _Worker(*shared.value), key
     return kept.worker
 
