@@ -13,6 +13,7 @@ import heapq
 import os
 import sys
 from array import array
+from collections.abc import Iterator
 from itertools import chain, count
 from types import ModuleType
 
@@ -158,10 +159,13 @@ class _Worker:
         self.entries = pa.array(vocabulary, pa.large_binary())
         self.lengths = np.array([len(x) for x in vocabulary], np.int64)
 
+    def ids(self, text: str | None) -> Iterator[int]:
+        return chain.from_iterable(map(self.pieces.__getitem__, self.cut(text or "")))
+
     def encode(self, texts: pa.Array) -> pa.Array:
         ids, ends = array("i"), [0]  # one growing array: a batch's ids are in memory once
         for value in texts:
-            ids.extend(chain.from_iterable(map(self.pieces.__getitem__, self.cut(value.as_py() or ""))))
+            ids.extend(self.ids(value.as_py()))
             ends.append(len(ids))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)]))
 
@@ -211,6 +215,20 @@ class Codec:
 
         return ids(text)
 
+    def encode_documents(self, text):
+        """As ``encode``, for whole documents: they go to the workers a hundred at a time.
+
+        An Arrow batch holds 10,000 texts however long they are, several times over
+        in the executor and in the worker.
+        """
+        key, shared = self._key, self._shared
+
+        @F.udf("array<int>", useArrow=False)
+        def ids(value: str | None) -> list[int]:
+            return list(_worker(key, shared).ids(value))
+
+        return ids(text)
+
     def decode(self, ids):
         """The bytes that an ``array<int>`` of ids stands for; null gives no bytes."""
         key, shared = self._key, self._shared
@@ -236,7 +254,7 @@ class Codec:
 
 def encode_documents(df: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add each whole text's token ids.  Other columns stay; an ``ids`` column is replaced."""
-    return df.withColumn(ids, Codec(df.sparkSession, rank_file).encode(F.col(f"`{text}`")))
+    return df.withColumn(ids, Codec(df.sparkSession, rank_file).encode_documents(F.col(f"`{text}`")))
 
 
 def token_digests(spark: SparkSession, sf_dir: str, rank_file: str | None = None) -> DataFrame:

@@ -28,6 +28,8 @@ from tessera.sources.tables import read_table
 CELL_BITS, SLICES = 22, 64
 # Token orders that a pair must pass, and texts in a block.
 ORDERS, BLOCK = 3, 512
+# Texts whose shingles are in a worker's memory at a time.
+PART = 500
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -46,10 +48,15 @@ def _first(shingles: np.ndarray, order: int, levels: np.ndarray, percent: int) -
     return shingles[np.argpartition(rank, n - 1)[:n]] if n < len(shingles) else shingles
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in small parts: a text's shingles take several times its own size."""
+    return (batch.slice(at, PART) for batch in batches for at in range(0, len(batch), PART))
+
+
 def _measure(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Size and fingerprint of each text's set; at the end the task's shingle counts by cell."""
     counts = np.zeros(1 << CELL_BITS, np.uint32)
-    for batch in batches:
+    for batch in _parts(batches):
         shingles, at = shingle_sets(batch.column(1), words)
         np.add.at(counts, _cells(shingles), 1)
         sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles, seed))])[at] for seed in (1, 2)]
@@ -76,7 +83,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int, levels: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A row for each first shingle of each text with an id; of equal sets in a task only the first counts."""
     seen = set()
-    for batch in batches:
+    for batch in _parts(batches):
         shingles, at = shingle_sets(batch.column(1), words)
         parts, owners = [], []
         named = batch.column(0).is_valid().to_pylist()

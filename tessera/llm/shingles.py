@@ -17,7 +17,7 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _CODES[65:91] = _CODES[97:123]
 _STEP = _U(0x9E3779B97F4A7C15)
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 
 
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -68,7 +68,7 @@ def shingle_sets(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(body, np.uint8) if body is not None else np.zeros(0, np.uint8)
     sets, i = [], 0
     while i < len(texts):
-        # About a megabyte of text at a time, or one longer text.
+        # A quarter of a megabyte of text at a time, or one longer text: its codes take some forty times as much.
         stop = max(i + 1, int(np.searchsorted(bounds, bounds[i] + _CHUNK, "right")) - 1)
         words, at = _word_codes(data[bounds[i] : bounds[stop]], bounds[i : stop + 1] - bounds[i])
         runs = _runs(words, k) if len(words) >= k else words[:0]
