@@ -11,11 +11,9 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-import sys
 from array import array
 from collections.abc import Iterator
 from itertools import chain, count
-from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +22,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.common import free_kept_tables, kept_tables
 from tessera.sources.tables import read_table
 
 # Cuts a text into contractions, words, numbers, other signs and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A worker forgets pre-tokens that it has not met among the last so many different ones, and long ones at once.
-REMEMBERED, LONG = 250_000, 40
+REMEMBERED, LONG = 80_000, 40
 # For shifting hashes: a prime above all of them and an odd step.
 PRIME, STEP = 2**32 + 15, 0x9E3779B1
 # In place of the id of a piece that has been merged into the one before it.
@@ -180,14 +179,12 @@ class _Worker:
 
 
 def _worker(key: str, shared) -> _Worker:
-    """This Python worker's tables.  They serve all its tasks until another vocabulary comes.
-
-    Functions that are sent by value have no lasting module, so the tables are kept in one made for them.
-    """
-    kept = sys.modules.setdefault("byte_pair_tables", ModuleType("byte_pair_tables"))
+    """This Python worker's tables.  They serve all its tasks until another function needs the memory."""
+    kept = kept_tables()
     if getattr(kept, "key", None) != key:
-        kept.worker = None  # frees the old tables before new ones are read
-        pa.default_memory_pool().release_unused()  # what earlier work in this process has left
+        kept = None  # or the old tables would stay until new ones are made
+        free_kept_tables()
+        kept = kept_tables()
         kept.worker, kept.key = _Worker(*shared.value), key
     return kept.worker
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import gc
+import sys
 import uuid
 from collections.abc import Sequence
+from types import ModuleType
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +30,21 @@ def save(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def kept_tables() -> ModuleType:
+    """Where functions keep large tables in a Python worker for its later tasks.
+
+    Functions that are sent by value have no lasting module, so this one is made for them.
+    """
+    return sys.modules.setdefault("kept_tables", ModuleType("kept_tables"))
+
+
+def free_kept_tables() -> None:
+    """Free what earlier functions have left in this Python worker, before other large tables are made."""
+    sys.modules.pop("kept_tables", None)
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def join_hot(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with one row per key where a few keys may hold much of the rows.
 

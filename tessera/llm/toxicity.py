@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import save
+from tessera.llm.common import free_kept_tables, save
 from tessera.sources.tables import read_table
 
 # The classifier is fitted on at most so many labelled texts, of at most so many characters and one text more.
@@ -56,6 +56,7 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _count_terms(batches: Iterator[pa.RecordBatch], number) -> Iterator[pa.RecordBatch]:
     """How often each word of the examples stands in each text."""
+    free_kept_tables()
     known = number.value
     # In small parts: lists of whole batches would stay in the worker's memory.
     for batch in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):
@@ -152,8 +153,10 @@ class ExampleIndex:
 
 def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     """Share of toxic ones among each text's nearest examples, weighed by closeness, and the ids of the nearest."""
-    ids, labels, *vectors = shared.value
-    index, rate = ExampleIndex(*vectors), labels.mean() if len(labels) else 0.0
+    free_kept_tables()
+    ids, labels, tables = shared.value
+    index, rate = ExampleIndex.__new__(ExampleIndex), labels.mean() if len(labels) else 0.0
+    vars(index).update(tables)
     for batch in batches:
         texts = list(zip(_lists(batch.column(1)), _lists(batch.column(2))))
         scores, evidence = np.zeros(len(texts)), [[] for _ in texts]
@@ -211,7 +214,9 @@ def score_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     examples = vectors.join(chosen, "id").filter(F.size("terms") > 0).orderBy("id").select("id", "label", "terms", "times").toArrow()
     terms, times = (np.concatenate([np.zeros(0, np.int32), *_lists(examples[c].combine_chunks())]) for c in ("terms", "times"))
     sizes = np.asarray(examples["terms"].combine_chunks().value_lengths(), np.int64)
-    shared = spark.sparkContext.broadcast((examples["id"].to_numpy(), examples["label"].to_numpy(), sizes, terms, times, weights))
+    # Built once, not in every task; plain arrays, for workers need not have this package.
+    index = vars(ExampleIndex(sizes, terms, times, weights))
+    shared = spark.sparkContext.broadcast((examples["id"].to_numpy(), examples["label"].to_numpy(), index))
     return vectors.mapInArrow(lambda it: _score(it, shared), "id long, score double, evidence array<long>").withColumnRenamed("id", id_col)
 
 
