@@ -37,18 +37,20 @@ def parse_records(records: DataFrame, parser: Callable[[str], dict], schema: str
 
 
 def xml_record(text: Column, element: str, schema: str) -> Column:
-    """One XML element of the given name as a struct; null when the text is not that, well formed.
+    """One XML element of the given name as a struct; null when the text is not that.
 
     Attributes are fields with a leading underscore, repeated children are arrays.
+    ``_corrupt_record`` holds the text of an element that is not well formed.
     """
-    record = F.from_xml(text, f"{schema}, _corrupt_record string", XML_OPTIONS)
     name = F.regexp_extract(text, r"^\s*(?:<\?xml[^>]*\?>\s*)?<([^\s/>]+)", 1)
-    return F.when((name == element) & record["_corrupt_record"].isNull(), record.dropFields("_corrupt_record"))
+    return F.when(name == element, F.from_xml(text, f"{schema}, _corrupt_record string", XML_OPTIONS))
 
 
 def parse_xml_records(records: DataFrame, element: str, schema: str, keys: Sequence[str] = ()) -> DataFrame:
     """``keys``, the typed ``record``, ``error`` (the text of a malformed record) and ``parsed``."""
-    record = xml_record(F.col("raw"), element, schema)
-    rows = records.select(*keys, "raw", record.alias("record"))
+    # Parsed in a projection of its own: in one with the fields taken from it, every field would parse the text again.
+    parsed = records.select(*keys, "raw", xml_record(F.col("raw"), element, schema).alias("__xml"))
+    record = F.when(F.col("__xml._corrupt_record").isNull(), F.col("__xml").dropFields("_corrupt_record"))
+    rows = parsed.select(*keys, "raw", record.alias("record"))
     error = F.when(F.col("record").isNull(), F.concat(F.lit(f"not a well-formed {element}: "), F.coalesce("raw", F.lit(""))))
     return set_aside(rows.select(*keys, "record", error.alias("error")), "own-xml")

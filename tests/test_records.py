@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from tessera.jobs import own_parsers
 from tessera.sources import records as rec
 from tessera.sources.sinks import patch_lines
 
@@ -140,3 +141,30 @@ def test_json_object_ends_with_the_line(spark):
     lines = ['{"a":1}', ' {"a":1,"a":2} ', "{}", '{"a":1} trailing', '{"a":1}}', '{"a":1},{"b":2}', '{"a":1},"b":{}', '{"a":', "[1]", "3", "null", "", None]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
     assert [r.i for r in df.filter(rec.is_json_object(F.col("line"))).orderBy("i").collect()] == [0, 1, 2]
+
+
+def _parsed_xml(spark):
+    # Made-up records: repeated and missing children, escaped text, then texts that are not one well-formed Order, a null and a repeated key.
+    texts = [
+        '<Order key="1" note=" a&lt;b "><Item>2.5</Item><Item>3</Item></Order>', "<Order/>", '<?xml version="1.0"?><Order key="x"/>',
+        '<Order key="4"><Item>1</Item></Order', '<Parcel key="5"/>', "", "plain", None, '<Order key="6"/>',
+    ]
+    records = spark.createDataFrame([*enumerate(texts), (0, "<Order")], "id int, raw string")
+    return own_parsers.parse_xml_records(records, "Order", "_key long, _note string, Item array<double>", ["id"])
+
+
+def test_xml_records_of_a_schema_keep_or_set_aside_every_text(spark):
+    rows = sorted((r.id, r.parsed, r.record and tuple(r.record), r.error) for r in _parsed_xml(spark).collect())
+    no = "not a well-formed Order: "
+    assert rows == [
+        (0, False, None, no + "<Order"), (0, True, (1, " a<b ", [2.5, 3.0]), None), (1, True, (None, None, None), None),
+        (2, False, None, no + '<?xml version="1.0"?><Order key="x"/>'), (3, False, None, no + '<Order key="4"><Item>1</Item></Order'),
+        (4, False, None, no + '<Parcel key="5"/>'), (5, False, None, no), (6, False, None, no + "plain"), (7, False, None, no),
+        (8, True, (6, None, None), None),
+    ]
+
+
+def test_xml_text_is_parsed_once(spark, monkeypatch):
+    monkeypatch.setattr(own_parsers, "set_aside", lambda results, name: results)
+    plan = _parsed_xml(spark)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_xml(") == 1
