adaptive_global_constraints: compare rows by a hash

Symptom: Checking the share of changed readings shuffled 328 MB for 46 MB of readings.
Evidence: 213 MB of that were the original and the marked table, sent whole with all 19 columns to the join by reading_id, though it only tells whether a row changed.
Fix: changed_flag joins the key and one 64-bit hash of the row's cells and null flags. Every shared column still counts; nested columns and columns whose types differ between the tables are compared by value. A changed row is missed with odds of one in 2^64.
Effect: at 1 GB of input CPU 796 -> 878 s, shuffle 3.27 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2881 -> 2686 s, shuffle 19.58 -> 9.29 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 6.49 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 904 -> 861 s, shuffle 3.26 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, FloatType, NumericType, StringType, StructType, TimestampNTZType, TimestampType
 
 from tessera.operators.ordering import hash_threshold
 
@@ -23,6 +23,8 @@ ADAPTIVE_SCALE = 1.8
 ADAPTIVE_FLOOR = 0.01
 ADAPTIVE_CAP = 0.25
 TIER_CAPS = ((1000, 0.35), (10000, 0.25), (None, 0.20))
+# Besides plain text, the types whose equal values have equal hashes and whose nulls a flag tells apart.
+HASHED_TYPES = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
 
 
 def _numeric_columns(df: DataFrame, key: Sequence[str]) -> list[str]:
@@ -76,12 +78,28 @@ def local_constraints(original: DataFrame, marked: DataFrame, key: Sequence[str]
     )
 
 
+def _hashed_alike(c: str, old: StructType, new: StructType) -> bool:
+    kind = old[c].dataType
+    return kind == new[c].dataType and (isinstance(kind, HASHED_TYPES) or kind == StringType())
+
+
 def changed_flag(original: DataFrame, marked: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Key plus ``changed``: any shared column (not named ``Index*``) differs, null-safe."""
+    """Key plus ``changed``: any shared column (not named ``Index*``) differs, null-safe.
+
+    Columns of plain types are compared by one 64-bit hash per row, so the join
+    moves that instead of the whole rows of both tables; a changed row keeps its
+    hash with odds of one in 2^64.  Nested columns, and those whose types differ
+    between the tables, are compared by value.
+    """
     shared = [c for c in original.columns if c in marked.columns and c not in key and not c.startswith("Index")]
-    j = aligned(original, marked, key, shared)
+    hashed = [c for c in shared if _hashed_alike(c, original.schema, marked.schema)]
+    cells = [F.col(f"`{c}`") for c in hashed]
+    # The hash passes over nulls, so flags say where they are.
+    row_hash = F.xxhash64(F.lit(len(cells)), *cells, *[c.isNull() for c in cells])
+    compared = [c for c in shared if c not in hashed] + ["__hash"]
+    j = aligned(original.withColumn("__hash", row_hash), marked.withColumn("__hash", row_hash), key, compared)
     diff = F.lit(False)
-    for c in shared:
+    for c in compared:
         diff = diff | ~F.col(f"o_{c}").eqNullSafe(F.col(f"m_{c}"))
     return j.select(*key, diff.alias("changed"))
 

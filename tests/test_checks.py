@@ -30,6 +30,24 @@ def test_global_constraints_on_the_limit(spark):
     assert not K.global_constraints(original, marked, ["id"], 0.1).first().passed
 
 
+def test_changed_rows_equal_a_comparison_by_value(spark):
+    nan = float("nan")
+    old = (5, None, 1.5, "a", True, [None, 1], 7)
+    # Made-up rows: what each row becomes, and whether that counts as a change.
+    cases = [
+        (old, old, False), (old, (None, 5, *old[2:]), True), (old, (6, *old[1:]), True), (old, (*old[:3], None, *old[4:]), True),
+        ((*old[:3], None, *old[4:]), (*old[:3], "", *old[4:]), True), (old, (*old[:4], None, *old[5:]), True),
+        ((1, 1, nan, *old[3:]), (1, 1, nan, *old[3:]), False), ((1, 1, 0.0, *old[3:]), (1, 1, -0.0, *old[3:]), False),
+        ((1, 1, nan, *old[3:]), (1, 1, None, *old[3:]), True), (old, (*old[:5], [1, None], 7), True), (old, (*old[:6], 8), True),
+        ((None,) * 7, (None,) * 7, False), ((None,) * 7, (0, *(None,) * 6), True),
+    ]
+    columns = "id int, a long, b long, c double, d string, e boolean, f array<int>"
+    original = spark.createDataFrame([(i, *x) for i, (x, _, _) in enumerate(cases)] + [(None, *old), (0, *old)], f"{columns}, g int")
+    marked = spark.createDataFrame([(i, *y) for i, (_, y, _) in enumerate(cases)] + [(None, *old)], f"{columns}, g long")
+    got = sorted(map(tuple, K.changed_flag(original, marked, ["id"]).collect()))
+    assert got == sorted([(i, changed) for i, (_, _, changed) in enumerate(cases)] + [(0, False)])
+
+
 def test_adaptive_tolerance_known(spark):
     df = spark.range(1).select(K.adaptive_tolerance(12, 1, F.lit(100000)).alias("t"))
     assert abs(df.first().t - 0.15) < 1e-9

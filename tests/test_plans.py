@@ -67,6 +67,12 @@ def test_plan_stays_in_the_jvm_and_partitioned(spark, sf001, job):
     assert any(n.startswith("WholeStageCodegen") for n in names), names
 
 
+def test_global_check_joins_keys_and_hashes_not_rows(spark, sf001):
+    df = verification.adaptive_global_constraints(spark, sf001)
+    joins = [n for n in _nodes(df._jdf.queryExecution().executedPlan()) if n.nodeName().endswith("Join")]
+    assert [n.children().apply(i).output().size() for n in joins for i in (0, 1)] == [2, 2]
+
+
 def test_hash_scan_reads_only_the_key(spark, sf001):
     df = marking.keyed_hash_readings(spark, sf001)
     scans = [n for n in _nodes(df._jdf.queryExecution().executedPlan()) if n.nodeName().startswith("Scan")]
