@@ -93,7 +93,12 @@ class KeyedTable:
         found = [f"{d}/{b}" for d in batches for b in list_names(spark, os.path.join(self.folder, d)) if b.startswith(BUCKET)]
         return sorted(set(found) - live)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
+    def merge(self, batch: DataFrame, batch_id: int, one_per_key: bool = False) -> None:
+        """Merge a batch and publish the new version.
+
+        ``one_per_key`` says that no key comes twice in the batch; where it meets
+        no stored rows, it is then written as it is.
+        """
         spark = batch.sparkSession
         bucket = F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in self.key]), F.lit(self.buckets)).cast("int")
         # One row per touched bucket: bounded by the bucket count.
@@ -105,8 +110,8 @@ class KeyedTable:
         if before := [live[b] for b in touched if b in live]:
             rows = self._read(spark, before).select(*batch.columns).unionByName(batch)
         data = f"{DATA}{batch_id}-{uuid.uuid4().hex[:12]}"
-        merged = latest_by(rows, self.key, self.order).withColumn(BUCKET, bucket)
-        merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(os.path.join(self.folder, data))
+        merged = rows if one_per_key and not before else latest_by(rows, self.key, self.order)
+        merged.withColumn(BUCKET, bucket).repartition(BUCKET).write.partitionBy(BUCKET).parquet(os.path.join(self.folder, data))
         live |= {b: f"{data}/{BUCKET}={b}" for b in touched}
         publish_text(spark, os.path.join(self.folder, f"{VERSION}{number + 1}"), json.dumps(live))
 
@@ -123,7 +128,7 @@ def upsert_stream(
 ) -> DataFrame:
     """Stream ``source`` into a keyed current table (latest ``order`` wins) and return it.
 
-    ``transform`` maps each batch's latest rows before the merge (marking,
+    ``transform`` maps each batch's latest rows, one for one, before the merge (marking,
     for example); ``on_batch`` sees (batch rows, transformed rows, batch id).
     """
     table = KeyedTable(os.path.join(folder, "current"), key, order)
@@ -132,8 +137,10 @@ def upsert_stream(
         latest = latest_by(batch, key, order).persist()
         out = transform(latest).persist() if transform else latest
         if on_batch is not None:
+            # Fills both caches in turn: a join of the two would compute the latest rows in two jobs at once.
+            out.count()
             on_batch(latest, out, batch_id)
-        table.merge(out, batch_id)
+        table.merge(out, batch_id, one_per_key=True)
         out.unpersist()
         latest.unpersist()
 

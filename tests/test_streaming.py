@@ -49,6 +49,33 @@ def test_upsert_independent_of_batches_and_replay(spark, sf001):
     assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
 
 
+def test_latest_rows_of_a_batch_are_computed_once(spark, monkeypatch):
+    # Made-up rows: repeated, late, without a time, without a key and without a value.
+    rows = [(1, 5, "a"), (1, 5, "a"), (1, 4, "late"), (2, None, "b"), (3, None, "c"), (3, 1, "d"), (None, 2, "e"), (None, 3, "f"), (4, 1, None)]
+    source = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "rows")
+    spark.createDataFrame(rows, "k long, at long, v string").coalesce(1).write.parquet(source)
+    reduced, logged = [], []
+    monkeypatch.setattr(stateful, "latest_by", lambda *a: reduced.append(1) or latest_by(*a))
+
+    def cached():
+        return {i.id(): i.numCachedPartitions() == i.numPartitions() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    def log(original, marked, batch_id):
+        full = [whole for rdd, whole in cached().items() if rdd not in earlier]
+        logged.append((full, sorted(map(str, original.join(marked.select("k", F.col("v").alias("new")), "k").collect()))))
+
+    earlier = cached()
+    table = upsert_stream(
+        spark, source, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "k", "at", transform=lambda df: df.withColumn("v", F.upper("v")), on_batch=log
+    )
+    assert sorted(map(tuple, table.collect()), key=str) == [(1, 5, "A"), (2, None, None), (3, 1, "D"), (4, 1, None), (None, 3, "F")]
+    assert [x for _, x in logged] == [[
+        "Row(k=1, at=5, v='a', new='A')", "Row(k=2, at=None, v=None, new=None)", "Row(k=3, at=1, v='d', new='D')", "Row(k=4, at=1, v=None, new=None)",
+    ]]
+    assert len(reduced) == 1
+    assert logged[0][0] == [True, True]
+
+
 def test_stop_before_the_new_version_loses_no_rows(spark, monkeypatch):
     table = KeyedTable(os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t"), "k", "at", buckets=2)
     table.merge(spark.createDataFrame([(k, 1, "old") for k in range(20)], "k long, at long, v string"), 0)
